@@ -1,0 +1,70 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A dimension lookup (products by product_id, customers by customer_id) is a shuffle join when
+the dimension is large. If one key holds a third of the fact rows, a plain sort-merge join
+sends that third to one task. ``lookup_join`` finds such keys in one frequent-items pass,
+joins their rows against a broadcast of just their dimension rows (at most ``1 / hot_share``
+keys, so the broadcast has a proven bound), and joins everything else with the usual shuffle.
+The two parts are disjoint by key, so their union is exactly the plain join.
+
+Keys that are merely large are left to adaptive execution, which splits oversized partitions
+of the preserved side of a shuffle join at run time (``spark.sql.adaptive.skewJoin``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it may hold more than this share of the probed rows.
+DEFAULT_HOT_SHARE = 0.01
+# Largest table broadcast whole by ``bounded_broadcast``.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def hot_keys(probe: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
+    """Non-null keys that may hold more than ``share`` of ``probe``'s rows.
+
+    One aggregate pass (``freqItems``); the answer may include a few keys below the share but
+    misses none above it, and it never has more than ``1 / share`` entries.
+    """
+    row = probe.select(key).stat.freqItems([key], support=share).first()
+    found = row[0] if row is not None else None
+    return sorted(k for k in (found or []) if k is not None)
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """Whether ``df`` has at most ``limit`` rows, reading no further than ``limit + 1``."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, otherwise unchanged."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def lookup_join(
+    left: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    probe: DataFrame | None = None,
+    hot_share: float = DEFAULT_HOT_SHARE,
+) -> DataFrame:
+    """Join ``dim`` (at most one row per key) onto ``left`` by ``key``, splitting hot keys.
+
+    ``how`` is ``left`` or ``inner``. ``probe`` is where hot keys are looked for, by default
+    ``left`` itself; passing the raw table that ``left`` was derived from avoids computing
+    ``left`` an extra time. Because ``dim`` holds at most one row per key, the broadcast slice
+    has at most ``1 / hot_share`` rows. Null keys never match.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("lookup_join supports left and inner joins")
+    hot = hot_keys(probe if probe is not None else left, key, hot_share)
+    if not hot:
+        return left.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = left.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = left.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
