@@ -53,6 +53,21 @@ FACT_COLUMNS = (
     + DERIVED_COLUMNS
 )
 
+# Types of the stored fact table, in column order.
+FACT_SCHEMA_DDL = (
+    "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+    "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+    "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz, "
+    "order_item_id int, product_id string, seller_id string, shipping_limit_date timestamp_ntz, "
+    "price decimal(18,2), freight_value decimal(18,2), product_category_name string, "
+    "product_name_lenght int, product_description_lenght int, product_photos_qty int, "
+    "product_weight_g double, product_length_cm double, product_height_cm double, product_width_cm double, "
+    "product_category_name_english string, customer_unique_id string, customer_zip_code_prefix int, "
+    "customer_city string, customer_state string, payment_sequential int, payment_type string, "
+    "payment_installments int, payment_value decimal(18,2), review_score int, year int, month_year string, "
+    "purchase_hour int, delivery_accuracy bigint, approval_duration_min double, shipping_ratio double"
+)
+
 # The fourteen report columns with their declared types.
 REPORT_COLUMNS: list[tuple[str, str]] = [
     ("order_id", "string"),

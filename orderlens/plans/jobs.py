@@ -404,3 +404,29 @@ def top_customers_in_segment(
     spark: SparkSession, folder: str, segment: str = "Champions", years=facts.DEFAULT_YEARS
 ) -> DataFrame:
     return rfm.top_customers_in_segment(dashboard_rfm(spark, folder, years), segment)
+
+
+# --- CSV exports ----------------------------------------------------------------------------
+
+
+def csv_scan_report(spark: SparkSession, csv_folder: str, parquet_folder: str) -> DataFrame:
+    """Read each raw table from its headed CSV export in ``csv_folder`` and compare it with
+    the same table stored as Parquet in ``parquet_folder``.
+
+    One row per table: records read and records matching no original row.
+    """
+    from orderlens.sources.csv_io import csv_mismatches, read_csv_table
+    from orderlens.sources.tables import read_raw_table
+
+    rows = []
+    for name in RAW_TABLES:
+        read_back = read_csv_table(spark, csv_folder, name)
+        original = read_raw_table(spark, parquet_folder, name)
+        rows.append(
+            csv_mismatches(original, read_back).select(
+                F.lit(name).alias("table_name"),
+                F.col("row_count").cast("bigint"),
+                F.col("mismatch_rows").cast("bigint"),
+            )
+        )
+    return profiling._union(rows)

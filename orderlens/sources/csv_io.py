@@ -73,13 +73,22 @@ def export_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     """Write ``df`` as headed CSV part files under ``path``, in parallel.
 
     Fields holding commas, quotes or line breaks are quoted, inner quotes doubled, nulls
-    written as empty fields and timestamps as ``yyyy-MM-dd HH:mm:ss``; spaces are kept.
+    written as empty fields and timestamps as ``yyyy-MM-dd HH:mm:ss`` with a fraction only
+    when there is one; spaces are kept.
     Each part carries the header, so the folder reads back as one table. With ``bom`` each
     part starts with a UTF-8 byte-order mark, as some exporting systems write.
     """
-    out = df
+    # Zone-less timestamps as text: seconds, plus the fraction only when it is not zero.
+    out = df.select(
+        *[
+            F.col(f"`{f.name}`").cast("string").alias(f.name)
+            if f.dataType.simpleString() == "timestamp_ntz"
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
     if bom and df.columns:
-        out = df.withColumnRenamed(df.columns[0], BOM + df.columns[0])
+        out = out.withColumnRenamed(df.columns[0], BOM + df.columns[0])
     (
         out.write.mode("errorifexists")
         .option("header", True)
