@@ -430,3 +430,65 @@ def csv_scan_report(spark: SparkSession, csv_folder: str, parquet_folder: str) -
             )
         )
     return profiling._union(rows)
+
+
+# --- the whole interactive report -----------------------------------------------------------
+
+
+def dashboard_sections(
+    view: DataFrame, years=facts.DEFAULT_YEARS, categories=(), n: int = 10, segment: str = "Champions"
+) -> dict[str, DataFrame]:
+    """Every table of the interactive report over a report view.
+
+    Figures, revenue and exploration obey both filters; segments obey only the years and are
+    recomputed within them.
+    """
+    sel = facts.fact_selection(view, years, categories)
+    by_year = facts.fact_selection(view, years, ())
+    top = reports.top_categories(reports.revenue_by_category(sel), n)
+    monthly = reports.monthly_revenue(sel)
+    segments = rfm.rfm_segments(rfm.fact_grain_rfm_input(by_year)).drop("RFM_Score", "RFM_Total")
+    return {
+        "kpis": reports.dashboard_kpis(sel),
+        "top_categories": top,
+        "monthly_revenue": monthly,
+        "peak_month": reports.peak_month(monthly),
+        "revenue_labels": reports.revenue_labels(top, monthly),
+        "segment_summary": rfm.segment_summary_report(segments),
+        "champions_kpi": rfm.champions_kpi(segments),
+        "largest_segment": rfm.largest_segment(segments),
+        "rfm_pivot": rfm.rfm_pivot(segments),
+        "top_customers": rfm.top_customers_in_segment(segments, segment),
+        "payment_type_counts": exploration.payment_type_counts(sel),
+        "hourly_activity": exploration.hourly_activity(sel),
+        "review_score_counts": exploration.review_score_counts(sel),
+        "top_cities": exploration.top_cities(sel),
+        "correlation_matrix": distributions.correlation_matrix(sel, CORRELATION_COLUMNS),
+        "preview_rows": reports.preview_rows(sel, 10),
+    }
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, years=facts.DEFAULT_YEARS, categories=()) -> DataFrame:
+    """Rebuild the stored fact table, then recompute and store every report table.
+
+    The report reads the stored fact (year partitions outside the selection are pruned at the
+    scan) and keeps the report view in memory while the sections are computed, so the fact is
+    read once. Returns one row per section: its name, rows and stored location.
+    """
+    from pyspark import StorageLevel
+
+    stored = write_parquet(order_fact(spark, folder), new_table_path(spark, "order_fact"), partition_by=["year"])
+    view = facts.report_view(stored)
+    if years:
+        view = view.where(F.col("year").isin([int(y) for y in years]))
+    view = view.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run = new_table_path(spark, "dashboard")
+        summary = []
+        for name, section in dashboard_sections(view, years, categories).items():
+            path = f"{run}/{name}"
+            rows = write_parquet(section, path).count()
+            summary.append((name, rows, path))
+    finally:
+        view.unpersist()
+    return spark.createDataFrame(summary, "section string, row_count bigint, path string")

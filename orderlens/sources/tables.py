@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from orderlens.functions.columns import nan_to_null
 from orderlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -43,9 +43,25 @@ def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{table}.{fmt}"
 
 
+# Stored schema of each Parquet path read in this process. Inferring a Parquet schema runs a
+# Spark job that reads file footers; raw exports do not change under a running job, so later
+# reads of the same path pass the schema instead.
+_STORED_SCHEMAS: dict[str, StructType] = {}
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, inferring the schema only on the first read of ``path``."""
+    schema = _STORED_SCHEMAS.get(path)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    _STORED_SCHEMAS[path] = df.schema
+    return df
+
+
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``folder/<table>.parquet`` and conform it to the declared schema."""
-    return conform(spark.read.parquet(table_path(folder, table)), table)
+    return conform(read_parquet(spark, table_path(folder, table)), table)
 
 
 def load_raw_tables(
@@ -60,7 +76,7 @@ def read_as_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     Profiling uses this view, so that types are reported as read.
     """
-    df = spark.read.parquet(table_path(folder, table))
+    df = read_parquet(spark, table_path(folder, table))
     cols = [
         nan_to_null(F.col(f"`{f.name}`")).alias(f.name)
         if isinstance(f.dataType, (DoubleType, FloatType))
