@@ -56,12 +56,16 @@ def key_compare(keys: list[str], bound: tuple, op: str) -> Column:
     return expr
 
 
-def _in_bracket(keys: list[str], lo: tuple | None, hi: tuple | None) -> Column:
+def _key_equals(keys: list[str], bound: tuple) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k) == _lit(v) for k, v in zip(keys, bound)])
+
+
+def _in_bracket(keys: list[str], lo: tuple | None, hi: tuple | None, open_lo=False, open_hi=False) -> Column:
     conds = []
     if lo is not None:
-        conds.append(key_compare(keys, lo, ">="))
+        conds.append(key_compare(keys, lo, ">" if open_lo else ">="))
     if hi is not None:
-        conds.append(key_compare(keys, hi, "<="))
+        conds.append(key_compare(keys, hi, "<" if open_hi else "<="))
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
@@ -96,12 +100,16 @@ def order_statistics(
 def _select(data, keys, wanted, n, sample_size, max_window, seed, depth) -> dict[int, tuple]:
     if depth > 40:
         raise RuntimeError("order statistic search did not converge")
-    if n <= max_window:
-        return _read_off(data, keys, {t: (None, None, 0) for t in wanted})
-    frac = min(1.0, sample_size / n)
+    if n <= sample_size:
+        # Small enough to take whole: no more rows than a sample would bring.
+        rows = sorted(tuple(r) for r in data.collect())
+        return {t: rows[t - 1] for t in wanted}
+    frac = sample_size / n
     sample = sorted(tuple(r) for r in data.sample(False, frac, seed + depth).collect())
     size = len(sample)
-    margin = 4.0 * math.sqrt(max(size, 1)) + 8
+    # The sample count below a position has standard deviation at most sqrt(size) / 2, so
+    # this margin is about four deviations each way.
+    margin = 2.0 * math.sqrt(max(size, 1)) + 4
     results: dict[int, tuple] = {}
     pending = list(wanted)
     widen = 1.0
@@ -112,32 +120,39 @@ def _select(data, keys, wanted, n, sample_size, max_window, seed, depth) -> dict
             centre = t * size / n
             lo_i = int(math.floor(centre - margin * widen))
             hi_i = int(math.ceil(centre + margin * widen))
-            lo = sample[lo_i] if 0 <= lo_i < size else None
-            hi = sample[hi_i] if 0 <= hi_i < size else None
-            if attempts >= 3:
-                lo, hi = None, None
+            lo = sample[lo_i] if 0 <= lo_i < size and attempts < 3 else None
+            hi = sample[hi_i] if 0 <= hi_i < size and attempts < 3 else None
             brackets[t] = (lo, hi)
         aggs = []
         for t in pending:
             lo, hi = brackets[t]
-            below = F.count_if(key_compare(keys, lo, "<")) if lo is not None else F.lit(0)
-            aggs += [below.alias(f"b{t}"), F.count_if(_in_bracket(keys, lo, hi)).alias(f"i{t}")]
+            zero = F.lit(0)
+            aggs += [
+                (F.count_if(key_compare(keys, lo, "<")) if lo is not None else zero).alias(f"b{t}"),
+                (F.count_if(_key_equals(keys, lo)) if lo is not None else zero).alias(f"el{t}"),
+                F.count_if(_in_bracket(keys, lo, hi)).alias(f"i{t}"),
+                (F.count_if(_key_equals(keys, hi)) if hi is not None else zero).alias(f"eh{t}"),
+            ]
         counts = data.agg(*aggs).first()
-        hits, missed = {}, []
+        missed, narrowed = [], {}
         for t in pending:
-            below, inside = counts[f"b{t}"], counts[f"i{t}"]
-            if below < t <= below + inside:
-                hits[t] = (brackets[t][0], brackets[t][1], below)
+            lo, hi = brackets[t]
+            below, eq_lo, inside, eq_hi = (counts[f"{c}{t}"] for c in ("b", "el", "i", "eh"))
+            if lo is not None and below < t <= below + eq_lo:
+                results[t] = lo
+            elif hi is not None and below + inside - eq_hi < t <= below + inside:
+                results[t] = hi
+            elif below + eq_lo < t <= below + inside - eq_hi:
+                narrowed[t] = (lo, hi, below + eq_lo, inside - eq_lo - eq_hi)
             else:
                 missed.append(t)
         small = {}
-        for t, (lo, hi, below) in hits.items():
-            inside = counts[f"i{t}"]
-            if inside <= max_window:
+        for t, (lo, hi, below, inside) in narrowed.items():
+            window = data.where(_in_bracket(keys, lo, hi, True, True))
+            if inside <= max_window or _distinct_at_most(window, keys, max_window):
                 small[t] = (lo, hi, below)
             else:
-                sub = data.where(_in_bracket(keys, lo, hi))
-                found = _select(sub, keys, [t - below], inside, sample_size, max_window, seed, depth + 1)
+                found = _select(window, keys, [t - below], inside, sample_size, max_window, seed, depth + 1)
                 results[t] = found[t - below]
         if small:
             results.update(_read_off(data, keys, small))
@@ -147,21 +162,24 @@ def _select(data, keys, wanted, n, sample_size, max_window, seed, depth) -> dict
     return results
 
 
+def _distinct_at_most(df: DataFrame, keys: list[str], limit: int) -> bool:
+    return df.select(*keys).distinct().limit(limit + 1).count() <= limit
+
+
 def _read_off(data, keys, brackets: dict[int, tuple]) -> dict[int, tuple]:
-    """Collect the distinct keys inside the brackets and read each position off them."""
-    window = reduce(lambda a, b: a | b, [_in_bracket(keys, lo, hi) for lo, hi, _ in brackets.values()])
+    """Collect the distinct keys strictly inside the brackets and read each position off."""
+    window = reduce(
+        lambda a, b: a | b, [_in_bracket(keys, lo, hi, True, True) for lo, hi, _ in brackets.values()]
+    )
     pairs = data.where(window).groupBy(*keys).count().collect()
     ordered = sorted((tuple(r[k] for k in keys), r["count"]) for r in pairs)
     out = {}
     for t, (lo, hi, below) in brackets.items():
-        inside = [
-            (k, c)
-            for k, c in ordered
-            if (lo is None or k >= lo) and (hi is None or k <= hi)
-        ]
         need = t - below
         seen = 0
-        for k, c in inside:
+        for k, c in ordered:
+            if (lo is not None and k <= lo) or (hi is not None and k >= hi):
+                continue
             seen += c
             if seen >= need:
                 out[t] = k

@@ -28,9 +28,11 @@ MULTILINE_TABLES = {"order_reviews"}
 
 
 def map_null_tokens(df: DataFrame) -> DataFrame:
-    """String columns holding one of ``NULL_TOKENS`` (exactly) become null."""
+    """String columns holding an empty string or one of ``NULL_TOKENS`` (exactly) become null."""
     cols = [
-        F.when(F.col(f"`{f.name}`").isin(NULL_TOKENS), F.lit(None)).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        F.when(F.col(f"`{f.name}`").isin(["", *NULL_TOKENS]), F.lit(None))
+        .otherwise(F.col(f"`{f.name}`"))
+        .alias(f.name)
         if f.dataType.simpleString() == "string"
         else F.col(f"`{f.name}`")
         for f in df.schema.fields
