@@ -26,6 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.store import ensure_checkpoint_dir
+
 SAMPLE_SIZE = 10_000
 MAX_WINDOW = 10_000
 
@@ -224,14 +226,20 @@ def _as_float(v) -> float:
     return float(v) if isinstance(v, (Decimal, int, float)) else v
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float], n: int | None = None) -> list[float] | None:
+def exact_quantiles(
+    df: DataFrame, column: str, probs: list[float], n: int | None = None, materialize: bool = False
+) -> list[float] | None:
     """Exact linearly interpolated quantiles of the non-null values of ``column``.
 
     The value at ``p`` lies at 0-based sorted position ``(n - 1) p``, interpolated between its
     neighbours; a median of an even count is the mean of the two middle values. ``None``
-    when there are no values.
+    when there are no values. With ``materialize`` the single value column is checkpointed
+    first, so that the selection passes scan it instead of recomputing ``df``'s plan.
     """
     values = df.select(column).where(F.col(column).isNotNull())
+    if materialize:
+        ensure_checkpoint_dir(values.sparkSession)
+        values = values.checkpoint(eager=True)
     if n is None:
         n = values.count()
     if n == 0:

@@ -310,30 +310,33 @@ def rfm_describe(rfm: DataFrame) -> DataFrame:
     table). 24 rows; none when there are no people.
     """
     spark = rfm.sparkSession
-    rows = []
-    n = rfm.count()
+    measures = ("Recency", "Frequency", "Monetary")
+    aggs = [F.count("*").alias("n")]
+    for m in measures:
+        total = F.sum(F.col(m).cast(MONEY)) if m == "Monetary" else F.sum(m)
+        aggs += [
+            (total.cast("double") / F.count(m)).alias(f"{m}_mean"),
+            F.stddev_samp(F.col(m).cast("double")).alias(f"{m}_std"),
+            F.min(m).cast("double").alias(f"{m}_min"),
+            F.max(m).cast("double").alias(f"{m}_max"),
+        ]
+    basic = rfm.agg(*aggs).first()
+    n = basic["n"]
     if n == 0:
         return spark.createDataFrame([], "measure string, statistic string, value double")
-    for measure in ("Recency", "Frequency", "Monetary"):
-        dec = F.col(measure).cast(MONEY) if measure == "Monetary" else F.col(measure)
-        basic = rfm.agg(
-            F.count(measure).alias("count"),
-            (F.sum(dec).cast("double") / F.count(measure)).alias("mean"),
-            F.stddev_samp(F.col(measure).cast("double")).alias("std"),
-            F.min(measure).cast("double").alias("min"),
-            F.max(measure).cast("double").alias("max"),
-        ).first()
-        q25, q50, q75 = exact_quantiles(rfm, measure, [0.25, 0.5, 0.75], n=n)
+    rows = []
+    for m in measures:
+        q25, q50, q75 = exact_quantiles(rfm, m, [0.25, 0.5, 0.75], n=n)
         values = {
-            "count": float(basic["count"]),
-            "mean": basic["mean"],
-            "std": basic["std"] if n > 1 else None,
-            "min": basic["min"],
+            "count": float(n),
+            "mean": basic[f"{m}_mean"],
+            "std": basic[f"{m}_std"] if n > 1 else None,
+            "min": basic[f"{m}_min"],
             "25%": q25,
             "50%": q50,
             "75%": q75,
-            "max": basic["max"],
+            "max": basic[f"{m}_max"],
         }
-        rows += [(measure, s, values[s]) for s in RFM_STATISTICS]
+        rows += [(m, s, values[s]) for s in RFM_STATISTICS]
     raw = spark.createDataFrame(rows, "measure string, statistic string, value double")
     return raw.select("measure", "statistic", round_half_even("value", 2).alias("value"))

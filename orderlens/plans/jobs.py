@@ -121,6 +121,18 @@ def report_view(spark: SparkSession, folder: str) -> DataFrame:
     return facts.report_view(stored)
 
 
+def read_report_view(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The report view of a stored fact table: Parquet (year partitions are pruned by later
+    year filters) or the headed CSV export (read as text, then cast; bad numbers fail)."""
+    if fmt == "parquet":
+        return facts.report_view(spark.read.parquet(path))
+    if fmt == "csv":
+        from orderlens.sources.csv_io import read_csv
+
+        return facts.report_view(read_csv(spark, path))
+    raise ValueError("fmt must be parquet or csv")
+
+
 def fact_selection(spark: SparkSession, folder: str, years=facts.DEFAULT_YEARS, categories=()) -> DataFrame:
     return selection(spark, folder, years, categories)
 
