@@ -27,7 +27,7 @@ from orderlens.functions.columns import (
     shipping_ratio,
 )
 from orderlens.operators.cleaning import CLEAN_PRODUCT_COLUMNS, ORDER_COLUMNS, drop_repeats
-from orderlens.operators.joins import lookup_join
+from orderlens.operators.joins import lookup_join, verified_hot_keys
 from orderlens.sources.schemas import column_names
 
 ITEM_COLUMNS = [c for c in column_names("order_items") if c != "order_id"]
@@ -121,18 +121,42 @@ def build_order_fact(
     payments = drop_repeats(order_payments.select("order_id", *PAYMENT_COLUMNS))
     reviews = order_reviews.select("order_id", "review_score")
 
-    # A single product may sell a large share of all units: split its rows off (see joins).
-    item_rows = lookup_join(items, products_clean, "product_id", probe=order_items)
+    # Products, or orders, holding a large share of all item rows (one pass over two columns).
+    hot = verified_hot_keys(order_items, ["product_id", "order_id"])
+    item_rows = lookup_join(items, products_clean, "product_id", hot=hot["product_id"])
     # One customer id belongs to one order in practice; adaptive execution handles the rest.
     order_rows = orders_clean.select(*ORDER_COLUMNS).join(
         customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id", "left"
     )
-    fact = (
-        order_rows.join(item_rows, "order_id", "left")
+    if hot["order_id"]:
+        # A hot order's few header rows are broadcast and its items streamed where they lie;
+        # the payment and review joins that follow split oversized partitions of their
+        # preserved (item) side at run time. Every hot order has items, so the inner join
+        # keeps all of its rows.
+        is_hot = F.col("order_id").isin(hot["order_id"])
+        hot_part = _fan_out(
+            F.broadcast(order_rows.where(is_hot)),
+            item_rows.where(is_hot),
+            payments.where(is_hot),
+            reviews.where(is_hot),
+            first_join="inner",
+        )
+        cold_part = _fan_out(
+            order_rows.where(~is_hot), item_rows.where(~is_hot), payments.where(~is_hot), reviews.where(~is_hot)
+        )
+        fact = hot_part.unionByName(cold_part)
+    else:
+        fact = _fan_out(order_rows, item_rows, payments, reviews)
+    return derive_fact_columns(fact).select(*FACT_COLUMNS)
+
+
+def _fan_out(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, first_join="left"):
+    """Orders to items, payments and reviews, all on ``order_id``: one row per combination."""
+    return (
+        orders.join(items, "order_id", first_join)
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
     )
-    return derive_fact_columns(fact).select(*FACT_COLUMNS)
 
 
 def report_view(fact: DataFrame) -> DataFrame:

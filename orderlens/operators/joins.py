@@ -13,6 +13,8 @@ of the preserved side of a shuffle join at run time (``spark.sql.adaptive.skewJo
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,37 @@ def hot_keys(probe: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> li
     return sorted(k for k in (found or []) if k is not None)
 
 
+def verified_hot_keys(probe: DataFrame, columns: list[str], share: float = DEFAULT_HOT_SHARE) -> dict[str, list]:
+    """For each of ``columns``, the keys holding more than ``share`` of ``probe``'s rows.
+
+    Frequent-items candidates for all columns come from one pass; their exact counts from one
+    grouped count over just the candidate rows, so false candidates are dropped. At most
+    ``1 / share`` keys per column.
+    """
+    row = probe.select(*columns).stat.freqItems(columns, support=share).first()
+    candidates = {c: sorted(k for k in (row[f"{c}_freqItems"] or []) if k is not None) for c in columns}
+    if not any(candidates.values()):
+        return {c: [] for c in columns}
+    parts = [
+        probe.where(F.col(c).isin(candidates[c]))
+        .groupBy(F.lit(c).alias("column"), F.col(c).cast("string").alias("key"))
+        .count()
+        for c in columns
+        if candidates[c]
+    ]
+    total = probe.agg(F.count("*").alias("count")).select(
+        F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("key"), "count"
+    )
+    counted = reduce(lambda a, b: a.unionByName(b), parts + [total]).collect()
+    limit = share * next(r["count"] for r in counted if r["column"] is None)
+    typed = {c: {str(k): k for k in candidates[c]} for c in columns}
+    out = {c: [] for c in columns}
+    for r in counted:
+        if r["column"] is not None and r["count"] > limit:
+            out[r["column"]].append(typed[r["column"]][r["key"]])
+    return {c: sorted(v) for c, v in out.items()}
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """Whether ``df`` has at most ``limit`` rows, reading no further than ``limit + 1``."""
     return df.limit(limit + 1).count() <= limit
@@ -51,17 +84,19 @@ def lookup_join(
     *,
     probe: DataFrame | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``dim`` (at most one row per key) onto ``left`` by ``key``, splitting hot keys.
 
     ``how`` is ``left`` or ``inner``. ``probe`` is where hot keys are looked for, by default
     ``left`` itself; passing the raw table that ``left`` was derived from avoids computing
-    ``left`` an extra time. Because ``dim`` holds at most one row per key, the broadcast slice
-    has at most ``1 / hot_share`` rows. Null keys never match.
+    ``left`` an extra time; ``hot`` passes keys already found. Because ``dim`` holds at most one
+    row per key, the broadcast slice has at most ``1 / hot_share`` rows. Null keys never match.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
-    hot = hot_keys(probe if probe is not None else left, key, hot_share)
+    if hot is None:
+        hot = hot_keys(probe if probe is not None else left, key, hot_share)
     if not hot:
         return left.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

@@ -134,3 +134,35 @@ def test_lookup_join_split_equals_plain_join(spark):
     plain = left.join(dim, "key", "left")
     assert split.count() == plain.count() == 3001
     assert split.exceptAll(plain.select(*split.columns)).count() == 0
+
+
+def test_hot_order_and_hot_product_paths_equal_plain_joins(spark):
+    orders = [("big", "c1", "delivered", T, T, T, D, E)] + [
+        (f"o{i}", f"c{i % 5}", "delivered", T, None, T, D, E) for i in range(150)
+    ]
+    items = [("big", i, "p_hot", "s", T, 10.0, 1.0) for i in range(1, 41)] + [
+        (f"o{i}", 1, "p_hot" if i % 2 else f"p{i % 7}", "s", T, 5.0, 2.0) for i in range(150)
+    ]
+    payments = [("big", 1, "voucher", 1, 30.0), ("big", 2, "credit_card", 3, 370.0)] + [
+        (f"o{i}", 1, "credit_card", 1, 7.0) for i in range(0, 150, 3)
+    ]
+    reviews = [("rb", "big", 4, None, None, E, E)] + [(f"r{i}", f"o{i}", 5, None, None, E, E) for i in range(0, 150, 2)]
+    customers = [(f"c{i}", f"u{i}", 1, "city", "ST") for i in range(5)]
+    products = [_product("p_hot", "cama")] + [_product(f"p{i}", "cama") for i in range(7)]
+    t = _tables(spark, orders, items, payments, reviews, customers, products, [("cama", "bed")])
+
+    hot = joins.verified_hot_keys(t["order_items"], ["product_id", "order_id"])
+    assert hot["order_id"] == ["big"] and "p_hot" in hot["product_id"]
+
+    fact = _fact(t)
+    co = cleaning.clean_orders(t["order_headers"])
+    cp = cleaning.clean_products(t["products"], t["category_translation"])
+    plain = (
+        co.join(t["customers"], "customer_id", "left")
+        .join(t["order_items"].dropDuplicates().join(cp, "product_id", "left"), "order_id", "left")
+        .join(t["order_payments"].dropDuplicates(), "order_id", "left")
+        .join(t["order_reviews"].select("order_id", "review_score"), "order_id", "left")
+    )
+    plain = facts.derive_fact_columns(plain).select(*facts.FACT_COLUMNS)
+    assert fact.count() == plain.count() == 40 * 2 + 150
+    assert fact.exceptAll(plain).count() == 0 and plain.exceptAll(fact).count() == 0
