@@ -76,7 +76,7 @@ def mean_of(df: DataFrame, column: str, name: str, below: float | None = None) -
 def median_of(df: DataFrame, column: str, name: str) -> DataFrame:
     """One row: the exact median of the non-null values, by distributed selection."""
     spark = df.sparkSession
-    q = exact_quantiles(df, column, [0.5], materialize=True)
+    q = exact_quantiles(df, column, [0.5], materialize=True, middle_mean=True)
     return spark.createDataFrame([(q[0] if q else None,)], f"{name} double")
 
 

@@ -35,6 +35,11 @@ def hot_keys(probe: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> li
     return sorted(k for k in (found or []) if k is not None)
 
 
+# Hot keys found per probe plan in this process. The lists only shape the plan (every list
+# gives the same rows), so reusing one for a repeated read of the same tables is always safe.
+_HOT_KEYS: dict[tuple, dict[str, list]] = {}
+
+
 def verified_hot_keys(probe: DataFrame, columns: list[str], share: float = DEFAULT_HOT_SHARE) -> dict[str, list]:
     """For each of ``columns``, the keys holding more than ``share`` of ``probe``'s rows.
 
@@ -42,6 +47,13 @@ def verified_hot_keys(probe: DataFrame, columns: list[str], share: float = DEFAU
     grouped count over just the candidate rows, so false candidates are dropped. At most
     ``1 / share`` keys per column.
     """
+    memo_key = (probe.select(*columns).semanticHash(), tuple(columns), share)
+    if memo_key not in _HOT_KEYS:
+        _HOT_KEYS[memo_key] = _find_hot_keys(probe, columns, share)
+    return {c: list(v) for c, v in _HOT_KEYS[memo_key].items()}
+
+
+def _find_hot_keys(probe: DataFrame, columns: list[str], share: float) -> dict[str, list]:
     row = probe.select(*columns).stat.freqItems(columns, support=share).first()
     candidates = {c: sorted(k for k in (row[f"{c}_freqItems"] or []) if k is not None) for c in columns}
     if not any(candidates.values()):

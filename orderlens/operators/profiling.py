@@ -176,18 +176,43 @@ def dedup_counts(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
 
 def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """All findings in long form: (table_name, check, column_name, value)."""
-    shapes = table_shapes(tables)
-    rows = shapes.select("table_name", F.lit("rows").alias("check"), F.lit(None).cast("string").alias("column_name"), F.col("row_count").alias("value"))
-    cols = shapes.select("table_name", F.lit("columns").alias("check"), F.lit(None).cast("string").alias("column_name"), F.col("column_count").cast("bigint").alias("value"))
-    nulls = null_profile(tables).select("table_name", F.lit("nulls").alias("check"), "column_name", F.col("null_count").alias("value"))
-    dups = duplicate_count(tables).select("table_name", F.lit("duplicates").alias("check"), F.lit(None).cast("string").alias("column_name"), F.col("duplicate_rows").alias("value"))
+    # One aggregate per table gives its rows and every column's nulls.
+    prof = schema_profile(tables)
+    none = F.lit(None).cast("string").alias("column_name")
+    rows = prof.where(F.col("position") == 1).select(
+        "table_name", F.lit("rows").alias("check"), none, F.col("row_count").alias("value")
+    )
+    cols = prof.groupBy("table_name").agg(F.count("*").alias("value")).select(
+        "table_name", F.lit("columns").alias("check"), none, F.col("value").cast("bigint")
+    )
+    nulls = prof.where(F.col("row_count") > F.col("non_null")).select(
+        "table_name",
+        F.lit("nulls").alias("check"),
+        "column_name",
+        (F.col("row_count") - F.col("non_null")).alias("value"),
+    )
+    dups = duplicate_count(tables).select(
+        "table_name", F.lit("duplicates").alias("check"), none, F.col("duplicate_rows").alias("value")
+    )
     neg = negative_counts(tables["order_payments"], tables["order_items"]).select(
-        F.when(F.col("measure") == "payment_value", F.lit("order_payments")).otherwise(F.lit("order_items")).alias("table_name"),
+        F.when(F.col("measure") == "payment_value", F.lit("order_payments"))
+        .otherwise(F.lit("order_items"))
+        .alias("table_name"),
         F.lit("negative").alias("check"),
         F.col("measure").alias("column_name"),
         F.col("negative_count").alias("value"),
     )
     rng = review_score_range(tables["order_reviews"])
-    mins = rng.where(F.col("min_score").isNotNull()).select(F.lit("order_reviews").alias("table_name"), F.lit("min").alias("check"), F.lit("review_score").alias("column_name"), F.col("min_score").cast("bigint").alias("value"))
-    maxs = rng.where(F.col("max_score").isNotNull()).select(F.lit("order_reviews").alias("table_name"), F.lit("max").alias("check"), F.lit("review_score").alias("column_name"), F.col("max_score").cast("bigint").alias("value"))
+    mins = rng.where(F.col("min_score").isNotNull()).select(
+        F.lit("order_reviews").alias("table_name"),
+        F.lit("min").alias("check"),
+        F.lit("review_score").alias("column_name"),
+        F.col("min_score").cast("bigint").alias("value"),
+    )
+    maxs = rng.where(F.col("max_score").isNotNull()).select(
+        F.lit("order_reviews").alias("table_name"),
+        F.lit("max").alias("check"),
+        F.lit("review_score").alias("column_name"),
+        F.col("max_score").cast("bigint").alias("value"),
+    )
     return _union([rows, cols, nulls, dups, neg, mins, maxs])

@@ -227,14 +227,20 @@ def _as_float(v) -> float:
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probs: list[float], n: int | None = None, materialize: bool = False
+    df: DataFrame,
+    column: str,
+    probs: list[float],
+    n: int | None = None,
+    materialize: bool = False,
+    middle_mean: bool = False,
 ) -> list[float] | None:
     """Exact linearly interpolated quantiles of the non-null values of ``column``.
 
-    The value at ``p`` lies at 0-based sorted position ``(n - 1) p``, interpolated between its
-    neighbours; a median of an even count is the mean of the two middle values. ``None``
-    when there are no values. With ``materialize`` the single value column is checkpointed
-    first, so that the selection passes scan it instead of recomputing ``df``'s plan.
+    The value at ``p`` lies at 0-based sorted position ``(n - 1) p``, between neighbours ``a``
+    and ``b``: ``a + (b - a) * frac``. With ``middle_mean`` a value half way between two is
+    their mean ``(a + b) / 2`` (a median of an even count). ``None`` when there are no values.
+    With ``materialize`` the single value column is checkpointed first, so that the selection
+    passes scan it instead of recomputing ``df``'s plan.
     """
     values = df.select(column).where(F.col(column).isNotNull())
     if materialize:
@@ -259,7 +265,7 @@ def exact_quantiles(
         a, b = _as_float(stats[lo + 1][0]), _as_float(stats[hi + 1][0])
         if frac == 0 or a == b:
             out.append(a)
-        elif frac == 0.5:
+        elif middle_mean and frac == 0.5:
             out.append((a + b) / 2.0)
         else:
             out.append(a + (b - a) * frac)

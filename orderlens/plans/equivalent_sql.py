@@ -9,6 +9,8 @@ statement.
 
 from __future__ import annotations
 
+from orderlens.sources.schemas import RAW_SCHEMAS
+
 
 def _nan(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
@@ -523,6 +525,113 @@ FROM x_t""",
     fact_grain=True,
 )
 
+def _is_null(table: str, column: str) -> str:
+    floating = dict(RAW_SCHEMAS[table])[column] in ("double", "decimal(18,2)")
+    return f"({column} IS NULL OR isnan({column}))" if floating else f"{column} IS NULL"
+
+
+def _null_counts() -> str:
+    parts = []
+    for t in RAW_TABLE_NAMES:
+        n = f"(SELECT COUNT(*) FROM {t})"
+        for c, _ in RAW_SCHEMAS[t]:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                f"(SELECT COUNT(*) FROM {t} WHERE {_is_null(t, c)}) AS null_count, {n} AS row_count"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = f"""
+WITH x_n AS ({_null_counts()})
+SELECT table_name, column_name, null_count, CAST(null_count AS DOUBLE) / row_count * 100.0 AS null_pct
+FROM x_n WHERE null_count > 0
+"""
+
+DATA_QUALITY_AUDIT_SQL = f"""
+WITH x_n AS ({_null_counts()})
+{" UNION ALL ".join(f"SELECT '{t}' AS table_name, 'rows' AS check, CAST(NULL AS VARCHAR) AS column_name, (SELECT COUNT(*) FROM {t}) AS value" for t in RAW_TABLE_NAMES)}
+UNION ALL
+{" UNION ALL ".join(f"SELECT '{t}', 'columns', NULL, CAST({len(RAW_SCHEMAS[t])} AS BIGINT)" for t in RAW_TABLE_NAMES)}
+UNION ALL
+SELECT table_name, 'nulls', column_name, null_count FROM x_n WHERE null_count > 0
+UNION ALL
+SELECT table_name, 'duplicates', NULL, duplicate_rows FROM ({DUPLICATE_COUNT_SQL})
+UNION ALL
+SELECT CASE WHEN measure = 'payment_value' THEN 'order_payments' ELSE 'order_items' END, 'negative', measure,
+       negative_count FROM ({NEGATIVE_COUNTS_SQL})
+UNION ALL
+SELECT 'order_reviews', 'min', 'review_score', CAST(MIN(review_score) AS BIGINT) FROM order_reviews
+  HAVING MIN(review_score) IS NOT NULL
+UNION ALL
+SELECT 'order_reviews', 'max', 'review_score', CAST(MAX(review_score) AS BIGINT) FROM order_reviews
+  HAVING MAX(review_score) IS NOT NULL
+"""
+
+TABLE_SHAPES_SQL = _with(
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS row_count, "
+        f"CAST({len(RAW_SCHEMAS[t])} AS INTEGER) AS column_count"
+        for t in RAW_TABLE_NAMES
+    )
+    + " UNION ALL SELECT 'orders_clean', (SELECT COUNT(*) FROM orders_clean), 8"
+    + " UNION ALL SELECT 'products_clean', (SELECT COUNT(*) FROM products_clean), 10"
+    + " UNION ALL SELECT 'order_fact', (SELECT COUNT(*) FROM fact), 38"
+)
+
+CLEAN_ORDERS_SQL = _with("SELECT * FROM orders_clean")
+CLEAN_PRODUCTS_SQL = _with("SELECT * FROM products_clean")
+BUILD_ORDER_FACT_SQL = _with("SELECT * FROM fact")
+REPORT_VIEW_SQL = _with(f"SELECT {_REPORT_COLS} FROM fact")
+
+INGEST_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS row_count, "
+    f"CAST({len(RAW_SCHEMAS[t])} AS INTEGER) AS column_count"
+    for t in RAW_TABLE_NAMES
+)
+
+
+def _first_rows_with_nulls(t: str) -> str:
+    cols = [c for c, _ in RAW_SCHEMAS[t]]
+
+    def val(c):
+        return _nan(c) if dict(RAW_SCHEMAS[t])[c] in ("double", "decimal(18,2)") else c
+
+    any_null = " OR ".join(_is_null(t, c) for c in cols)
+    order = ", ".join(f"{val(c)} NULLS FIRST" for c in cols)
+    names = ", ".join(f"CASE WHEN {_is_null(t, c)} THEN '{c}' END" for c in cols)
+    return f"""(SELECT '{t}' AS table_name, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position,
+        CAST({cols[0]} AS VARCHAR) AS row_key, list_filter([{names}], lambda x: x IS NOT NULL) AS null_columns
+ FROM {t} WHERE {any_null} ORDER BY {order} LIMIT 5)"""
+
+
+ROWS_WITH_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM {_first_rows_with_nulls(t)}" for t in ("order_headers", "order_reviews", "products")
+)
+
+
+def _describe(m: str) -> str:
+    x = f"CAST({m} AS DOUBLE)"
+    total = f"CAST(SUM(CAST({m} AS DECIMAL(18,2))) AS DOUBLE)" if m == "Monetary" else f"CAST(SUM({m}) AS DOUBLE)"
+    stats = [
+        ("count", f"CAST(COUNT({m}) AS DOUBLE)"),
+        ("mean", f"{total} / COUNT({m})"),
+        ("std", f"stddev_samp({x})"),
+        ("min", f"MIN({x})"),
+        ("25%", f"quantile_cont({x}, 0.25)"),
+        ("50%", f"quantile_cont({x}, 0.5)"),
+        ("75%", f"quantile_cont({x}, 0.75)"),
+        ("max", f"MAX({x})"),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{m}' AS measure, '{name}' AS statistic, round_even(({expr}) * 100.0, 0) / 100.0 AS value "
+        f"FROM rfm HAVING COUNT(*) > 0"
+        for name, expr in stats
+    )
+
+
+RFM_DESCRIBE_SQL = _rfm(" UNION ALL ".join(_describe(m) for m in ("Recency", "Frequency", "Monetary")))
+
 # Statement per job name, for the jobs whose result SQL can state exactly.
 EQUIVALENT_SQL: dict[str, str] = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
@@ -562,6 +671,16 @@ EQUIVALENT_SQL: dict[str, str] = {
     "review_score_range": REVIEW_SCORE_RANGE_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
     "dedup_counts": DEDUP_COUNTS_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "data_quality_audit": DATA_QUALITY_AUDIT_SQL,
+    "table_shapes": TABLE_SHAPES_SQL,
+    "clean_orders": CLEAN_ORDERS_SQL,
+    "clean_products": CLEAN_PRODUCTS_SQL,
+    "build_order_fact": BUILD_ORDER_FACT_SQL,
+    "report_view": REPORT_VIEW_SQL,
+    "ingest_raw_tables": INGEST_RAW_TABLES_SQL,
+    "rows_with_nulls": ROWS_WITH_NULLS_SQL,
+    "rfm_describe": RFM_DESCRIBE_SQL,
     "rfm_segments": RFM_SEGMENTS_SQL,
     "dashboard_rfm": DASHBOARD_RFM_SQL,
     "segment_summary": SEGMENT_SUMMARY_SQL,

@@ -78,7 +78,7 @@ def test_exact_quantiles_match_numpy(spark):
 
 def test_even_median_is_mean_of_middle_values(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    assert Q.exact_quantiles(df, "v", [0.5]) == [2.5]
+    assert Q.exact_quantiles(df, "v", [0.5], middle_mean=True) == [2.5]
 
 
 def test_empty_input_gives_no_quantiles(spark):
