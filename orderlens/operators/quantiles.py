@@ -87,81 +87,126 @@ def order_statistics(
     count if already known. Works for any orderable key columns, including several at once,
     compared lexicographically.
     """
-    data = df.select(*keys)
-    if n is None:
-        n = data.count()
-    wanted = sorted(set(int(p) for p in positions))
-    for p in wanted:
-        if not 1 <= p <= n:
-            raise ValueError(f"position {p} outside 1..{n}")
-    if not wanted:
-        return {}
-    return _select(data, keys, wanted, n, sample_size, max_window, seed, 0)
+    found = order_statistics_many(
+        df, {"k": (keys, positions)}, n=n, sample_size=sample_size, max_window=max_window, seed=seed
+    )
+    return found["k"]
+
 
+def order_statistics_many(
+    df: DataFrame,
+    requests: dict[str, tuple[list[str], list[int]]],
+    *,
+    n: int | None = None,
+    sample_size: int = SAMPLE_SIZE,
+    max_window: int = MAX_WINDOW,
+    seed: int = 7,
+    depth: int = 0,
+) -> dict[str, dict[int, tuple]]:
+    """``order_statistics`` for several key sets of one table, sharing its passes.
 
-def _select(data, keys, wanted, n, sample_size, max_window, seed, depth) -> dict[int, tuple]:
+    ``requests`` maps a name to (key columns, positions). One sample and one bracket
+    aggregate serve every request; each request then reads its positions off its own
+    bracket rows. ``depth`` counts searches nested inside brackets.
+    """
     if depth > 40:
         raise RuntimeError("order statistic search did not converge")
+    columns = list(dict.fromkeys(c for keys, _ in requests.values() for c in keys))
+    data = df.select(*columns)
+    if n is None:
+        n = data.count()
+    wanted = {}
+    for name, (_, positions) in requests.items():
+        ps = sorted(set(int(p) for p in positions))
+        for p in ps:
+            if not 1 <= p <= n:
+                raise ValueError(f"position {p} outside 1..{n}")
+        wanted[name] = ps
     if n <= sample_size:
         # Small enough to take whole: no more rows than a sample would bring.
-        rows = sorted(tuple(r) for r in data.collect())
-        return {t: rows[t - 1] for t in wanted}
-    frac = sample_size / n
-    sample = sorted(tuple(r) for r in data.sample(False, frac, seed + depth).collect())
-    size = len(sample)
-    # The sample count below a position has standard deviation at most sqrt(size) / 2, so
-    # this margin is about four deviations each way.
-    margin = 2.0 * math.sqrt(max(size, 1)) + 4
-    results: dict[int, tuple] = {}
-    pending = list(wanted)
+        rows = data.collect()
+        out = {}
+        for name, (keys, _) in requests.items():
+            ordered = sorted(tuple(r[k] for k in keys) for r in rows)
+            out[name] = {t: ordered[t - 1] for t in wanted[name]}
+        return out
+    sample = data.sample(False, sample_size / n, seed).collect()
+    pending = {}
+    for name, (keys, _) in requests.items():
+        ordered = sorted(tuple(r[k] for k in keys) for r in sample)
+        pending[name] = (keys, ordered, wanted[name])
+    out: dict[str, dict[int, tuple]] = {name: {} for name in requests}
+    _bracket(data, n, pending, out, sample_size, max_window, seed, depth)
+    return out
+
+
+def _bracket(data, n, pending, out, sample_size, max_window, seed, depth) -> None:
+    """Find every pending position by bracketing it between sample keys.
+
+    ``pending`` maps a name to (keys, sorted sample keys, positions); results go to ``out``.
+    """
     widen = 1.0
     attempts = 0
     while pending:
-        brackets = {}
-        for t in pending:
-            centre = t * size / n
-            lo_i = int(math.floor(centre - margin * widen))
-            hi_i = int(math.ceil(centre + margin * widen))
-            lo = sample[lo_i] if 0 <= lo_i < size and attempts < 3 else None
-            hi = sample[hi_i] if 0 <= hi_i < size and attempts < 3 else None
-            brackets[t] = (lo, hi)
-        aggs = []
-        for t in pending:
-            lo, hi = brackets[t]
-            zero = F.lit(0)
-            aggs += [
-                (F.count_if(key_compare(keys, lo, "<")) if lo is not None else zero).alias(f"b{t}"),
-                (F.count_if(_key_equals(keys, lo)) if lo is not None else zero).alias(f"el{t}"),
-                F.count_if(_in_bracket(keys, lo, hi)).alias(f"i{t}"),
-                (F.count_if(_key_equals(keys, hi)) if hi is not None else zero).alias(f"eh{t}"),
-            ]
+        brackets, aggs = {}, []
+        for name, (keys, sample, positions) in pending.items():
+            size = len(sample)
+            # The sample count below a position has standard deviation at most
+            # sqrt(size) / 2, so this margin is about four deviations each way.
+            margin = (2.0 * math.sqrt(max(size, 1)) + 4) * widen
+            for t in positions:
+                centre = t * size / n
+                lo_i, hi_i = int(math.floor(centre - margin)), int(math.ceil(centre + margin))
+                lo = sample[lo_i] if 0 <= lo_i < size and attempts < 3 else None
+                hi = sample[hi_i] if 0 <= hi_i < size and attempts < 3 else None
+                tag = str(len(brackets))
+                brackets[(name, t)] = (lo, hi, tag)
+                zero = F.lit(0)
+                aggs += [
+                    (F.count_if(key_compare(keys, lo, "<")) if lo is not None else zero).alias(f"b{tag}"),
+                    (F.count_if(_key_equals(keys, lo)) if lo is not None else zero).alias(f"el{tag}"),
+                    F.count_if(_in_bracket(keys, lo, hi)).alias(f"i{tag}"),
+                    (F.count_if(_key_equals(keys, hi)) if hi is not None else zero).alias(f"eh{tag}"),
+                ]
         counts = data.agg(*aggs).first()
-        missed, narrowed = [], {}
-        for t in pending:
-            lo, hi = brackets[t]
-            below, eq_lo, inside, eq_hi = (counts[f"{c}{t}"] for c in ("b", "el", "i", "eh"))
+        missed: dict[str, tuple] = {}
+        narrowed: dict[str, dict[int, tuple]] = {}
+        for (name, t), (lo, hi, tag) in brackets.items():
+            below, eq_lo, inside, eq_hi = (counts[f"{c}{tag}"] for c in ("b", "el", "i", "eh"))
             if lo is not None and below < t <= below + eq_lo:
-                results[t] = lo
+                out[name][t] = lo
             elif hi is not None and below + inside - eq_hi < t <= below + inside:
-                results[t] = hi
+                out[name][t] = hi
             elif below + eq_lo < t <= below + inside - eq_hi:
-                narrowed[t] = (lo, hi, below + eq_lo, inside - eq_lo - eq_hi)
+                narrowed.setdefault(name, {})[t] = (lo, hi, below + eq_lo, inside - eq_lo - eq_hi)
             else:
-                missed.append(t)
-        small = {}
-        for t, (lo, hi, below, inside) in narrowed.items():
-            window = data.where(_in_bracket(keys, lo, hi, True, True))
-            if inside <= max_window or _distinct_at_most(window, keys, max_window):
-                small[t] = (lo, hi, below)
-            else:
-                found = _select(window, keys, [t - below], inside, sample_size, max_window, seed, depth + 1)
-                results[t] = found[t - below]
-        if small:
-            results.update(_read_off(data, keys, small))
+                keys, sample, _ = pending[name]
+                missed.setdefault(name, (keys, sample, []))[2].append(t)
+        for name, targets in narrowed.items():
+            keys = pending[name][0]
+            small = {}
+            for t, (lo, hi, below, inside) in targets.items():
+                window = data.where(_in_bracket(keys, lo, hi, True, True))
+                if inside <= max_window or _distinct_at_most(window, keys, max_window):
+                    small[t] = (lo, hi, below)
+                else:
+                    # Too many distinct keys in the bracket: search inside it, a much
+                    # smaller table, with a fresh sample.
+                    found = order_statistics_many(
+                        window,
+                        {"k": (keys, [t - below])},
+                        n=inside,
+                        sample_size=sample_size,
+                        max_window=max_window,
+                        seed=seed + 1,
+                        depth=depth + 1,
+                    )
+                    out[name][t] = found["k"][t - below]
+            if small:
+                out[name].update(_read_off(data, keys, small))
         pending = missed
         widen *= 4.0
         attempts += 1
-    return results
 
 
 def _distinct_at_most(df: DataFrame, keys: list[str], limit: int) -> bool:
@@ -212,6 +257,15 @@ def quintile_edges(df: DataFrame, keys: list[str], n: int | None = None, **kw) -
     return [stats[p] for p in positions]
 
 
+def quintile_edges_many(df: DataFrame, key_sets: dict[str, list[str]], n: int) -> dict[str, list[tuple]]:
+    """``quintile_edges`` for several key sets of one table with ``n`` rows, sharing passes."""
+    if n == 0:
+        return {name: [] for name in key_sets}
+    positions = quintile_positions(n)
+    stats = order_statistics_many(df, {name: (keys, positions) for name, keys in key_sets.items()}, n=n)
+    return {name: [stats[name][p] for p in positions] for name in key_sets}
+
+
 def quintile_bin(keys: list[str], edges: list[tuple]) -> Column:
     """Bin 1-5: one plus the number of edges the row's key exceeds.
 
@@ -246,27 +300,40 @@ def exact_quantiles(
     if materialize:
         ensure_checkpoint_dir(values.sparkSession)
         values = values.checkpoint(eager=True)
+    return exact_quantiles_many(values, {column: probs}, n=n, middle_mean=middle_mean)[column]
+
+
+def exact_quantiles_many(
+    df: DataFrame, requests: dict[str, list[float]], n: int | None = None, middle_mean: bool = False
+) -> dict[str, list[float] | None]:
+    """``exact_quantiles`` for several columns of one table whose values are all non-null,
+    sharing the selection passes."""
     if n is None:
-        n = values.count()
+        n = df.count()
     if n == 0:
-        return None
-    plan = []
-    needed = set()
-    for p in probs:
-        pos = (n - 1) * p
-        lo = int(math.floor(pos))
-        frac = pos - lo
-        hi = min(lo + 1, n - 1)
-        plan.append((lo, hi, frac))
-        needed.update({lo + 1, hi + 1})
-    stats = order_statistics(values, [column], sorted(needed), n=n)
-    out = []
-    for lo, hi, frac in plan:
-        a, b = _as_float(stats[lo + 1][0]), _as_float(stats[hi + 1][0])
-        if frac == 0 or a == b:
-            out.append(a)
-        elif middle_mean and frac == 0.5:
-            out.append((a + b) / 2.0)
-        else:
-            out.append(a + (b - a) * frac)
+        return {c: None for c in requests}
+    plans, stat_requests = {}, {}
+    for column, probs in requests.items():
+        plan, needed = [], set()
+        for p in probs:
+            pos = (n - 1) * p
+            lo = int(math.floor(pos))
+            hi = min(lo + 1, n - 1)
+            plan.append((lo, hi, pos - lo))
+            needed.update({lo + 1, hi + 1})
+        plans[column] = plan
+        stat_requests[column] = ([column], sorted(needed))
+    stats = order_statistics_many(df, stat_requests, n=n)
+    out = {}
+    for column, plan in plans.items():
+        values = []
+        for lo, hi, frac in plan:
+            a, b = _as_float(stats[column][lo + 1][0]), _as_float(stats[column][hi + 1][0])
+            if frac == 0 or a == b:
+                values.append(a)
+            elif middle_mean and frac == 0.5:
+                values.append((a + b) / 2.0)
+            else:
+                values.append(a + (b - a) * frac)
+        out[column] = values
     return out

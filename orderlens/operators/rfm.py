@@ -26,7 +26,12 @@ from orderlens.functions.columns import (
     round_half_even,
     segment_label,
 )
-from orderlens.operators.quantiles import exact_quantiles, quintile_bin, quintile_edges
+from orderlens.operators.quantiles import (
+    exact_quantiles_many,
+    quintile_bin,
+    quintile_edges,
+    quintile_edges_many,
+)
 from orderlens.sources.store import ensure_checkpoint_dir
 
 MONEY = "decimal(18,2)"
@@ -100,12 +105,14 @@ def score_rfm(metrics: DataFrame, *, approximate: bool = False, accuracy: int =
     n = people.count()
     if n == 0:
         return _with_scores(people, F.lit(1), F.lit(1), F.lit(1))
-    f_edges = quintile_edges(people, ["Frequency", PERSON], n)
     if approximate:
+        f_edges = quintile_edges(people, ["Frequency", PERSON], n)
         r_edges, m_edges = _approx_edges(people, n, accuracy)
     else:
-        r_edges = quintile_edges(people, ["Recency"], n)
-        m_edges = quintile_edges(people, ["Monetary"], n)
+        edges = quintile_edges_many(
+            people, {"r": ["Recency"], "f": ["Frequency", PERSON], "m": ["Monetary"]}, n
+        )
+        r_edges, f_edges, m_edges = edges["r"], edges["f"], edges["m"]
     r_score = F.lit(6) - quintile_bin(["Recency"], r_edges)
     f_score = quintile_bin(["Frequency", PERSON], f_edges)
     m_score = quintile_bin(["Monetary"], m_edges)
@@ -324,9 +331,10 @@ def rfm_describe(rfm: DataFrame) -> DataFrame:
     n = basic["n"]
     if n == 0:
         return spark.createDataFrame([], "measure string, statistic string, value double")
+    quartiles = exact_quantiles_many(rfm, {m: [0.25, 0.5, 0.75] for m in measures}, n=n)
     rows = []
     for m in measures:
-        q25, q50, q75 = exact_quantiles(rfm, m, [0.25, 0.5, 0.75], n=n)
+        q25, q50, q75 = quartiles[m]
         values = {
             "count": float(n),
             "mean": basic[f"{m}_mean"],

@@ -483,24 +483,17 @@ def dashboard_sections(
 def dashboard_refresh(spark: SparkSession, folder: str, years=facts.DEFAULT_YEARS, categories=()) -> DataFrame:
     """Rebuild the stored fact table, then recompute and store every report table.
 
-    The report reads the stored fact (year partitions outside the selection are pruned at the
-    scan) and keeps the report view in memory while the sections are computed, so the fact is
-    read once. Returns one row per section: its name, rows and stored location.
+    Sections read the stored fact, not the raw tables: year partitions outside the selection
+    are pruned at the scan and only the report columns each section needs are read, so no
+    copy of the selection is held in memory. Segments are scored once and shared. Returns one
+    row per section: its name, rows and stored location.
     """
-    from pyspark import StorageLevel
-
     stored = write_parquet(order_fact(spark, folder), new_table_path(spark, "order_fact"), partition_by=["year"])
     view = facts.report_view(stored)
-    if years:
-        view = view.where(F.col("year").isin([int(y) for y in years]))
-    view = view.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run = new_table_path(spark, "dashboard")
-        summary = []
-        for name, section in dashboard_sections(view, years, categories).items():
-            path = f"{run}/{name}"
-            rows = write_parquet(section, path).count()
-            summary.append((name, rows, path))
-    finally:
-        view.unpersist()
+    run = new_table_path(spark, "dashboard")
+    summary = []
+    for name, section in dashboard_sections(view, years, categories).items():
+        path = f"{run}/{name}"
+        rows = write_parquet(section, path).count()
+        summary.append((name, rows, path))
     return spark.createDataFrame(summary, "section string, row_count bigint, path string")
