@@ -73,6 +73,28 @@ def mean_of(df: DataFrame, column: str, name: str, below: float | None = None) -
     return df.agg(F.avg(kept).alias(name))
 
 
+def mean_money(df: DataFrame, column: str, name: str) -> DataFrame:
+    """One row: the mean of a money column, summed exactly as decimal; null when empty."""
+    return df.agg(
+        (F.sum(F.col(column).cast("decimal(18,2)")).cast("double") / F.count(column)).alias(name)
+    )
+
+
+def mean_approval_minutes(fact: DataFrame, below: float = 120.0) -> DataFrame:
+    """One row: mean minutes from purchase to approval over rows approved within ``below``.
+
+    The whole microseconds are summed as integers and divided once, so the mean is the same
+    however the rows are partitioned.
+    """
+    kept = F.col("approval_duration_min") < F.lit(float(below))
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"), F.col("order_approved_at"))
+    return fact.agg(
+        (F.sum(F.when(kept, micros)).cast("double") / F.count_if(kept) / F.lit(60_000_000.0)).alias(
+            "mean_approval_minutes"
+        )
+    )
+
+
 def median_of(df: DataFrame, column: str, name: str) -> DataFrame:
     """One row: the exact median of the non-null values, by distributed selection."""
     spark = df.sparkSession

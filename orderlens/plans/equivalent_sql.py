@@ -250,10 +250,15 @@ SELECT month_year, COUNT(*) AS orders, COUNT(*) FILTER (WHERE acc < 0) AS late_o
 FROM x_d GROUP BY 1
 """)
 
-MEAN_FREIGHT_SQL = _with("SELECT AVG(CAST(freight_value AS DOUBLE)) AS mean_freight FROM fact")
-MEAN_APPROVAL_MINUTES_SQL = _with(
-    "SELECT AVG(approval_duration_min) FILTER (WHERE approval_duration_min < 120) AS mean_approval_minutes FROM fact"
+MEAN_FREIGHT_SQL = _with(
+    "SELECT CAST(SUM(freight_value) AS DOUBLE) / COUNT(freight_value) AS mean_freight FROM fact"
 )
+MEAN_APPROVAL_MINUTES_SQL = _with("""
+SELECT CAST(SUM(date_diff('microsecond', order_purchase_timestamp, order_approved_at))
+            FILTER (WHERE approval_duration_min < 120) AS DOUBLE)
+       / COUNT(*) FILTER (WHERE approval_duration_min < 120) / 60000000.0 AS mean_approval_minutes
+FROM fact
+""")
 MEAN_SHIPPING_RATIO_SQL = _with(
     "SELECT AVG(shipping_ratio) FILTER (WHERE shipping_ratio < 100) AS mean_shipping_ratio FROM fact"
 )

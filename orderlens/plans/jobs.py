@@ -233,13 +233,11 @@ def late_delivery_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_freight(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.mean_of(order_fact(spark, folder), "freight_value", "mean_freight")
+    return distributions.mean_money(order_fact(spark, folder), "freight_value", "mean_freight")
 
 
 def mean_approval_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.mean_of(
-        order_fact(spark, folder), "approval_duration_min", "mean_approval_minutes", below=120
-    )
+    return distributions.mean_approval_minutes(order_fact(spark, folder))
 
 
 def mean_shipping_ratio(spark: SparkSession, folder: str) -> DataFrame:
