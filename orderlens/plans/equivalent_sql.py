@@ -584,6 +584,28 @@ TABLE_SHAPES_SQL = _with(
     + " UNION ALL SELECT 'order_fact', (SELECT COUNT(*) FROM fact), 38"
 )
 
+def _schema_rows() -> str:
+    type_names = (
+        "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+        "WHEN 'BIGINT' THEN 'bigint' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END"
+    )
+    parts = []
+    for t in RAW_TABLE_NAMES:
+        for c, _ in RAW_SCHEMAS[t]:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                f"(SELECT CAST(ordinal_position AS INTEGER) FROM information_schema.columns "
+                f"WHERE table_name = '{t}' AND column_name = '{c}') AS position, "
+                f"(SELECT {type_names} FROM information_schema.columns "
+                f"WHERE table_name = '{t}' AND column_name = '{c}') AS data_type, "
+                f"(SELECT COUNT(*) FROM {t} WHERE NOT {_is_null(t, c)}) AS non_null, "
+                f"(SELECT COUNT(*) FROM {t}) AS row_count"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+SCHEMA_PROFILE_SQL = _schema_rows()
+
 CLEAN_ORDERS_SQL = _with("SELECT * FROM orders_clean")
 CLEAN_PRODUCTS_SQL = _with("SELECT * FROM products_clean")
 BUILD_ORDER_FACT_SQL = _with("SELECT * FROM fact")
@@ -679,6 +701,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "null_profile": NULL_PROFILE_SQL,
     "data_quality_audit": DATA_QUALITY_AUDIT_SQL,
     "table_shapes": TABLE_SHAPES_SQL,
+    "schema_profile": SCHEMA_PROFILE_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
     "build_order_fact": BUILD_ORDER_FACT_SQL,
