@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from orderlens.operators.cleaning import delivered_orders
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Rows of every frame, matched by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -32,7 +33,7 @@ def table_shape(name: str, df: DataFrame) -> DataFrame:
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([table_shape(n, df) for n, df in tables.items()])
+    return union_all([table_shape(n, df) for n, df in tables.items()])
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 
 
 def schema_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([column_profile(n, df) for n, df in tables.items()])
+    return union_all([column_profile(n, df) for n, df in tables.items()])
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -97,7 +98,7 @@ def duplicate_rows(name: str, df: DataFrame) -> DataFrame:
 
 
 def duplicate_count(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([duplicate_rows(n, df) for n, df in tables.items()])
+    return union_all([duplicate_rows(n, df) for n, df in tables.items()])
 
 
 def status_counts(orders: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def dedup_counts(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
             (F.col("rows_before") - F.col("rows_after")).cast("bigint").alias("removed"),
         )
 
-    return _union(
+    return union_all(
         [
             before_after("orders_clean", delivered_orders(orders)),
             before_after("order_items", items),
@@ -215,4 +216,4 @@ def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit("review_score").alias("column_name"),
         F.col("max_score").cast("bigint").alias("value"),
     )
-    return _union([rows, cols, nulls, dups, neg, mins, maxs])
+    return union_all([rows, cols, nulls, dups, neg, mins, maxs])

@@ -91,7 +91,7 @@ def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in load_raw_tables(spark, folder, RAW_TABLES).items():
         stored = write_parquet(df, new_table_path(spark, name))
         shapes.append(profiling.table_shape(name, stored))
-    return profiling._union(shapes)
+    return profiling.union_all(shapes)
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +314,7 @@ def null_profile_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_with_nulls(spark: SparkSession, folder: str) -> DataFrame:
     t = load_as_stored(spark, folder, ["order_headers", "order_reviews", "products"])
-    return profiling._union([profiling.rows_with_nulls(n, df) for n, df in t.items()])
+    return profiling.union_all([profiling.rows_with_nulls(n, df) for n, df in t.items()])
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,7 +439,7 @@ def csv_scan_report(spark: SparkSession, csv_folder: str, parquet_folder: str) -
                 F.col("mismatch_rows").cast("bigint"),
             )
         )
-    return profiling._union(rows)
+    return profiling.union_all(rows)
 
 
 # --- the whole interactive report -----------------------------------------------------------

@@ -12,8 +12,6 @@ file from being split between tasks, so it is on only for tables with free text.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +115,3 @@ def csv_mismatches(original: DataFrame, read_back: DataFrame) -> DataFrame:
         diff.agg(F.count("*").alias("mismatch_rows"))
     )
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
