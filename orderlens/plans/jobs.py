@@ -13,6 +13,8 @@ year filter then prunes the ``year`` partitions.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ FACT_TABLES = (
     "category_translation",
 )
 CORRELATION_COLUMNS = ["price", "freight_value", "product_weight_g", "review_score"]
+LOG = logging.getLogger("orderlens")
 
 
 # --- building blocks ----------------------------------------------------------------------
@@ -95,8 +98,13 @@ def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return the cleaned orders table."""
-    return write_parquet(_orders_clean(spark, folder), new_table_path(spark, "orders_clean"))
+    """Store and return the cleaned orders table, logging its rows before and after whole-row
+    repeats are removed."""
+    orders = load_raw_tables(spark, folder, ["order_headers"])["order_headers"]
+    stored = write_parquet(cleaning.clean_orders(orders), new_table_path(spark, "orders_clean"))
+    before = cleaning.delivered_orders(orders).count()
+    LOG.info("orders_clean: %d rows before removing repeats, %d after", before, stored.count())
+    return stored
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
