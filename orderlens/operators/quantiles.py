@@ -5,16 +5,21 @@ value in one buffer. Both break on a very large table. Quintile scores and quant
 a few order statistics (the key at a handful of sorted positions), and those can be found
 exactly by distributed selection:
 
-1. Sample the keys (a bounded number of rows reaches the driver) and take, for each wanted
-   position, a bracket of sample keys around where that position should fall.
-2. One aggregate pass counts the rows below and inside each bracket. A bracket that misses its
-   position is widened and retried.
-3. The rows inside the brackets are reduced to distinct (key, count) pairs. If few enough,
-   they are collected and the position is read off; otherwise the bracket becomes the new
-   table and the search repeats on it, each round shrinking it by a large factor.
-
-Only bounded data (a sample, bracket counts, at most ``max_window`` distinct keys) ever goes
-to the driver, and every pass is an ordinary scan with partial aggregation.
+1. Sample about ``SAMPLE_SIZE`` keys and take, for each wanted position, a bracket of sample
+   keys around where that position should fall.
+2. One aggregate pass counts the rows below, inside and equal to the ends of each bracket. A
+   position inside the ties of an end is answered at once; a bracket that misses its position
+   is widened and retried.
+3. The rows strictly inside the brackets are reduced to distinct (key, count) pairs. If at most
+   ``MAX_WINDOW``, they are collected and the position is read off; otherwise the bracket
+   becomes the new table and the search repeats on it, each round shrinking it by a large
+   factor.
+
+Whatever the table size, at most ``SAMPLE_SIZE`` sampled keys (a table with fewer rows than
+that is taken whole instead of sampled), the bracket counts and ``MAX_WINDOW`` distinct keys
+per bracket reach the driver; every pass is an ordinary scan with partial aggregation.
+Several key sets of one table (recency, frequency and monetary) share the sample and the
+bracket pass.
 """
 
 from __future__ import annotations
