@@ -31,7 +31,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.sources.store import ensure_checkpoint_dir
+from orderlens.sources.store import new_table_path, write_parquet
 
 SAMPLE_SIZE = 10_000
 MAX_WINDOW = 10_000
@@ -298,13 +298,12 @@ def exact_quantiles(
     The value at ``p`` lies at 0-based sorted position ``(n - 1) p``, between neighbours ``a``
     and ``b``: ``a + (b - a) * frac``. With ``middle_mean`` a value half way between two is
     their mean ``(a + b) / 2`` (a median of an even count). ``None`` when there are no values.
-    With ``materialize`` the single value column is checkpointed first, so that the selection
-    passes scan it instead of recomputing ``df``'s plan.
+    With ``materialize`` the single value column is stored first (Parquet in the shared
+    folder), so that the selection passes scan it instead of recomputing ``df``'s plan.
     """
     values = df.select(column).where(F.col(column).isNotNull())
     if materialize:
-        ensure_checkpoint_dir(values.sparkSession)
-        values = values.checkpoint(eager=True)
+        values = write_parquet(values, new_table_path(values.sparkSession, f"values_{column}"))
     return exact_quantiles_many(values, {column: probs}, n=n, middle_mean=middle_mean)[column]
 
 

@@ -10,8 +10,8 @@ id. Recency scores are reversed (most recent is 5).
 
 Scale: the bins only need the keys at four sorted positions per measure, found by exact
 distributed selection (``orderlens.operators.quantiles``); no window over the whole person
-table runs, and the person table is checkpointed once because the selection reads it
-several times.
+table runs, and the person table is stored once as Parquet in the shared folder because the
+selection reads it several times.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from orderlens.operators.quantiles import (
     quintile_edges,
     quintile_edges_many,
 )
-from orderlens.sources.store import ensure_checkpoint_dir
+from orderlens.sources.store import new_table_path, write_parquet
 
 MONEY = "decimal(18,2)"
 PERSON = "customer_unique_id"
@@ -100,8 +100,8 @@ def score_rfm(metrics: DataFrame, *, approximate: bool = False, accuracy: int =
     pass instead of exact selection; frequency edges stay exact.
     """
     spark = metrics.sparkSession
-    ensure_checkpoint_dir(spark)
-    people = metrics.checkpoint(eager=True)
+    # Stored once in the shared folder: computed a single time, read back by every pass.
+    people = write_parquet(metrics, new_table_path(spark, "rfm_people"))
     n = people.count()
     if n == 0:
         return _with_scores(people, F.lit(1), F.lit(1), F.lit(1))

@@ -3,7 +3,6 @@
 from orderlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES, column_names
 from orderlens.sources.store import (
     StorageNotConfigured,
-    ensure_checkpoint_dir,
     new_table_path,
     storage_root,
     write_parquet,
@@ -25,7 +24,6 @@ __all__ = [
     "StorageNotConfigured",
     "column_names",
     "conform",
-    "ensure_checkpoint_dir",
     "load_raw_tables",
     "new_table_path",
     "read_raw_table",

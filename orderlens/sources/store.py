@@ -30,14 +30,6 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the shared folder if the context has none yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{storage_root(spark)}/orderlens/rdd-checkpoints")
-    return sc.getCheckpointDir()
-
-
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one stored table of one run."""
     return f"{storage_root(spark)}/orderlens/tables/{name}/{uuid.uuid4().hex}"
