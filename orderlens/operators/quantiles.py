@@ -187,9 +187,10 @@ def _bracket(data, n, pending, out, sample_size, max_window, seed, depth) -> Non
             else:
                 keys, sample, _ = pending[name]
                 missed.setdefault(name, (keys, sample, []))[2].append(t)
+        small_by_name: dict[str, dict[int, tuple]] = {}
         for name, targets in narrowed.items():
             keys = pending[name][0]
-            small = {}
+            small = small_by_name.setdefault(name, {})
             for t, (lo, hi, below, inside) in targets.items():
                 window = data.where(_in_bracket(keys, lo, hi, True, True))
                 if inside <= max_window or _distinct_at_most(window, keys, max_window):
@@ -207,8 +208,12 @@ def _bracket(data, n, pending, out, sample_size, max_window, seed, depth) -> Non
                         depth=depth + 1,
                     )
                     out[name][t] = found["k"][t - below]
-            if small:
-                out[name].update(_read_off(data, keys, small))
+        small_by_name = {name: small for name, small in small_by_name.items() if small}
+        if small_by_name:
+            requests = {name: (pending[name][0], small) for name, small in small_by_name.items()}
+            found = _read_off_many(data, requests)
+            for name, values in found.items():
+                out[name].update(values)
         pending = missed
         widen *= 4.0
         attempts += 1
@@ -218,26 +223,44 @@ def _distinct_at_most(df: DataFrame, keys: list[str], limit: int) -> bool:
     return df.select(*keys).distinct().limit(limit + 1).count() <= limit
 
 
-def _read_off(data, keys, brackets: dict[int, tuple]) -> dict[int, tuple]:
-    """Collect the distinct keys strictly inside the brackets and read each position off."""
-    window = reduce(
-        lambda a, b: a | b, [_in_bracket(keys, lo, hi, True, True) for lo, hi, _ in brackets.values()]
-    )
-    pairs = data.where(window).groupBy(*keys).count().collect()
-    ordered = sorted((tuple(r[k] for k in keys), r["count"]) for r in pairs)
+def _read_off_many(data: DataFrame, requests: dict[str, tuple[list[str], dict[int, tuple]]]) -> dict:
+    """Collect the distinct keys strictly inside every request's brackets in one grouped
+    pass, and read each position off them.
+
+    ``requests`` maps a name to (keys, {position: (lo, hi, rows below)}). Each request's rows
+    are tagged with its name and carry only its own key columns (others null).
+    """
+    columns = list(dict.fromkeys(c for keys, _ in requests.values() for c in keys))
+    types = dict(data.dtypes)
+    parts = []
+    for name, (keys, brackets) in requests.items():
+        window = reduce(
+            lambda a, b: a | b, [_in_bracket(keys, lo, hi, True, True) for lo, hi, _ in brackets.values()]
+        )
+        parts.append(
+            data.where(window).select(
+                F.lit(name).alias("__request"),
+                *[(F.col(c) if c in keys else F.lit(None).cast(types[c])).alias(c) for c in columns],
+            )
+        )
+    pairs = reduce(lambda a, b: a.unionByName(b), parts).groupBy("__request", *columns).count().collect()
     out = {}
-    for t, (lo, hi, below) in brackets.items():
-        need = t - below
-        seen = 0
-        for k, c in ordered:
-            if (lo is not None and k <= lo) or (hi is not None and k >= hi):
-                continue
-            seen += c
-            if seen >= need:
-                out[t] = k
-                break
-        else:
-            raise RuntimeError("order statistic bracket lost its position")
+    for name, (keys, brackets) in requests.items():
+        ordered = sorted((tuple(r[k] for k in keys), r["count"]) for r in pairs if r["__request"] == name)
+        found = {}
+        for t, (lo, hi, below) in brackets.items():
+            need = t - below
+            seen = 0
+            for k, c in ordered:
+                if (lo is not None and k <= lo) or (hi is not None and k >= hi):
+                    continue
+                seen += c
+                if seen >= need:
+                    found[t] = k
+                    break
+            else:
+                raise RuntimeError("order statistic bracket lost its position")
+        out[name] = found
     return out
 
 

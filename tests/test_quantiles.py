@@ -85,3 +85,24 @@ def test_empty_input_gives_no_quantiles(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert Q.exact_quantiles(df, "v", [0.5]) is None
     assert Q.quintile_edges(df.where(F.col("v").isNotNull()), ["v"]) == []
+
+
+def test_shared_passes_for_several_key_sets(spark):
+    rng = random.Random(21)
+    rows = [(f"id{i:04d}", rng.randint(1, 4), round(rng.random() * 500, 2), rng.randint(0, 60)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id string, f int, m double, r int")
+    n = len(rows)
+    positions = Q.quintile_positions(n)
+    got = Q.order_statistics_many(
+        df,
+        {"f": (["f", "id"], positions), "m": (["m"], positions), "r": (["r"], positions)},
+        n=n,
+        sample_size=150,
+        max_window=40,
+    )
+    by_f = sorted((f, i) for i, f, _, _ in rows)
+    by_m = sorted(m for _, _, m, _ in rows)
+    by_r = sorted(r for _, _, _, r in rows)
+    assert got["f"] == {p: by_f[p - 1] for p in positions}
+    assert got["m"] == {p: (by_m[p - 1],) for p in positions}
+    assert got["r"] == {p: (by_r[p - 1],) for p in positions}
