@@ -166,3 +166,16 @@ def test_hot_order_and_hot_product_paths_equal_plain_joins(spark):
     plain = facts.derive_fact_columns(plain).select(*facts.FACT_COLUMNS)
     assert fact.count() == plain.count() == 40 * 2 + 150
     assert fact.exceptAll(plain).count() == 0 and plain.exceptAll(fact).count() == 0
+
+
+def test_lookup_join_inner_with_null_and_integer_keys(spark):
+    left = spark.createDataFrame(
+        [(i, 7 if i % 2 else i % 5) for i in range(400)] + [(-1, None)], "i int, key int"
+    )
+    dim = spark.createDataFrame([(7, "seven"), (0, "zero"), (3, "three")], "key int, name string")
+    hot = joins.verified_hot_keys(left, ["key"])["key"]
+    assert 7 in hot and all(isinstance(k, int) for k in hot)
+    split = joins.lookup_join(left, dim, "key", "inner", hot=hot)
+    plain = left.join(dim, "key", "inner")
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain.select(*split.columns)).count() == 0
