@@ -15,13 +15,14 @@ import numpy as np
 
 # Blanks other than the space and the line feed: tokenizers treat some of them in ways of their
 # own, so texts that hold one are encoded in one go.
-_OTHER_BLANK = re.compile(r"[^\S \n]|[\x1c-\x1f]")
-_WORDS = re.compile(r"[^ \n]+")
+_OTHER_BLANK = re.compile(r"[^\S \n]")
+# A full stop or comma after a letter always begins a token, so it is split off there.
+_WORDS = re.compile(r"[^ \n.,]*[^\W\d_](?=[.,])|[^ \n]+")
 # A word keeps the space before it; of a run of blanks, the last one goes its own way.
-_SPACED_WORDS = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
+_SPACED_WORDS = re.compile(r" ?[^ \n.,]*[^\W\d_](?=[.,])| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
 # Stretches remembered by one worker: about 200 bytes each.
-REMEMBERED = 800_000
-_JOINED = 64
+REMEMBERED = 1_600_000
+_JOINED = 256
 
 
 def tokenizer_path(name: str) -> str:
@@ -46,21 +47,20 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, stretches: list[str]) -> None:
-        """Encode new stretches; those of letters only go together, as one word of a text each."""
-        letters = [s for s in stretches if (s if self.drops_blanks else s[1:]).isalpha() and (self.drops_blanks or s[0] == " ")]
-        for s in set(stretches).difference(letters):
-            self.known[s] = self._whole(s)
-        for i in range(0, len(letters), _JOINED):
-            group = letters[i : i + _JOINED]
-            found = self.tokenizer.encode((" " if self.drops_blanks else "").join(group), add_special_tokens=False)
-            word = np.array(found.word_ids)
-            ids = np.array(found.ids, "<u4")
-            cuts = np.flatnonzero(np.diff(word)) + 1
-            parts = np.split(ids, cuts)
-            if len(parts) == len(group):
-                self.known.update((s, p.tobytes()) for s, p in zip(group, parts))
-            else:  # a letter that the tokenizer rewrites to something else
-                self.known.update((s, self._whole(s)) for s in group)
+        """Encode new stretches, many as one text; each token belongs to the one it begins in."""
+        if not self.drops_blanks:  # only words after a space can follow each other unchanged
+            for s in [s for s in stretches if s[0] != " " or len(s) == 1 or s[1] in " \n"]:
+                self.known[s] = self._whole(s)
+            stretches = [s for s in stretches if s not in self.known]
+        between = 1 if self.drops_blanks else 0
+        for i in range(0, len(stretches), _JOINED):
+            group = stretches[i : i + _JOINED]
+            found = self.tokenizer.encode((" " * between).join(group), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            begins = np.fromiter((a for a, _ in found.offsets), "i8", len(found.ids))
+            ends = np.cumsum([len(s) + between for s in group])
+            cuts = [0, *(4 * np.searchsorted(begins, ends)).tolist()]
+            self.known.update((s, ids[a:b]) for s, a, b in zip(group, cuts, cuts[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
