@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from orderlens.llm.batches import batch_of, texts
 from orderlens.llm.tokens import encoder
@@ -34,6 +33,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         planes, ones = [], []
+        values = values.astype("u2" if values.max(initial=0) < 2**16 else "u4")  # half the memory to move
         for digit in reversed(range(max(1, int(values.max(initial=0)).bit_length()))):
             bits = (values >> digit) & 1 != 0
             planes.append(np.packbits(bits, bitorder="little"))
@@ -89,14 +89,14 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All values, read from the lowest plane upwards."""
-        out = np.zeros(self.n, "<u4")
+        out = np.zeros(self.n, "u2" if len(self.planes) <= 16 else "u4")
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bits = np.unpackbits(plane, count=self.n, bitorder="little").view(bool)
             above = np.empty_like(out)
             above[~bits] = out[:zeros]
             above[bits] = out[zeros:] | (1 << digit)
             out = above
-        return out
+        return out.astype("<u4")
 
 
 def shard_bytes(doc_ids: list[int | None], lengths: list[int], tokens: np.ndarray) -> bytes:
@@ -137,19 +137,20 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     ``end_id`` follows each document. Null ids come first and null texts are empty; rows with
     one id are ordered by a hash of their text. A shard closes after ``TOKENS_PER_SHARD``. The
     files' bytes are stored as rows of a Parquet table, which any store that Spark writes to
-    can hold; ``part`` and ``shard`` give their order.
+    can hold; ``part`` and ``earlier``, the
+    tokens before it in that part, give their order.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def work(batches):
         from pyspark import TaskContext
 
-        part, shard = TaskContext.get().partitionId(), 0
+        part, earlier = TaskContext.get().partitionId(), 0
         ids, lengths, tokens, held = [], [], [], 0
 
         def close():
             data = shard_bytes(ids, lengths, np.frombuffer(b"".join(tokens), "<u4"))
-            return batch_of(part=pa.array([part], pa.int32()), shard=pa.array([shard], pa.int32()), n_tokens=pa.array([held], pa.int64()), data=pa.array([data], pa.binary()))
+            return batch_of(part=pa.array([part], pa.int32()), earlier=pa.array([earlier], pa.int64()), n_tokens=pa.array([held], pa.int64()), data=pa.array([data], pa.binary()))
 
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -161,7 +162,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
                     held += lengths[-1]
                     if held >= TOKENS_PER_SHARD:
                         yield close()
-                        shard += 1
+                        earlier += held
                         ids, lengths, tokens, held = [], [], [], 0
         if ids:
             yield close()
@@ -169,7 +170,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     tie = F.xxhash64("text")
     ordered = slim.repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie)
-    shards = ordered.mapInArrow(work, "part int, shard int, n_tokens long, data binary")
+    shards = ordered.mapInArrow(work, "part int, earlier long, n_tokens long, data binary")
     shards.write.option("compression", "zstd").parquet(path)
 
 
@@ -180,28 +181,22 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     32-bit integers with the end id last.
     """
     files = spark.read.parquet(path)
-    # Tokens before each part (as many rows as tasks wrote), then within it.
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    inner = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        files.select("part", "shard", F.coalesce(F.sum("n_tokens").over(inner), F.lit(0)).alias("inside"))
-        .join(parts, "part")
-        .select("part", "shard", (F.col("before") + F.col("inside")).alias("first"))
-    )
+    before, total = {}, 0  # tokens before each part, of which there is one for each task that wrote
+    for part, n in sorted(files.groupBy("part").agg(F.sum("n_tokens")).collect()):
+        before[part], total = total, total + n
 
     def work(batches):
         for batch in batches:
-            for first, data in zip(batch.column("first").to_pylist(), batch.column("data")):
+            for part, earlier, data in zip(batch.column("part").to_pylist(), batch.column("earlier").to_pylist(), batch.column("data")):
                 ids, lengths, matrix = open_shard(data.as_py())
                 tokens, ends = matrix.values(), np.cumsum(lengths, dtype="i8")
                 begins = ends - lengths
                 raw = tokens.tobytes()
                 yield batch_of(
                     doc_id=pa.array(ids, pa.int64()),
-                    start=pa.array(begins + first),
+                    start=pa.array(begins + earlier + before[part]),
                     n_tokens=pa.array(lengths.astype("i8")),
                     ids=pa.array([raw[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary()),
                 )
 
-    return files.select("part", "shard", "data").join(F.broadcast(starts), ["part", "shard"]).select("first", "data").mapInArrow(work, "doc_id long, start long, n_tokens long, ids binary")
+    return files.select("part", "earlier", "data").mapInArrow(work, "doc_id long, start long, n_tokens long, ids binary")
