@@ -26,36 +26,38 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """
     words, runs, firsts, least = (f"_{name}_{part}" for part in ("words", "runs", "firsts", "least"))
     found = df.withColumn(words, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\S{1,16})")))
-    run = F.transform(
-        words,
-        lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("run"), i.alias("at")),
-    )
+    # A run and its place in one number, the hash in the upper half: those sort fast.
+    run = F.transform(words, lambda w, i: _joined(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), i))
     found = found.withColumn(runs, F.sort_array(run))
     # Equal runs now stand together: note where each kind begins.
     begins = F.filter(
-        F.transform(runs, lambda r, i: F.when((i == 0) | (F.get(runs, i - 1)["run"] != r["run"]), i)), lambda i: i.isNotNull()
+        F.when(F.size(runs) > 0, F.sequence(F.lit(0), F.size(runs) - 1)).otherwise(F.array().cast("array<int>")),
+        lambda i: (i == 0) | (F.shiftright(F.get(runs, i - 1), 32) != F.shiftright(F.get(runs, i), 32)),
     )
     found = found.withColumn(firsts, begins)
 
     def numbered(begin: Column, n: Column) -> Column:
         end = F.coalesce(F.get(firsts, n + 1), F.size(runs))
-        return F.transform(
-            F.sequence(begin, end - 1),
-            lambda i: F.struct(F.xxhash64(F.get(runs, i)["run"], i - begin).alias("run"), F.get(runs, i)["at"].alias("at")),
-        )
+        return F.transform(F.sequence(begin, end - 1), lambda i: _joined(F.xxhash64(F.shiftright(F.get(runs, i), 32), i - begin), F.get(runs, i)))
 
     found = found.withColumn(least, F.slice(F.sort_array(F.flatten(F.transform(firsts, numbered))), 1, LEAST_RUNS))
 
     def ordered_pair(function: Column) -> Column:
-        hashed = F.transform(least, lambda r: F.struct(F.xxhash64(r["run"], function).alias("run"), r["at"].alias("at")))
+        hashed = F.transform(least, lambda r: _joined(F.xxhash64(F.shiftright(r, 32), function), r))
         chosen = F.slice(F.sort_array(hashed), 1, SELECTED)
-        in_order = F.sort_array(F.transform(chosen, lambda r: F.struct(r["at"], r["run"])))
-        return F.xxhash64(F.transform(in_order, lambda r: r["run"]))
+        # Place above, hash below; then the hashes alone.
+        in_order = F.sort_array(F.transform(chosen, lambda r: F.shiftleft(r, 32).bitwiseOR(F.shiftrightunsigned(r, 32))))
+        return F.xxhash64(F.transform(in_order, lambda r: F.shiftleft(r, 32)))
 
     # One expression for each function: inside a lambda, Spark would choose the runs anew each time.
     return found.withColumn(name, F.array(*[ordered_pair(F.lit(i)) for i in range(FUNCTIONS)])).drop(words, runs, firsts, least)
 
 
+def _joined(hashed: Column, place: Column) -> Column:
+    """The upper half of ``hashed`` over the lower half of ``place``."""
+    return hashed.bitwiseAND(F.lit(-(2**32))).bitwiseOR(place.cast("long").bitwiseAND(F.lit(2**32 - 1)))
+
+
 def likeness(one: str, other: str) -> Column:
     """The share of places in which two fingerprints agree, from 0 to 1."""
     return F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same)) / F.lit(float(FUNCTIONS))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, near_duplicates, packing, personal_data, sharding, toxicity, wavelet
+from orderlens.llm import decontamination, near_duplicates, packing, personal_data, repeated_passages, sharding, toxicity, wavelet
 from orderlens.llm.tokens import tokenizer_path
 from orderlens.sources.store import new_table_path
 
@@ -83,3 +83,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of each document, and how many others it is linked to."""
     return near_duplicates.near_duplicates(documents(spark, folder)).select("doc_id", "class_id", "n_links")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones have."""
+    done = repeated_passages.remove_repeats(documents(spark, folder))
+    return done.select(
+        "doc_id",
+        F.octet_length("raw").cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
