@@ -5,7 +5,6 @@ from orderlens.operators import (
     distributions,
     exploration,
     facts,
-    joins,
     profiling,
     quantiles,
     reports,
@@ -17,7 +16,6 @@ __all__ = [
     "distributions",
     "exploration",
     "facts",
-    "joins",
     "profiling",
     "quantiles",
     "reports",

@@ -9,7 +9,6 @@ lands in the bin that edge opens.
 
 from __future__ import annotations
 
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,7 +143,3 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         if a != b:
             rows.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("r")))
     return stats.select(F.explode(F.array(*rows)).alias("p")).select("p.column_a", "p.column_b", "p.r")
-
-
-def all_pairs(columns: list[str]) -> list[tuple[str, str]]:
-    return list(product(columns, columns))

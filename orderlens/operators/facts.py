@@ -8,8 +8,7 @@ order's payments once.
 
 Plan shape. The two dimension lookups run before the fan-out, at their lowest grain: products
 onto the (deduplicated) items and customers onto the cleaned orders. Only then do orders, items,
-payments and reviews meet, all on ``order_id``, so those three joins share one hash partitioning
-and the wide rows are never shuffled again. Left outer joins with keys from the preserved side
+payments and reviews meet, all on ``order_id``. Left outer joins with keys from the preserved side
 commute, so this order gives the same rows as joining in the source order.
 """
 
@@ -27,7 +26,6 @@ from orderlens.functions.columns import (
     shipping_ratio,
 )
 from orderlens.operators.cleaning import CLEAN_PRODUCT_COLUMNS, ORDER_COLUMNS, drop_repeats
-from orderlens.operators.joins import lookup_join, verified_hot_keys
 from orderlens.sources.schemas import column_names
 
 ITEM_COLUMNS = [c for c in column_names("order_items") if c != "order_id"]
@@ -117,46 +115,24 @@ def build_order_fact(
     Items and payments lose their whole-row repeats first; reviews keep theirs. Every join is a
     left join on equal non-null keys, so a missing side gives nulls.
     """
-    items = drop_repeats(order_items.select("order_id", *ITEM_COLUMNS))
-    payments = drop_repeats(order_payments.select("order_id", *PAYMENT_COLUMNS))
+    items = drop_repeats(order_items).select("order_id", *ITEM_COLUMNS)
+    payments = drop_repeats(order_payments).select("order_id", *PAYMENT_COLUMNS)
     reviews = order_reviews.select("order_id", "review_score")
 
-    # Products, or orders, holding a large share of all item rows (one pass over two columns).
-    hot = verified_hot_keys(order_items, ["product_id", "order_id"])
-    item_rows = lookup_join(items, products_clean, "product_id", hot=hot["product_id"])
-    # One customer id belongs to one order in practice; adaptive execution handles the rest.
+    item_rows = items.join(products_clean, "product_id", "left")
     order_rows = orders_clean.select(*ORDER_COLUMNS).join(
         customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id", "left"
     )
-    if hot["order_id"]:
-        # A hot order's few header rows are broadcast and its items streamed where they lie;
-        # the payment and review joins that follow split oversized partitions of their
-        # preserved (item) side at run time. Every hot order has items, so the inner join
-        # keeps all of its rows.
-        is_hot = F.col("order_id").isin(hot["order_id"])
-        hot_part = _fan_out(
-            F.broadcast(order_rows.where(is_hot)),
-            item_rows.where(is_hot),
-            payments.where(is_hot),
-            reviews.where(is_hot),
-            first_join="inner",
-        )
-        cold_part = _fan_out(
-            order_rows.where(~is_hot), item_rows.where(~is_hot), payments.where(~is_hot), reviews.where(~is_hot)
-        )
-        fact = hot_part.unionByName(cold_part)
-    else:
-        fact = _fan_out(order_rows, item_rows, payments, reviews)
-    return derive_fact_columns(fact).select(*FACT_COLUMNS)
-
-
-def _fan_out(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, first_join="left"):
-    """Orders to items, payments and reviews, all on ``order_id``: one row per combination."""
-    return (
-        orders.join(items, "order_id", first_join)
+    # Adaptive execution splits the many rows of one order on either side of an inner join, but
+    # not on the right of a left join; orders without items are therefore added apart.
+    sold = order_rows.join(item_rows, "order_id")
+    unsold = order_rows.join(items.select("order_id"), "order_id", "left_anti")
+    fact = (
+        sold.unionByName(unsold, allowMissingColumns=True)
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
     )
+    return derive_fact_columns(fact).select(*FACT_COLUMNS)
 
 
 def report_view(fact: DataFrame) -> DataFrame:

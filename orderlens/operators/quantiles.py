@@ -127,15 +127,7 @@ def order_statistics_many(
             if not 1 <= p <= n:
                 raise ValueError(f"position {p} outside 1..{n}")
         wanted[name] = ps
-    if n <= sample_size:
-        # Small enough to take whole: no more rows than a sample would bring.
-        rows = data.collect()
-        out = {}
-        for name, (keys, _) in requests.items():
-            ordered = sorted(tuple(r[k] for k in keys) for r in rows)
-            out[name] = {t: ordered[t - 1] for t in wanted[name]}
-        return out
-    sample = data.sample(False, sample_size / n, seed).collect()
+    sample = data.sample(False, min(1.0, sample_size / n), seed).collect()
     pending = {}
     for name, (keys, _) in requests.items():
         ordered = sorted(tuple(r[k] for k in keys) for r in sample)
@@ -157,8 +149,10 @@ def _bracket(data, n, pending, out, sample_size, max_window, seed, depth) -> Non
         for name, (keys, sample, positions) in pending.items():
             size = len(sample)
             # The sample count below a position has standard deviation at most
-            # sqrt(size) / 2, so this margin is about four deviations each way.
-            margin = (2.0 * math.sqrt(max(size, 1)) + 4) * widen
+            # sqrt(size * left_out) / 2, so this margin is about four deviations each way. A
+            # sample of all rows leaves no doubt.
+            left_out = 1.0 - min(1.0, size / n)
+            margin = (2.0 * math.sqrt(size * left_out) + 4 * left_out + 1) * widen
             for t in positions:
                 centre = t * size / n
                 lo_i, hi_i = int(math.floor(centre - margin)), int(math.ceil(centre + margin))

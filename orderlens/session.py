@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins on the same key follow each other in the order fact; splitting a hot order in the
+    # first one is worth another shuffle for the next.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     # Streaming deduplication keeps one entry per (status, order); RocksDB keeps that state on
     # local disk rather than on the executor heap.

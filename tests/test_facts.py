@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, facts, joins
+from orderlens.operators import cleaning, facts
 from orderlens.sources.tables import conform
 
 T = datetime(2017, 5, 1, 10)
@@ -124,18 +124,6 @@ def test_category_gaps_and_cleaning(spark):
     assert cats == [("p_noweight", None, None), ("p_null", "unknown", 100.0), ("p_untranslated", "unknown", 100.0)]
 
 
-def test_lookup_join_split_equals_plain_join(spark):
-    left = spark.createDataFrame(
-        [(i, "hot" if i % 3 else f"k{i % 17}") for i in range(3000)] + [(-1, None)], "i int, key string"
-    )
-    dim = spark.createDataFrame([("hot", "H")] + [(f"k{j}", f"v{j}") for j in range(17)], "key string, val string")
-    assert joins.hot_keys(left, "key") and "hot" in joins.hot_keys(left, "key")
-    split = joins.lookup_join(left, dim, "key")
-    plain = left.join(dim, "key", "left")
-    assert split.count() == plain.count() == 3001
-    assert split.exceptAll(plain.select(*split.columns)).count() == 0
-
-
 def test_hot_order_and_hot_product_paths_equal_plain_joins(spark):
     orders = [("big", "c1", "delivered", T, T, T, D, E)] + [
         (f"o{i}", f"c{i % 5}", "delivered", T, None, T, D, E) for i in range(150)
@@ -151,9 +139,6 @@ def test_hot_order_and_hot_product_paths_equal_plain_joins(spark):
     products = [_product("p_hot", "cama")] + [_product(f"p{i}", "cama") for i in range(7)]
     t = _tables(spark, orders, items, payments, reviews, customers, products, [("cama", "bed")])
 
-    hot = joins.verified_hot_keys(t["order_items"], ["product_id", "order_id"])
-    assert hot["order_id"] == ["big"] and "p_hot" in hot["product_id"]
-
     fact = _fact(t)
     co = cleaning.clean_orders(t["order_headers"])
     cp = cleaning.clean_products(t["products"], t["category_translation"])
@@ -168,14 +153,17 @@ def test_hot_order_and_hot_product_paths_equal_plain_joins(spark):
     assert fact.exceptAll(plain).count() == 0 and plain.exceptAll(fact).count() == 0
 
 
-def test_lookup_join_inner_with_null_and_integer_keys(spark):
-    left = spark.createDataFrame(
-        [(i, 7 if i % 2 else i % 5) for i in range(400)] + [(-1, None)], "i int, key int"
+def test_extra_columns_keep_payments_apart(spark):
+    t = _tables(
+        spark, [("o1", "c1", "delivered", T, T, T, D, E)], [], [("o1", 1, "voucher", 1, 5.0), ("o1", 1, "voucher", 1, 5.0)], [], [], [], []
     )
-    dim = spark.createDataFrame([(7, "seven"), (0, "zero"), (3, "three")], "key int, name string")
-    hot = joins.verified_hot_keys(left, ["key"])["key"]
-    assert 7 in hot and all(isinstance(k, int) for k in hot)
-    split = joins.lookup_join(left, dim, "key", "inner", hot=hot)
-    plain = left.join(dim, "key", "inner")
-    assert split.count() == plain.count()
-    assert split.exceptAll(plain.select(*split.columns)).count() == 0
+    assert _fact(t).count() == 1
+    t["order_payments"] = t["order_payments"].withColumn("receipt", F.monotonically_increasing_id())
+    assert _fact(t).count() == 2
+
+
+def test_order_stays_when_its_items_disappear(spark):
+    t = _tables(spark, [("o1", "c1", "delivered", T, T, T, D, E)], [("o1", 1, "p", "s", T, 1.0, 1.0)], [], [], [], [_product("p", "cama")], [])
+    assert [r["product_id"] for r in _fact(t).collect()] == ["p"]
+    t["order_items"] = t["order_items"].where("false")
+    assert [r["product_id"] for r in _fact(t).collect()] == [None]
