@@ -108,7 +108,7 @@ def in_blocks(rows: DataFrame, key: str, block: int) -> DataFrame:
     """Rows of keys that occur more than once, with ``pair``, so that any two of a key meet.
 
     A key with up to ``block`` rows is one group. A larger one is cut into blocks by a hash, and
-    there is a group for each pair of blocks.
+    there is a group for each pair of blocks; ``apart`` tells those of two different blocks.
     """
     sizes = rows.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / block).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64("text_id"), F.col("_blocks")).cast("int")
@@ -117,7 +117,7 @@ def in_blocks(rows: DataFrame, key: str, block: int) -> DataFrame:
         .withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("pair", F.least("_own", "_other").cast("long") * F.col("_blocks") + F.greatest("_own", "_other"))
-        .withColumn("mixed", F.col("_blocks") > 1)
+        .withColumn("apart", F.col("_own") != F.col("_other"))
         .drop("_blocks", "_other")
     )
 
@@ -249,13 +249,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             linked = _similar([np.frombuffer(s, "u8") for s in group.column("shingles").to_pylist()])
             np.fill_diagonal(linked, False)
             first = first_connected(len(ids), lambda i, left, linked=linked: np.flatnonzero(linked[i, left]))
-            if own.min() != own.max():  # pairs inside either block are counted where it meets itself
+            if group.column("apart")[0].as_py():  # pairs inside a block are counted where it meets itself
                 linked &= own[:, None] != own[None]
             yield batch_of(text_id=pa.array(ids), other=pa.array(ids[first]), links=pa.array((linked @ copies.astype("f8")).astype("i8")))
 
     blocks = in_blocks(cut_up.select("text_id", "cluster"), "cluster", CLUSTER_BLOCK).join(cut_up.drop("cluster"), "text_id")
     blocks = blocks.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
-    verified = write_parquet(blocks.select("cluster", "pair", "_own", "text_id", "copies", "shingles").mapInArrow(verify, "text_id long, other long, links long"), new_table_path(spark, "near_duplicates"))
+    verified = write_parquet(blocks.select("cluster", "pair", "apart", "_own", "text_id", "copies", "shingles").mapInArrow(verify, "text_id long, other long, links long"), new_table_path(spark, "near_duplicates"))
     links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
     classes = components(verified.where("text_id <> other").select("text_id", "other"))
 

@@ -24,6 +24,9 @@ from orderlens.sources.store import new_table_path, write_parquet
 TRAINING_DOCUMENTS = 20_000
 FEATURES = 4_000
 LEAST_DOCUMENTS = 4  # with a feature
+# Deviations between a feature's share of toxic documents and the usual one; among a million
+# features without a meaning, a few dozen get that far.
+LEAST_GAP = 4.0
 
 # Signs and the letters they stand for in disguised words.
 LOOKALIKES = {
@@ -207,8 +210,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     # How far a feature's documents are from the usual share of toxic ones, in deviations.
     usual = max(n_toxic, 1) / max(n, 1)
     both = F.col("clean") + F.col("toxic")
-    gap = F.abs(F.col("toxic") - usual * both) / F.sqrt(both)
-    best = counts.where(both >= LEAST_DOCUMENTS).orderBy(F.desc(gap), "name").limit(FEATURES)
+    gap = F.abs(F.col("toxic") - usual * both) / F.sqrt(both * max(usual * (1 - usual), 1e-9))
+    best = counts.where((both >= LEAST_DOCUMENTS) & (gap >= LEAST_GAP)).orderBy(F.desc(gap), "name").limit(FEATURES)
     names = [r["name"] for r in best.select("name").collect()]
     model = ToxicityModel(restorer, names, np.zeros(len(names)), 0.0)
     numbered = spark.sparkContext.broadcast(model)
