@@ -1,13 +1,16 @@
 """Removing passages that an earlier document already has, by sorting suffixes.
 
-Only suffixes that begin alike can share a passage, so each 50-byte window is dealt to the task
-of its anchor, the 26 bytes in it with the smallest hash. There the windows are sorted deep and
-shallow: by their first 16 bytes as two keys, and groups that are still tied by a blind trie,
-which looks only at the bytes where a group branches.
+Only suffixes that begin alike can share a passage, so each 50-byte window is dealt by its anchor,
+the 20 bytes in it with the smallest hash. Short marks of all anchors are compared first: windows
+move to the task of their anchor only where two documents have it. There they are sorted deep and
+shallow: by their first 16 bytes as two keys, and groups that are still tied by a blind trie, which
+looks only at the bytes where a group branches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,24 +19,36 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import batch_of, map_rows, texts
 
 LENGTH = 50
-ANCHOR = 26
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+ANCHOR = 20
+_BASE = 0x9E3779B97F4A7C15
 # Windows sorted at a time.
 WINDOWS_AT_ONCE = 400_000
 
 
-def anchored_runs(raw: np.ndarray) -> list[tuple[int, int, int]]:
+def anchored_runs(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first and last start of the runs of windows that share an anchor."""
     if len(raw) < LENGTH:
-        return []
-    hashes = np.zeros(len(raw) - ANCHOR + 1, "u8")
-    for i in range(ANCHOR):
-        hashes = (hashes + raw[i : i + len(hashes)] + np.uint64(1)) * _BASE
-    hashes ^= hashes >> np.uint64(31)
-    near = np.lib.stride_tricks.sliding_window_view(hashes, LENGTH - ANCHOR + 1)
-    anchor = near.argmin(1) + np.arange(len(near))
-    cuts = [0, *(np.flatnonzero(np.diff(anchor)) + 1).tolist(), len(anchor)]
-    return [(int(hashes[anchor[a]].view("i8")), a, b - 1) for a, b in zip(cuts, cuts[1:])]
+        return np.empty(0, "u8"), np.empty(0, "i8"), np.empty(0, "i8")
+    # Hashes of 1, 2, 4, 8 and 16 bytes, each made of two of half its length; 16 and 4 make 20.
+    sums = {1: raw.astype("u8") + np.uint64(1)}
+    for n in (1, 2, 4, 8):
+        sums[2 * n] = sums[n][:-n] * np.uint64(pow(_BASE, n, 2**64)) + sums[n][n:]
+    hashes = sums[16][: len(raw) - ANCHOR + 1] * np.uint64(pow(_BASE, 4, 2**64)) + sums[4][16:]
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(_BASE)
+    hashes ^= hashes >> np.uint64(29)
+    # The smallest of the 31 hashes in each window, by doubling too.
+    least = hashes
+    for n in (1, 2, 4, 8):
+        least = np.minimum(least[:-n], least[n:])
+    least = np.minimum(least[:-15], least[15:])
+    cuts = np.flatnonzero(least[1:] != least[:-1])
+    first = np.concatenate([[0], cuts + 1])
+    return least[first], first, np.append(cuts, len(least) - 1)
+
+
+def _marks(anchors: np.ndarray) -> np.ndarray:
+    """32 bits of each anchor; smallest hashes begin alike, so they are mixed once more."""
+    return ((anchors * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype("u4")
 
 
 def sorted_groups(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,12 +78,12 @@ def sorted_groups(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, group
 
 
-def _removed(rows: list[tuple[str, int, int, bytes]]):
-    """Key, start and stop of the stretches of each slice that a smaller document has."""
-    doc = np.array([r[1] for r in rows], "i8")
-    count = np.array([len(r[3]) - LENGTH + 1 for r in rows])
-    begins = np.cumsum([0, *(len(r[3]) for r in rows)])[:-1]
-    raw = np.frombuffer(b"".join(r[3] for r in rows), "u1")
+def _removed(rows: list[tuple[int, str, int, int, bytes]]) -> Iterator[tuple[int, str, int, int, int]]:
+    """Doc, hash, part, start and stop of the stretches of each slice that a smaller doc has."""
+    doc = np.array([r[0] for r in rows], "i8")
+    count = np.array([len(r[4]) - LENGTH + 1 for r in rows])
+    begins = np.cumsum([0, *(len(r[4]) for r in rows)])[:-1]
+    raw = np.frombuffer(b"".join(r[4] for r in rows), "u1")
     row = np.repeat(np.arange(len(rows)), count)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[begins[row] + inside]
@@ -79,10 +94,142 @@ def _removed(rows: list[tuple[str, int, int, bytes]]):
     later[order] = least[group] < doc[row[order]]
     hit = np.flatnonzero(later)
     if len(hit):
-        cuts = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0)) + 1
-        for run in np.split(hit, cuts):
-            key, _, start, _ = rows[row[run[0]]]
-            yield key, start + int(inside[run[0]]), start + int(inside[run[-1]]) + LENGTH
+        cuts = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0))
+        for a, b in zip(hit[[0, *(cuts + 1)]].tolist(), hit[[*cuts, -1]].tolist()):
+            own, text_hash, part, start, _ = rows[row[a]]
+            yield own, text_hash, part, start + int(inside[a]), start + int(inside[b]) + LENGTH
+
+
+def _merged(runs: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Start and stop of the stretches that sorted runs cover together."""
+    merged: list[list[int]] = []
+    for start, stop in runs:
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], stop)
+        else:
+            merged.append([start, stop])
+    return merged
+
+
+def _raw(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass")
+
+
+def _shared_anchors(keyed: DataFrame) -> DataFrame:
+    """``part`` and ``shared``: marks of the anchors that its documents share with others."""
+    buckets = 2 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(anchored_runs(np.frombuffer(_raw(t), "u1"))[0]) for t in texts(batch.column("text"))]
+            anchors = np.concatenate([np.empty(0, "u8"), *found])
+            parts = np.repeat(batch.column("part").to_numpy().astype("u4"), np.array([len(f) for f in found], "i8"))
+            bucket = (anchors % np.uint64(buckets)).astype("i4")
+            order = np.argsort(bucket, kind="stable")
+            marks, parts = _marks(anchors)[order], parts[order]
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+            full = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            yield batch_of(
+                bucket=pa.array([i for i, _, _ in full], pa.int32()),
+                marks=pa.array([marks[a:b].tobytes() for _, a, b in full], pa.binary()),
+                parts=pa.array([parts[a:b].tobytes() for _, a, b in full], pa.binary()),
+            )
+
+    def shared(marks: list[bytes], parts: list[bytes]) -> pa.RecordBatch:
+        pairs = np.frombuffer(b"".join(marks), "u4").astype("u8") << np.uint64(32) | np.frombuffer(b"".join(parts), "u4")
+        pairs = np.sort(pairs)
+        # Each document has a mark once, so one that comes twice is shared, within a part too.
+        same = (pairs[1:] >> np.uint64(32)) == (pairs[:-1] >> np.uint64(32))
+        pairs = pairs[np.append(same, False) | np.append(False, same)] if len(pairs) else pairs
+        part = (pairs & np.uint64(2**32 - 1)).astype("i8")
+        order = np.argsort(part, kind="stable")
+        part, mark = part[order], (pairs[order] >> np.uint64(32)).astype("u4")
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = [*starts[1:].tolist(), len(part)]
+        return batch_of(part=pa.array(part[starts]), marks=pa.array([mark[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary()))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, marks, parts = None, [], []
+        for batch in batches:
+            for bucket, m, p in zip(*(batch.column(c).to_pylist() for c in ("bucket", "marks", "parts"))):
+                if bucket != last and marks:
+                    yield shared(marks, parts)
+                    marks, parts = [], []
+                last = bucket
+                marks.append(m)
+                parts.append(p)
+        if marks:
+            yield shared(marks, parts)
+
+    marked = keyed.select("text", "part").mapInArrow(mark, "bucket int, marks binary, parts binary")
+    found = marked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "part long, marks binary")
+    return found.groupBy("part").agg(F.collect_list("marks").alias("shared"))
+
+
+_SLICE = "anchor long, doc long, text_hash string, part long, start long, stop long, bytes binary"
+_RUN = "doc long, text_hash string, part long, start long, stop long"
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slices of texts around shared anchors.
+
+    Of equal slices in a batch only the one of the smallest doc has ``bytes``; the others are
+    repeats of it as a whole, and come as runs that are removed.
+    """
+    for batch in batches:
+        raws = [_raw(t) for t in texts(batch.column("text"))]
+        docs, hashes, parts = (batch.column(c).to_pylist() for c in ("doc", "text_hash", "part"))
+        found, least = [], {}
+        for i, (raw, marks) in enumerate(zip(raws, batch.column("shared").to_pylist())):
+            anchors, first, last = anchored_runs(np.frombuffer(raw, "u1"))
+            known = np.isin(_marks(anchors), np.frombuffer(b"".join(marks), "u4"))
+            for anchor, a, b in zip(anchors[known].view("i8").tolist(), first[known].tolist(), (last[known] + LENGTH).tolist()):
+                piece = raw[a:b]
+                found.append((i, anchor, a, b, piece))
+                if docs[i] < least.get(piece, (docs[i] + 1,))[0]:
+                    least[piece] = (docs[i], i)
+        rows, repeats = [], {}
+        for i, anchor, a, b, piece in found:
+            if least[piece][0] < docs[i]:
+                repeats.setdefault(i, []).append((a, b))
+            elif least[piece][1] == i or hashes[least[piece][1]] != hashes[i]:
+                rows.append((anchor, docs[i], hashes[i], parts[i], a, b, piece))
+        for i, runs in repeats.items():
+            rows += [(parts[i], docs[i], hashes[i], parts[i], a, b, None) for a, b in _merged(runs)]
+        columns = list(zip(*rows)) or [()] * 7
+        kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        names = ("anchor", "doc", "text_hash", "part", "start", "stop", "bytes")
+        yield batch_of(**{n: pa.array(c, k) for n, c, k in zip(names, columns, kinds)})
+
+
+def _repeated_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The removed runs of slices that come sorted by anchor."""
+
+    def batch(runs: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*runs)) or [()] * 5
+        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+        return batch_of(**{n: pa.array(c, k) for n, c, k in zip(("doc", "text_hash", "part", "start", "stop"), columns, kinds)})
+
+    held, group, windows, last = [], [], 0, None
+    for found in batches:
+        ready = []
+        for anchor, doc, text_hash, part, start, stop, piece in zip(*(found.column(i).to_pylist() for i in range(7))):
+            if piece is None:
+                ready.append((doc, text_hash, part, start, stop))
+                continue
+            if anchor != last:
+                if len(group) > 1:  # an anchor of one place repeats nothing
+                    held += group
+                    windows += sum(len(r[4]) - LENGTH + 1 for r in group)
+                    if windows > WINDOWS_AT_ONCE:
+                        ready += _removed(held)
+                        held, windows = [], 0
+                last, group = anchor, []
+            group.append((doc, text_hash, part, start, piece))
+        yield batch(ready)
+    held += group if len(group) > 1 else []
+    if held:
+        yield batch(list(_removed(held)))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -93,61 +240,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     counts as the smallest, and rows with the same doc_id leave each other alone.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("key", F.concat_ws(":", "doc_id", F.md5("text")))
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out: tuple[list, ...] = ([], [], [], [], [])
-        for key, doc_id, text in zip(batch.column("key").to_pylist(), batch.column("doc_id").to_pylist(), texts(batch.column("text"))):
-            raw = text.encode("utf-8", "surrogatepass")
-            for anchor, a, b in anchored_runs(np.frombuffer(raw, "u1")):
-                for column, value in zip(out, (anchor, key, np.iinfo("i8").min if doc_id is None else doc_id, a, raw[a : b + LENGTH])):
-                    column.append(value)
-        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary())
-        return batch_of(**{n: pa.array(v, k) for n, v, k in zip(("anchor", "key", "doc", "start", "bytes"), out, kinds)})
-
-    def compare(batches):
-        held, group, windows = [], [], 0
-
-        def found(rows):
-            runs = list(_removed(rows)) if rows else []
-            return batch_of(key=pa.array([r[0] for r in runs], pa.string()), start=pa.array([r[1] for r in runs], pa.int64()), stop=pa.array([r[2] for r in runs], pa.int64()))
-
-        last = None
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("anchor", "key", "doc", "start", "bytes")]
-            for anchor, *row in zip(*columns):
-                if anchor != last:
-                    if len(group) > 1:  # an anchor of one place repeats nothing
-                        held += group
-                        windows += sum(len(r[3]) - LENGTH + 1 for r in group)
-                        if windows > WINDOWS_AT_ONCE:
-                            yield found(held)
-                            held, windows = [], 0
-                    last, group = anchor, []
-                group.append(tuple(row))
-        yield found(held + (group if len(group) > 1 else []))
-
-    slices = map_rows(keyed, cut, "anchor long, key string, doc long, start long, bytes binary")
-    runs = slices.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "key string, start long, stop long")
-    found = runs.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs"))
+    keyed = keyed.withColumn("doc", F.coalesce("doc_id", F.lit(np.iinfo("i8").min))).withColumn("text_hash", F.md5("text"))
+    # Both joins deal the texts by part, a short number of each document, so that they move once.
+    keyed = keyed.withColumn("part", F.xxhash64("doc", "text_hash").bitwiseAND(F.lit(2**32 - 1)))
+    slices = keyed.join(_shared_anchors(keyed), "part").mapInArrow(_slices, _SLICE)
+    runs = slices.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated_runs, _RUN)
+    found = runs.groupBy("part").agg(F.collect_list(F.struct("start", "stop", "doc", "text_hash")).alias("runs"))
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         raws, removed, kept = [], [], []
-        for text, runs in zip(texts(batch.column("text")), batch.column("runs").to_pylist()):
-            raw = text.encode("utf-8", "surrogatepass")
-            merged: list[dict] = []
-            for r in runs or ():
-                if merged and r["start"] <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(merged[-1]["stop"], r["stop"])
-                else:
-                    merged.append(r)
-            ends = [0, *(r["stop"] for r in merged)]
-            starts = [*(r["start"] for r in merged), len(raw)]
+        columns = (batch.column(c).to_pylist() for c in ("doc", "text_hash", "runs"))
+        for text, doc, text_hash, runs in zip(texts(batch.column("text")), *columns):
+            raw = _raw(text)
+            merged = _merged(sorted((r["start"], r["stop"]) for r in runs or () if r["doc"] == doc and r["text_hash"] == text_hash))
+            ends = [0, *(stop for _, stop in merged)]
+            starts = [*(start for start, _ in merged), len(raw)]
             raws.append(raw)
-            removed.append(merged)
+            removed.append([{"start": start, "stop": stop} for start, stop in merged])
             kept.append(b"".join(raw[a:b] for a, b in zip(ends, starts)))
         run = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
         return batch_of(doc_id=batch.column("doc_id"), raw=pa.array(raws, pa.binary()), removed=pa.array(removed, pa.list_(run)), kept=pa.array(kept, pa.binary()))
 
-    joined = keyed.join(found, "key", "left").select("doc_id", "text", "runs")
-    return map_rows(joined, keep, "doc_id long, raw binary, removed array<struct<start: bigint, stop: bigint>>, kept binary")
+    return map_rows(keyed.join(found, "part", "left"), keep, "doc_id long, raw binary, removed array<struct<start: bigint, stop: bigint>>, kept binary")
