@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import batch_of, map_rows, texts
+from orderlens.sources.store import new_table_path, write_parquet
 
 LENGTH = 50
 ANCHOR = 20
@@ -78,12 +79,12 @@ def sorted_groups(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, group
 
 
-def _removed(rows: list[tuple[int, str, int, int, bytes]]) -> Iterator[tuple[int, str, int, int, int]]:
-    """Doc, hash, part, start and stop of the stretches of each slice that a smaller doc has."""
+def _removed(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int, int, int]]:
+    """Doc, part, start and stop of the stretches of each slice that a smaller doc has."""
     doc = np.array([r[0] for r in rows], "i8")
-    count = np.array([len(r[4]) - LENGTH + 1 for r in rows])
-    begins = np.cumsum([0, *(len(r[4]) for r in rows)])[:-1]
-    raw = np.frombuffer(b"".join(r[4] for r in rows), "u1")
+    count = np.array([len(r[3]) - LENGTH + 1 for r in rows])
+    begins = np.cumsum([0, *(len(r[3]) for r in rows)])[:-1]
+    raw = np.frombuffer(b"".join(r[3] for r in rows), "u1")
     row = np.repeat(np.arange(len(rows)), count)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[begins[row] + inside]
@@ -96,8 +97,8 @@ def _removed(rows: list[tuple[int, str, int, int, bytes]]) -> Iterator[tuple[int
     if len(hit):
         cuts = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0))
         for a, b in zip(hit[[0, *(cuts + 1)]].tolist(), hit[[*cuts, -1]].tolist()):
-            own, text_hash, part, start, _ = rows[row[a]]
-            yield own, text_hash, part, start + int(inside[a]), start + int(inside[b]) + LENGTH
+            own, part, start, _ = rows[row[a]]
+            yield own, part, start + int(inside[a]), start + int(inside[b]) + LENGTH
 
 
 def _merged(runs: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -166,8 +167,8 @@ def _shared_anchors(keyed: DataFrame) -> DataFrame:
     return found.groupBy("part").agg(F.collect_list("marks").alias("shared"))
 
 
-_SLICE = "anchor long, doc long, text_hash string, part long, start long, stop long, bytes binary"
-_RUN = "doc long, text_hash string, part long, start long, stop long"
+_SLICE = "anchor long, doc long, part long, start long, stop long, bytes binary"
+_RUN = "doc long, part long, start long, stop long"
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +179,7 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         raws = [_raw(t) for t in texts(batch.column("text"))]
-        docs, hashes, parts = (batch.column(c).to_pylist() for c in ("doc", "text_hash", "part"))
+        docs, parts = batch.column("doc").to_pylist(), batch.column("part").to_pylist()
         found, least = [], {}
         for i, (raw, marks) in enumerate(zip(raws, batch.column("shared").to_pylist())):
             anchors, first, last = anchored_runs(np.frombuffer(raw, "u1"))
@@ -192,13 +193,13 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, anchor, a, b, piece in found:
             if least[piece][0] < docs[i]:
                 repeats.setdefault(i, []).append((a, b))
-            elif least[piece][1] == i or hashes[least[piece][1]] != hashes[i]:
-                rows.append((anchor, docs[i], hashes[i], parts[i], a, b, piece))
+            elif least[piece][1] == i or parts[least[piece][1]] != parts[i]:
+                rows.append((anchor, docs[i], parts[i], a, b, piece))
         for i, runs in repeats.items():
-            rows += [(parts[i], docs[i], hashes[i], parts[i], a, b, None) for a, b in _merged(runs)]
-        columns = list(zip(*rows)) or [()] * 7
-        kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        names = ("anchor", "doc", "text_hash", "part", "start", "stop", "bytes")
+            rows += [(parts[i], docs[i], parts[i], a, b, None) for a, b in _merged(runs)]
+        columns = list(zip(*rows)) or [()] * 6
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        names = ("anchor", "doc", "part", "start", "stop", "bytes")
         yield batch_of(**{n: pa.array(c, k) for n, c, k in zip(names, columns, kinds)})
 
 
@@ -206,32 +207,40 @@ def _repeated_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The removed runs of slices that come sorted by anchor."""
 
     def batch(runs: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*runs)) or [()] * 5
-        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-        return batch_of(**{n: pa.array(c, k) for n, c, k in zip(("doc", "text_hash", "part", "start", "stop"), columns, kinds)})
+        columns = list(zip(*runs)) or [()] * 4
+        return batch_of(**{n: pa.array(c, pa.int64()) for n, c in zip(("doc", "part", "start", "stop"), columns)})
 
     held, group, windows, last = [], [], 0, None
     for found in batches:
         ready = []
-        for anchor, doc, text_hash, part, start, stop, piece in zip(*(found.column(i).to_pylist() for i in range(7))):
+        for anchor, doc, part, start, stop, piece in zip(*(found.column(i).to_pylist() for i in range(6))):
             if piece is None:
-                ready.append((doc, text_hash, part, start, stop))
+                ready.append((doc, part, start, stop))
                 continue
             if anchor != last:
                 if len(group) > 1:  # an anchor of one place repeats nothing
                     held += group
-                    windows += sum(len(r[4]) - LENGTH + 1 for r in group)
+                    windows += sum(len(r[3]) - LENGTH + 1 for r in group)
                     if windows > WINDOWS_AT_ONCE:
                         ready += _removed(held)
                         held, windows = [], 0
                 last, group = anchor, []
-            group.append((doc, text_hash, part, start, piece))
+            group.append((doc, part, start, piece))
         yield batch(ready)
     held += group if len(group) > 1 else []
     if held:
         yield batch(list(_removed(held)))
 
 
+def _whole_copies(keyed: DataFrame) -> DataFrame:
+    """One run over each whole text that a document with a smaller doc has too."""
+    hashed = keyed.select("doc", "part", F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop"), F.md5("text").alias("text_hash"))
+    firsts = hashed.groupBy("text_hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    # Stored, so that adaptive execution can split the join where one text has very many copies.
+    firsts = write_parquet(firsts.select("text_hash", "first"), new_table_path(keyed.sparkSession, "copied_texts"))
+    return hashed.join(firsts, "text_hash").where("doc > first").select("doc", "part", "start", "stop")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` as UTF-8 bytes in ``raw``, ``removed`` runs and the bytes ``kept``.
 
@@ -240,19 +249,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     counts as the smallest, and rows with the same doc_id leave each other alone.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("doc", F.coalesce("doc_id", F.lit(np.iinfo("i8").min))).withColumn("text_hash", F.md5("text"))
-    # Both joins deal the texts by part, a short number of each document, so that they move once.
-    keyed = keyed.withColumn("part", F.xxhash64("doc", "text_hash").bitwiseAND(F.lit(2**32 - 1)))
-    slices = keyed.join(_shared_anchors(keyed), "part").mapInArrow(_slices, _SLICE)
+    keyed = keyed.withColumn("doc", F.coalesce("doc_id", F.lit(np.iinfo("i8").min)))
+    # All joins deal the texts by part, a short number of each document, so that they move once.
+    keyed = keyed.withColumn("part", F.xxhash64("doc", "text").bitwiseAND(F.lit(2**32 - 1)))
+    copies = _whole_copies(keyed)
+    copied = copies.groupBy("part").agg(F.collect_set("doc").alias("copied"))
+    is_copy = F.coalesce(F.array_contains("copied", F.col("doc")), F.lit(False))
+    shared = _shared_anchors(keyed.join(copied, "part", "left").where(~is_copy))
+    slices = keyed.join(shared, "part").mapInArrow(_slices, _SLICE)
     runs = slices.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated_runs, _RUN)
-    found = runs.groupBy("part").agg(F.collect_list(F.struct("start", "stop", "doc", "text_hash")).alias("runs"))
+    runs = runs.unionByName(copies.where(F.col("stop") >= LENGTH))
+    found = runs.groupBy("part").agg(F.collect_list(F.struct("start", "stop", "doc")).alias("runs"))
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         raws, removed, kept = [], [], []
-        columns = (batch.column(c).to_pylist() for c in ("doc", "text_hash", "runs"))
-        for text, doc, text_hash, runs in zip(texts(batch.column("text")), *columns):
+        for text, doc, runs in zip(texts(batch.column("text")), batch.column("doc").to_pylist(), batch.column("runs").to_pylist()):
             raw = _raw(text)
-            merged = _merged(sorted((r["start"], r["stop"]) for r in runs or () if r["doc"] == doc and r["text_hash"] == text_hash))
+            merged = _merged(sorted((r["start"], r["stop"]) for r in runs or () if r["doc"] == doc))
             ends = [0, *(stop for _, stop in merged)]
             starts = [*(start for start, _ in merged), len(raw)]
             raws.append(raw)
