@@ -162,7 +162,7 @@ def _shared_anchors(keyed: DataFrame) -> DataFrame:
         if marks:
             yield shared(marks, parts)
 
-    marked = keyed.select("text", "part").mapInArrow(mark, "bucket int, marks binary, parts binary")
+    marked = keyed.mapInArrow(mark, "bucket int, marks binary, parts binary")
     found = marked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "part long, marks binary")
     return found.groupBy("part").agg(F.collect_list("marks").alias("shared"))
 
@@ -250,12 +250,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("doc", F.coalesce("doc_id", F.lit(np.iinfo("i8").min)))
-    # All joins deal the texts by part, a short number of each document, so that they move once.
+    # All joins deal the texts by part, a short number of each document, with all columns, so that they move once.
     keyed = keyed.withColumn("part", F.xxhash64("doc", "text").bitwiseAND(F.lit(2**32 - 1)))
     copies = _whole_copies(keyed)
     copied = copies.groupBy("part").agg(F.collect_set("doc").alias("copied"))
     is_copy = F.coalesce(F.array_contains("copied", F.col("doc")), F.lit(False))
-    shared = _shared_anchors(keyed.join(copied, "part", "left").where(~is_copy))
+    shared = _shared_anchors(keyed.join(copied, "part", "left").where(~is_copy).select(keyed.columns))
     slices = keyed.join(shared, "part").mapInArrow(_slices, _SLICE)
     runs = slices.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated_runs, _RUN)
     runs = runs.unionByName(copies.where(F.col("stop") >= LENGTH))
