@@ -1,9 +1,10 @@
 """Document fingerprints that feel the order of words, made with SQL functions only.
 
-Order MinHash: a text's runs of three words are numbered by occurrence, so that repeats count.
-Each hash function selects the two smallest of them, puts the two back into text order and hashes
-that pair. Two texts' fingerprints agree in about as many places as an edit leaves such pairs in
-place, while the same words in another order agree in few.
+Order MinHash: a text's runs of three words are put in the order of their hashes, the occurrences
+of equal ones one after the other. Each hash function turns that circle to a start of its own,
+selects the first two runs from there, puts the two back into text order and hashes that pair.
+Two texts' fingerprints agree in about as many places as an edit leaves such pairs in place, while
+the same words in another order agree in few.
 """
 
 from __future__ import annotations
@@ -12,10 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FUNCTIONS = 32
-SELECTED = 2
-# Hash functions choose among the runs with the smallest hashes, which are the same ones in both
-# texts wherever these agree. That keeps the work for a long text in proportion to its length.
-LEAST_RUNS = 64
+# Where each function starts on the circle of 32-bit hashes, above their places.
+STARTS = [(-(2**31) + i * 2**32 // FUNCTIONS) * 2**32 for i in range(FUNCTIONS)]
 
 
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -24,38 +23,26 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     Words lie between blanks, and long ones are cut at 16 characters. Null and empty texts and
     such of blanks only share one fingerprint. A column that is called ``name`` is replaced.
     """
-    words, runs, firsts, least = (f"_{name}_{part}" for part in ("words", "runs", "firsts", "least"))
+    words, runs, marked = (f"_{name}_{part}" for part in ("words", "runs", "marked"))
     found = df.withColumn(words, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\S{1,16})")))
-    # A run and its place in one number, the hash in the upper half: those sort fast.
-    run = F.transform(words, lambda w, i: _joined(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), i))
-    found = found.withColumn(runs, F.sort_array(run))
-    # Equal runs now stand together: note where each kind begins.
-    begins = F.filter(
-        F.when(F.size(runs) > 0, F.sequence(F.lit(0), F.size(runs) - 1)).otherwise(F.array().cast("array<int>")),
-        lambda i: (i == 0) | (F.shiftright(F.get(runs, i - 1), 32) != F.shiftright(F.get(runs, i), 32)),
-    )
-    found = found.withColumn(firsts, begins)
+    # A run's hash and its place in one number, the hash in the upper half: those sort fast.
+    hashed = F.transform(words, lambda w, i: F.shiftleft(F.hash(w, F.get(words, i + 1), F.get(words, i + 2)).cast("long"), 32).bitwiseOR(i.cast("long")))
+    found = found.withColumn(runs, F.sort_array(hashed))
+    # Sorted together with the starts, each start's position tells how many runs lie before it.
+    found = found.withColumn(marked, F.sort_array(F.concat(runs, F.array(*map(F.lit, STARTS)))))
 
-    def numbered(begin: Column, n: Column) -> Column:
-        end = F.coalesce(F.get(firsts, n + 1), F.size(runs))
-        return F.transform(F.sequence(begin, end - 1), lambda i: _joined(F.xxhash64(F.shiftright(F.get(runs, i), 32), i - begin), F.get(runs, i)))
+    def ordered_pair(function: int) -> Column:
+        before = F.array_position(marked, F.lit(STARTS[function])) - F.lit(1 + function)
+        n = F.greatest(F.size(runs), F.lit(1))
+        one, other = (F.get(runs, ((before + step) % n).cast("int")) for step in (0, 1))
+        swapped = _place(one) > _place(other)
+        return F.xxhash64(F.shiftright(F.when(swapped, other).otherwise(one), 32), F.shiftright(F.when(swapped, one).otherwise(other), 32))
 
-    found = found.withColumn(least, F.slice(F.sort_array(F.flatten(F.transform(firsts, numbered))), 1, LEAST_RUNS))
+    return found.withColumn(name, F.array(*map(ordered_pair, range(FUNCTIONS)))).drop(words, runs, marked)
 
-    def ordered_pair(function: Column) -> Column:
-        hashed = F.transform(least, lambda r: _joined(F.xxhash64(F.shiftright(r, 32), function), r))
-        chosen = F.slice(F.sort_array(hashed), 1, SELECTED)
-        # Place above, hash below; then the hashes alone.
-        in_order = F.sort_array(F.transform(chosen, lambda r: F.shiftleft(r, 32).bitwiseOR(F.shiftrightunsigned(r, 32))))
-        return F.xxhash64(F.transform(in_order, lambda r: F.shiftleft(r, 32)))
 
-    # One expression for each function: inside a lambda, Spark would choose the runs anew each time.
-    return found.withColumn(name, F.array(*[ordered_pair(F.lit(i)) for i in range(FUNCTIONS)])).drop(words, runs, firsts, least)
-
-
-def _joined(hashed: Column, place: Column) -> Column:
-    """The upper half of ``hashed`` over the lower half of ``place``."""
-    return hashed.bitwiseAND(F.lit(-(2**32))).bitwiseOR(place.cast("long").bitwiseAND(F.lit(2**32 - 1)))
+def _place(run: Column) -> Column:
+    return run.bitwiseAND(F.lit(2**32 - 1))
 
 
 def likeness(one: str, other: str) -> Column:
