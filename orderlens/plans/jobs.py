@@ -137,7 +137,7 @@ def read_report_view(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     if fmt == "csv":
         from orderlens.sources.csv_io import read_csv
 
-        return facts.report_view(read_csv(spark, path))
+        return facts.report_view(read_csv(spark, path, multiline=True))
     raise ValueError("fmt must be parquet or csv")
 
 

@@ -22,7 +22,7 @@ NULL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan"]
 BOM = "\ufeff"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Tables whose quoted text fields may span lines.
-MULTILINE_TABLES = {"order_reviews"}
+MULTILINE_TABLES = {"order_reviews", "customers", "sellers", "products", "category_translation"}
 
 
 def map_null_tokens(df: DataFrame) -> DataFrame:
@@ -54,6 +54,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        # Parse every field, so that a bad record fails the read whichever columns are used.
+        .option("columnPruning", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")

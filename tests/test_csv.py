@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from orderlens.sources.csv_io import export_csv, read_csv
+from orderlens.sources.csv_io import export_csv, read_csv, read_csv_table
 
 
 def _write(text: str) -> str:
@@ -43,6 +43,21 @@ def test_wrong_field_count_fails(spark):
         read_csv(spark, _write("a,b\n1,2\n3,4,5\n")).collect()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_wrong_field_count_fails_when_few_columns_are_read(spark, multiline):
+    for bad in ("3,4,5", "6"):
+        with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE|Malformed"):
+            read_csv(spark, _write(f"a,b\n1,2\n{bad}\n"), multiline=multiline).select("b").collect()
+
+
+def test_city_with_a_line_break(spark):
+    # A made-up seller for the test.
+    folder = tempfile.mkdtemp(prefix="orderlens-csv-")
+    with open(os.path.join(folder, "sellers.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,123,"two\nlines",SP\n')
+    assert [tuple(r) for r in read_csv_table(spark, folder, "sellers").collect()] == [("s1", 123, "two\nlines", "SP")]
+
+
 def test_export_round_trip(spark):
     # Made-up text with commas, quotes, line breaks and spaces.
     rows = [("a,b", 'q"q', "l1\r\nl2"), ("  lead", None, "trail  "), ("", "x", "y")]
