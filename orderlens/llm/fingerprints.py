@@ -1,10 +1,9 @@
 """Document fingerprints that feel the order of words, made with SQL functions only.
 
-Order MinHash: a text's runs of three words are put in the order of their hashes, the occurrences
-of equal ones one after the other. Each hash function turns that circle to a start of its own,
-selects the first two runs from there, puts the two back into text order and hashes that pair.
-Two texts' fingerprints agree in about as many places as an edit leaves such pairs in place, while
-the same words in another order agree in few.
+Order MinHash: a text's runs of three words are numbered by occurrence, so that repeats count.
+Each hash function selects the two smallest of all these, puts the two back into text order and
+hashes that pair. Two texts' fingerprints agree in about as many places as an edit leaves such
+pairs in place, while the same words in another order agree in few.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FUNCTIONS = 32
-# Where each function starts on the circle of 32-bit hashes, above their places.
-STARTS = [(-(2**31) + i * 2**32 // FUNCTIONS) * 2**32 for i in range(FUNCTIONS)]
 
 
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -23,26 +20,43 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     Words lie between blanks, and long ones are cut at 16 characters. Null and empty texts and
     such of blanks only share one fingerprint. A column that is called ``name`` is replaced.
     """
-    words, runs, marked = (f"_{name}_{part}" for part in ("words", "runs", "marked"))
+    words, runs, firsts, numbered, chosen = (f"_{name}_{part}" for part in ("words", "runs", "firsts", "numbered", "chosen"))
     found = df.withColumn(words, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\S{1,16})")))
     # A run's hash and its place in one number, the hash in the upper half: those sort fast.
     hashed = F.transform(words, lambda w, i: F.shiftleft(F.hash(w, F.get(words, i + 1), F.get(words, i + 2)).cast("long"), 32).bitwiseOR(i.cast("long")))
     found = found.withColumn(runs, F.sort_array(hashed))
-    # Sorted together with the starts, each start's position tells how many runs lie before it.
-    found = found.withColumn(marked, F.sort_array(F.concat(runs, F.array(*map(F.lit, STARTS)))))
+    # Equal runs now stand together in text order: note where each kind begins, then number them.
+    places = F.when(F.size(runs) > 0, F.sequence(F.lit(0), F.size(runs) - 1)).otherwise(F.array().cast("array<int>"))
+    found = found.withColumn(firsts, F.filter(places, lambda i: (i == 0) | (_run(F.get(runs, i - 1)) != _run(F.get(runs, i)))))
+
+    def occurrences(begin: Column, kind: Column) -> Column:
+        end = F.coalesce(F.get(firsts, kind + 1), F.size(runs))
+        return F.transform(F.sequence(begin, end - 1), lambda i: F.xxhash64(_run(F.get(runs, i)), i - begin))
+
+    found = found.withColumn(numbered, F.flatten(F.transform(firsts, occurrences)))
+
+    def selected(function: int) -> Column:
+        hashes = F.transform(numbered, lambda r: F.xxhash64(r, F.lit(function)))
+        least = F.array_min(hashes)
+        return F.array(F.array_position(hashes, least), F.array_position(hashes, F.array_min(F.array_remove(hashes, least))))
+
+    # One expression for each function: inside a lambda, Spark would hash all runs anew for each use.
+    found = found.withColumn(chosen, F.array(*map(selected, range(FUNCTIONS))))
 
     def ordered_pair(function: int) -> Column:
-        before = F.array_position(marked, F.lit(STARTS[function])) - F.lit(1 + function)
-        n = F.greatest(F.size(runs), F.lit(1))
-        one, other = (F.get(runs, ((before + step) % n).cast("int")) for step in (0, 1))
+        one, other = (F.get(runs, (F.col(chosen)[function][i] - 1).cast("int")) for i in (0, 1))
         swapped = _place(one) > _place(other)
-        return F.xxhash64(F.shiftright(F.when(swapped, other).otherwise(one), 32), F.shiftright(F.when(swapped, one).otherwise(other), 32))
+        return F.xxhash64(_run(F.when(swapped, other).otherwise(one)), _run(F.when(swapped, one).otherwise(other)))
+
+    return found.withColumn(name, F.array(*map(ordered_pair, range(FUNCTIONS)))).drop(words, runs, firsts, numbered, chosen)
+
 
-    return found.withColumn(name, F.array(*map(ordered_pair, range(FUNCTIONS)))).drop(words, runs, marked)
+def _run(hash_and_place: Column) -> Column:
+    return F.shiftright(hash_and_place, 32)
 
 
-def _place(run: Column) -> Column:
-    return run.bitwiseAND(F.lit(2**32 - 1))
+def _place(hash_and_place: Column) -> Column:
+    return hash_and_place.bitwiseAND(F.lit(2**32 - 1))
 
 
 def likeness(one: str, other: str) -> Column:

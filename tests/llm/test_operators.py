@@ -235,3 +235,15 @@ def test_fingerprints_feel_order(spark):
         table = fingerprints.add_fingerprint(table, c, f"f{c}")
     same, turned_, sorted_, empty = table.select(*[fingerprints.likeness(*p) for p in (("fa", "fb"), ("fa", "fc"), ("fa", "fd"), ("fe", "ff"))]).first()
     assert same == empty == 1.0 and sorted_ <= turned_ < 0.8
+
+
+def likeness_of(spark, one, other):
+    table = fingerprints.add_fingerprint(spark.createDataFrame([(one, other)], "a string, b string"), "a", "fa")
+    return fingerprints.add_fingerprint(table, "b", "fb").select(fingerprints.likeness("fa", "fb")).first()[0]
+
+
+def test_fingerprints_count_repeats(spark):
+    one, other = (" ".join(VOCABULARY[i : i + 12]) + " " for i in (0, 12))
+    assert likeness_of(spark, one * 3, one * 300) < 0.5
+    assert likeness_of(spark, one * 20 + other * 20, (other + one) * 20) < 0.8
+    assert likeness_of(spark, one * 300, one * 300 + "end") > 0.9
