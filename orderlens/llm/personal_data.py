@@ -104,10 +104,15 @@ class LabelField:
 
     def __init__(self, shapes: np.ndarray, pairs: np.ndarray, same: np.ndarray):
         """Takes counts of labels by shape, of neighbouring labels, and of agreeing and other links."""
-        of_shape = shapes + 0.05 + np.where(np.arange(OTHER + 1) == OTHER, 1.0, 0.0)
+        # What no pattern matched is of unknown kind, however much of it there is: its shape and its
+        # neighbours tip the scale between kinds, but only a link to a full mention outweighs OTHER.
+        known = shapes[:, :OTHER]
+        of_shape = np.full((len(shapes), OTHER + 1), 2.0)
+        of_shape[:, :OTHER] = 0.05 * (1 + known / np.maximum(known.sum(1, keepdims=True), 1))
         self.unary = np.log(of_shape / of_shape.sum(1, keepdims=True))
-        joint = (pairs + 1.0) / (pairs + 1.0).sum()
-        self.near = joint / np.outer(joint.sum(1), joint.sum(0))
+        joint = (pairs[:OTHER, :OTHER] + 1.0) / (pairs[:OTHER, :OTHER] + 1.0).sum()
+        self.near = np.ones((OTHER + 1, OTHER + 1))
+        self.near[:OTHER, :OTHER] = np.clip(joint / np.outer(joint.sum(1), joint.sum(0)), 2 / 3, 3 / 2)
         agree = (same[0] + 99.0) / (same.sum() + 100.0)
         self.far = np.full((OTHER + 1, OTHER + 1), (1 - agree) / OTHER)
         np.fill_diagonal(self.far, agree)
@@ -115,7 +120,7 @@ class LabelField:
     def label(self, text: str) -> list[tuple[int, int, int, bool]]:
         """Kind, start, end and whether a pattern found it, of each mention in ``text``."""
         found = mentions(text)
-        if all(k == OTHER for _, _, k in found) and not any(self.unary[_shape(text[a:b])].argmax() != OTHER for a, b, _ in found):
+        if all(k == OTHER for _, _, k in found):
             return []  # nothing to agree with
         own = np.array([np.exp(self.unary[_shape(text[a:b])]) if k == OTHER else np.eye(OTHER + 1)[k] for a, b, k in found])
         # Links: each mention to the one before it, and to the last one of the same name.
@@ -159,14 +164,15 @@ def learn(docs: DataFrame) -> LabelField:
             for text in batch.column("text").to_pylist():
                 before, last = None, {}
                 for a, b, k in mentions(text or ""):
-                    shapes[_shape(text[a:b]), k] += 1
-                    if before is not None:
-                        pairs[before, k] += 1
-                    before, name = k, _name(text[a:b])
                     if k != OTHER:
+                        shapes[_shape(text[a:b]), k] += 1
+                        if before not in (None, OTHER):
+                            pairs[before, k] += 1
+                        name = _name(text[a:b])
                         if name in last:
                             same[int(last[name] != k)] += 1
                         last[name] = k
+                    before = k
         counts = np.concatenate([shapes.ravel(), pairs.ravel(), same])
         at = np.flatnonzero(counts)
         yield batch_of(at=pa.array(at), n=pa.array(counts[at]))

@@ -197,6 +197,15 @@ def test_personal_data(spark):
     }
 
 
+def test_short_forms_are_found_in_tables_of_any_size(spark):
+    # Made-up numbers.
+    text = "Call +1 (017) 555-7713 today. Again: 555-7713, not 555-2041."
+    for others in (0, 5000):
+        table = spark.createDataFrame([(text,), *((f"Part {100 + i % 900}-{1000 + i} is sold out.",) for i in range(others))], "text string")
+        spans = personal_data.learn(table).label(text)
+        assert [(text[a:b], pattern) for _, a, b, pattern in spans] == [("+1 (017) 555-7713", True), ("555-7713", False)], others
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs):
     passage = " ".join(f"item{i}" for i in range(12))
     benchmark = spark.createDataFrame([(1, passage), (2, "Two, words"), (3, None)], "item_id long, text string")
