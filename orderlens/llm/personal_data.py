@@ -19,7 +19,7 @@ from orderlens.llm.batches import batch_of, map_rows, texts
 
 KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
-ROUNDS = 10
+AT_REST = 1e-4  # the largest change of a message that counts as none
 SPAN_TYPE = "array<struct<kind: string, start: bigint, stop: bigint, pattern: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("pattern", pa.bool_())]))
 
@@ -123,30 +123,39 @@ class LabelField:
         if all(k == OTHER for _, _, k in found):
             return []  # nothing to agree with
         own = np.array([np.exp(self.unary[_shape(text[a:b])]) if k == OTHER else np.eye(OTHER + 1)[k] for a, b, k in found])
-        # Links: each mention to the one before it, and to the last one of the same name.
-        links, last = [(i - 1, i, self.near) for i in range(1, len(found))], {}
-        for i, (a, b, _) in enumerate(found):
-            name = _name(text[a:b])
-            if name in last:
-                links.append((last[name], i, self.far))
+        sure = np.array([k != OTHER for _, _, k in found])
+        # Links: each mention to the one before it, and to the last one and the first full one of
+        # the same name.
+        links, last, full = [(i - 1, i, self.near) for i in range(1, len(found))], {}, {}
+        names = [_name(text[a:b]) for a, b, _ in found]
+        for i, (_, _, k) in enumerate(found):
+            if k != OTHER:
+                full.setdefault(names[i], i)
+        for i, name in enumerate(names):
+            links += [(j, i, self.far) for j in {last.get(name, i), full.get(name, i)} - {i}]
             last[name] = i
-        if not any(k == OTHER for _, _, k in found):
+        if sure.all():
             links = []
         one, two = (np.array([link[s] for link in links], int) for s in (0, 1))
         tables = np.array([link[2] for link in links]).reshape(-1, OTHER + 1, OTHER + 1)
         forth, back = np.ones((2, len(links), OTHER + 1)) / (OTHER + 1)
-        belief = own
-        for _ in range(ROUNDS if links else 0):
+        belief, labels, step, moving = own, None, 0.5, bool(links)
+        while moving:
             logs = np.log(own + 1e-30)
             np.add.at(logs, two, np.log(forth))
             np.add.at(logs, one, np.log(back))
             belief = np.exp(logs - logs.max(1, keepdims=True))
             belief /= belief.sum(1, keepdims=True)
+            belief[sure] = own[sure]  # however many links speak against it
             new_forth = np.einsum("li,lij->lj", belief[one] / back, tables)
             new_back = np.einsum("lj,lij->li", belief[two] / forth, tables)
-            # Half of each old message stays, which keeps cycles from swinging.
-            forth = (forth + new_forth / new_forth.sum(1, keepdims=True)) / 2 + 1e-12
-            back = (back + new_back / new_back.sum(1, keepdims=True)) / 2 + 1e-12
+            # Part of each old message stays, and ever more of it, so that cycles can't swing forever.
+            forth_change = step * (new_forth / new_forth.sum(1, keepdims=True) - forth)
+            back_change = step * (new_back / new_back.sum(1, keepdims=True) - back)
+            forth, back = np.maximum(forth + forth_change, 1e-12), np.maximum(back + back_change, 1e-12)
+            before, labels = labels, belief.argmax(1).tolist()
+            moving = labels != before or max(np.abs(forth_change).max(), np.abs(back_change).max()) > AT_REST
+            step *= 0.99
         labels = belief.argmax(1).tolist()
         spans = [(k if k != OTHER else labels[i], a, b, k != OTHER) for i, (a, b, k) in enumerate(found)]
         return sorted(s for s in spans if s[0] != OTHER)

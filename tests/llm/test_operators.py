@@ -206,6 +206,15 @@ def test_short_forms_are_found_in_tables_of_any_size(spark):
         assert [(text[a:b], pattern) for _, a, b, pattern in spans] == [("+1 (017) 555-7713", True), ("555-7713", False)], others
 
 
+def test_short_forms_are_found_far_from_the_full_one(spark):
+    # Made-up numbers.
+    field = personal_data.learn(spark.createDataFrame([], "text string"))
+    short = "Then 555-7713 rang, order 12 came. " * 60
+    for text in ("Call +1 (017) 555-7713. " + short, short + "Call +1 (017) 555-7713."):
+        found = [text[a:b] for _, a, b, pattern in field.label(text) if not pattern]
+        assert found == ["555-7713"] * 60
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs):
     passage = " ".join(f"item{i}" for i in range(12))
     benchmark = spark.createDataFrame([(1, passage), (2, "Two, words"), (3, None)], "item_id long, text string")
