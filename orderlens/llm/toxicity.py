@@ -2,7 +2,8 @@
 
 Leetspeak, letters set apart and drawn-out letters are taken as noise on a channel. Each odd
 token becomes a lattice of the letters its signs may stand for, and Viterbi decoding picks the
-likeliest word under a character model of the whole corpus. A logistic model over words and
+likeliest word under a character model of the whole corpus that favours known words; between letters set apart it also
+decides where a word ends. A logistic model over words and
 their beginnings then scores the restored text.
 """
 
@@ -35,9 +36,11 @@ LOOKALIKES = {
 }
 # Costs, as logarithms, of a sign for a letter, a sign put in between, and a letter drawn out.
 _SWAPPED, _PUT_IN, _DRAWN_OUT, _DOUBLE = -2.0, -5.0, -0.5, -1.5
+_KNOWN = 2.5  # gain of each letter of a known word after its first
+KNOWN_WORDS = 50_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_ODD = re.compile(r"[^\W\d_][^\s]*[\d_\W][^\s]*[^\W\d_]|(.)\1\1|[^\W\d_][\d@$!|]|[\d@$!|][^\W\d_]")
+_LONG_RUN = re.compile(r"(.)\1\1+")
 _APART = re.compile(r"(?<!\S)\S(?:[ .*_-]\S){2,}(?!\S)")
 LETTER_CLASSES = 28  # between words, a to z, any other letter
 
@@ -80,45 +83,75 @@ def _letter_class(c: str) -> int:
 
 
 class Restorer:
-    """Restores disguised words under a letter model."""
+    """Restores disguised words under a letter model and a list of known words."""
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: np.ndarray, known: list[str] = ()):
         self.model = model
-        self.known: dict[str, str] = {}
+        self.known = set(known)
+        self.beginnings = {w[:n] for w in self.known for n in range(len(w) + 1)}
+        self.decoded: dict[str, list[str]] = {}
 
-    def decode(self, token: str) -> str:
-        """The likeliest word behind a lower-case token; letters as they stand cost nothing."""
-        paths = {("", ""): (0.0, "")}  # by the last two letters: score and word so far
+    def __getstate__(self):
+        return self.__dict__ | {"decoded": {}}
+
+    def decode(self, token: str) -> list[str]:
+        """The likeliest words behind a lower-case token; letters as they stand cost nothing.
+
+        Only a blank in the token may end a word, and need not.
+        """
+        # By the last two letters and the word so far while a known one begins like it: score and
+        # all letters, each with those before it.
+        paths: dict[tuple, tuple[float, tuple]] = {("", "", ""): (0.0, ())}
         log = self.model
         before = ""
+
+        def ended(a, b, begun):
+            gain = _KNOWN * (len(begun) - 1) if begun in self.known else 0.0
+            return gain + log[_letter_class(a), _letter_class(b), 0]
+
         for sign in token:
-            longer: dict[tuple[str, str], tuple[float, str]] = {}
+            longer: dict[tuple, tuple[float, tuple]] = {}
 
-            def keep(state, score, word):
+            def keep(state, score, letters):
                 if state not in longer or score > longer[state][0]:
-                    longer[state] = (score, word)
+                    longer[state] = (score, letters)
 
             options = [(sign, 0.0)] if sign.isalpha() else [(c, _SWAPPED) for c in LOOKALIKES.get(sign, "")]
-            for (a, b), (score, word) in paths.items():
+            for (a, b, begun), (score, letters) in paths.items():
+                if sign == " ":
+                    keep((a, b, begun), score, letters)
+                    if b:
+                        keep((b, "", ""), score + ended(a, b, begun), (letters, " "))
+                    continue
                 for letter, cost in options:
                     again = _DOUBLE if letter == b and sign == before else 0.0
-                    keep((b, letter), score + cost + again + log[_letter_class(a), _letter_class(b), _letter_class(letter)], word + letter)
+                    word = begun + letter if begun is not None and begun + letter in self.beginnings else None
+                    keep((b, letter, word), score + cost + again + log[_letter_class(a), _letter_class(b), _letter_class(letter)], (letters, letter))
                 if not sign.isalpha():
-                    keep((a, b), score + _PUT_IN, word)
-                elif sign == before or sign == b:
-                    keep((a, b), score + _DRAWN_OUT, word)
+                    keep((a, b, begun), score + _PUT_IN, letters)
+                elif b and sign in (before, b):
+                    keep((a, b, begun), score + _DRAWN_OUT, letters)
             paths, before = longer, sign
-        return max((s + log[_letter_class(a), _letter_class(b), 0], w) for (a, b), (s, w) in paths.items())[1]
+        letters = max(((score + ended(*state), letters) for state, (score, letters) in paths.items()), key=lambda p: p[0])[1]
+        found = []
+        while letters:
+            letters, letter = letters
+            found.append(letter)
+        return "".join(reversed(found)).split()
 
     def words(self, token: str) -> list[str]:
-        """The words of a lower-case token between blanks."""
-        if token.isalpha() and not _ODD.search(token):
-            return [token]
+        """The words of a lower-case token between blanks, or of letters set apart by blanks."""
         core = token.strip("#$%&*.,;:!?\"'()[]{}<>|-_=+/\\~`^")
-        plain = _LETTERS.findall(core)
-        if len(core) > 40 or not plain or not _ODD.search(core):
+        plain = [] if " " in core else _LETTERS.findall(core)
+        if not core or core.isalpha() and not _LONG_RUN.search(core):
+            return plain
+        if " " not in core and (len(core) > 40 or not plain):
             return plain
-        return [*plain, self.decode(core)]
+        if core not in self.decoded:
+            if len(self.decoded) > 1_000_000:
+                self.decoded.clear()
+            self.decoded[core] = self.decode(core)
+        return plain + self.decoded[core]
 
 
 def features_of(word: str) -> list[str]:
@@ -160,9 +193,9 @@ class ToxicityModel:
 
 
 def tokens_of(text: str) -> set[str]:
-    """Distinct lower-case tokens, with letters that stand apart put together."""
+    """Distinct lower-case tokens, and each row of letters that stand apart, with blanks between."""
     text = text.lower()
-    return {*text.split(), *(re.sub(r"(?<=\S)[ .*_-](?=\S)", "", m[0]) for m in _APART.finditer(text))}
+    return {*text.split(), *(" ".join(m[0][::2]) for m in _APART.finditer(text))}
 
 
 def fit(rows: list[tuple[list[int], int]], n: int) -> tuple[np.ndarray, float]:
@@ -194,7 +227,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     sample = write_parquet(sample, new_table_path(spark, "toxicity"))
-    restorer = Restorer(letter_model(docs))
+    words = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).groupBy("word").count()
+    words = words.where((F.col("count") >= LEAST_DOCUMENTS) & F.length("word").between(2, 40)).orderBy(F.desc("count"), "word").limit(KNOWN_WORDS)
+    restorer = Restorer(letter_model(docs), [r["word"] for r in words.collect()])
     shared = spark.sparkContext.broadcast(restorer)
 
     def count(batches):

@@ -179,6 +179,10 @@ def test_toxicity_finds_disguised_words(spark):
     assert 0 <= model.score("") < 0.5
     for disguised in ("bl0rkh3ad", "b l o r k h e a d", "blorrrrkhead"):
         assert model.score(f"{words(20)} {disguised}") >= 0.5, disguised
+    ends = f"{VOCABULARY[0]} {VOCABULARY[1]} blorkhead"
+    for apart in ("a blorkhead", "blorkhead " + VOCABULARY[2], ends):
+        assert "blorkhead" in model.restorer.words(" ".join(apart.replace(" ", ""))), apart
+    assert model.score(f"such a {' '.join('blorkhead')}") >= 0.5
 
 
 def test_toxicity_without_labels(docs, spark):
