@@ -141,12 +141,12 @@ class Restorer:
 
     def words(self, token: str) -> list[str]:
         """The words of a lower-case token between blanks, or of letters set apart by blanks."""
-        core = token.strip("#$%&*.,;:!?\"'()[]{}<>|-_=+/\\~`^")
+        # Signs that may stand for letters stay, also at the edges.
+        core = token.strip("#%&*.,;:?\"')[]{}<>-_=/\\~`^")
         plain = [] if " " in core else _LETTERS.findall(core)
         if not core or core.isalpha() and not _LONG_RUN.search(core):
             return plain
-        if " " not in core and (len(core) > 40 or not plain):
-            return plain
+        core = _LONG_RUN.sub(r"\1\1\1", core)
         if core not in self.decoded:
             if len(self.decoded) > 1_000_000:
                 self.decoded.clear()

@@ -185,6 +185,15 @@ def test_toxicity_finds_disguised_words(spark):
     assert model.score(f"such a {' '.join('blorkhead')}") >= 0.5
 
 
+def test_toxicity_finds_words_in_signs_and_long_runs(spark):
+    texts = [(i, words(30) + (" soil" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table, table.select("doc_id", "toxic"))
+    for disguised in ("$oil", "soi|", "$01|", "5011", "s" + "o" * 60 + "il"):
+        assert model.score(f"{words(20)} {disguised}") >= 0.5, disguised
+    assert model.score(f"{words(20)}! (17)") < 0.5
+
+
 def test_toxicity_without_labels(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["toxicity"] < 0.5 for r in toxicity.score(docs, toxicity.learn(docs, labels)).collect()} == {True}
