@@ -76,32 +76,31 @@ def fact_grain_rfm_input(selection: DataFrame) -> DataFrame:
 def rfm_metrics(rows: DataFrame) -> DataFrame:
     """Recency, Frequency and Monetary per person from (person, order, purchase time, amount).
 
-    Monetary stays ``decimal`` so that equal amounts tie exactly; nulls add 0.
+    The people are stored once in the shared folder; the latest purchase of them all, and every
+    pass over the result, reads that table instead of running the input's joins again. Monetary
+    stays ``decimal`` so that equal amounts tie exactly; nulls add 0.
     """
-    reference = rows.agg((F.max("order_purchase_timestamp") + F.expr("INTERVAL 1 DAY")).alias("ref_ts"))
     per_person = rows.groupBy(PERSON).agg(
         F.max("order_purchase_timestamp").alias("last_ts"),
-        F.count_distinct("order_id").alias("Frequency"),
+        F.count_distinct("order_id").cast("bigint").alias("Frequency"),
         F.coalesce(F.sum("amount"), F.lit(0).cast(MONEY)).alias("Monetary"),
     )
-    # The reference date is a single row, so broadcasting it is bounded.
-    return per_person.crossJoin(F.broadcast(reference)).select(
-        PERSON,
-        elapsed_days("last_ts", "ref_ts").alias("Recency"),
-        F.col("Frequency").cast("bigint"),
-        "Monetary",
-    )
+    people = write_parquet(per_person, new_table_path(rows.sparkSession, "rfm_people"))
+    latest = people.agg(F.max("last_ts").cast("string")).first()[0]
+    reference = F.lit(latest).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    return people.select(PERSON, elapsed_days("last_ts", reference).alias("Recency"), "Frequency", "Monetary")
 
 
 def score_rfm(metrics: DataFrame, *, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Add the three scores, the score code and total, and the segment.
 
+    ``metrics`` is read several times, so it should come from a stored table, as ``rfm_metrics``
+    returns it.
+
     ``approximate`` takes the recency and monetary edges from ``percentile_approx`` in one
     pass instead of exact selection; frequency edges stay exact.
     """
-    spark = metrics.sparkSession
-    # Stored once in the shared folder: computed a single time, read back by every pass.
-    people = write_parquet(metrics, new_table_path(spark, "rfm_people"))
+    people = metrics
     n = people.count()
     if n == 0:
         return _with_scores(people, F.lit(1), F.lit(1), F.lit(1))
@@ -307,6 +306,18 @@ def top_customers_in_segment(rfm: DataFrame, segment: str = "Champions", n: int
     )
 
 
+def segment_movement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """People per pair of segments in two segment tables; people only in ``after`` were in none
+    before."""
+    earlier = before.select(PERSON, F.col("Segment").alias("segment_before"))
+    return (
+        after.select(PERSON, F.col("Segment").alias("segment_after"))
+        .join(earlier, PERSON, "left")
+        .groupBy("segment_before", "segment_after")
+        .agg(F.count("*").alias("people"))
+    )
+
+
 RFM_STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 
 

@@ -659,6 +659,149 @@ def _describe(m: str) -> str:
 
 RFM_DESCRIBE_SQL = _rfm(" UNION ALL ".join(_describe(m) for m in ("Recency", "Frequency", "Monetary")))
 
+# --- investigations -----------------------------------------------------------------------
+
+
+def _reference(table: str, column: str, parent: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{parent}' AS parent_table,
+       COUNT(*) AS row_count, COUNT(*) - COUNT({column}) AS null_rows,
+       COUNT(*) FILTER ({column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent} WHERE {column} IS NOT NULL))
+         AS orphan_rows,
+       (SELECT COUNT(*) FROM (SELECT {column} FROM (SELECT DISTINCT * FROM {parent}) WHERE {column} IS NOT NULL
+                              GROUP BY 1 HAVING COUNT(*) > 1)) AS ambiguous_keys
+FROM {table}"""
+
+
+KEY_INTEGRITY_AUDIT_SQL = "\nUNION ALL".join(
+    [
+        _reference("order_headers", "customer_id", "customers"),
+        _reference("order_items", "order_id", "order_headers"),
+        _reference("order_payments", "order_id", "order_headers"),
+        _reference("order_reviews", "order_id", "order_headers"),
+        _reference("order_items", "product_id", "products"),
+        _reference("order_items", "seller_id", "sellers"),
+        _reference("products", "product_category_name", "category_translation"),
+    ]
+)
+
+PAYMENT_RECONCILIATION_SQL = _with("""
+x_i AS (SELECT order_id, SUM(price + freight_value) AS t FROM items GROUP BY 1),
+x_t AS (SELECT DISTINCT o.order_id, COALESCE(i.t, 0) AS item_total, COALESCE(p.order_total, 0) AS paid_total
+        FROM orders_clean o LEFT JOIN x_i i USING (order_id) LEFT JOIN totals p USING (order_id))
+SELECT order_id, CAST(item_total AS DOUBLE) AS item_total, CAST(paid_total AS DOUBLE) AS paid_total,
+       CAST(paid_total - item_total AS DOUBLE) AS difference
+FROM x_t WHERE paid_total <> item_total
+""")
+
+BUNDLE_CANDIDATES_SQL = _with("""
+x_b AS (SELECT DISTINCT order_id, product_id FROM order_items
+        WHERE order_id IN (SELECT order_id FROM orders_clean) AND product_id IS NOT NULL),
+x_n AS (SELECT product_id, COUNT(*) AS n FROM x_b GROUP BY 1),
+x_p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+        FROM x_b a JOIN x_b b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM x_b) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM x_p JOIN x_n a ON product_a = a.product_id JOIN x_n b ON product_b = b.product_id
+""")
+
+ONE_STAR_CAUSES_SQL = _with(f"""
+x_late AS (SELECT order_id, MAX({_ACCURACY} < 0) AS late FROM orders_clean GROUP BY 1),
+x_r AS (SELECT row_number() OVER () AS review, r.*, late FROM order_reviews r JOIN x_late USING (order_id)
+        WHERE review_score IS NOT NULL),
+x_found AS (
+  SELECT review, review_score, 'delivery' AS factor, CASE WHEN late THEN 'late' ELSE 'on_time' END AS item FROM x_r
+  UNION
+  SELECT review, review_score, 'category', product_category_name_english
+  FROM x_r JOIN order_items USING (order_id) JOIN products_clean USING (product_id)
+  UNION
+  SELECT review, review_score, 'word', lower(unnest(regexp_extract_all(
+           concat_ws(chr(10), review_comment_title, review_comment_message), '\\p{{L}}[\\p{{L}}\\p{{M}}]*')))
+  FROM x_r)
+SELECT factor, item, COUNT(*) AS reviews, COUNT(*) FILTER (review_score = 1) AS one_star,
+       CAST(COUNT(*) FILTER (review_score = 1) AS DOUBLE) / COUNT(*) * 100.0 AS one_star_pct
+FROM x_found GROUP BY 1, 2
+""")
+
+REVENUE_SLOWDOWN_SQL = _with(f"""
+x_o AS (SELECT *, year(order_purchase_timestamp) * 4 + quarter(order_purchase_timestamp) - 1 AS q FROM orders_clean),
+x_d AS (SELECT DISTINCT q, order_id FROM x_o),
+x_rev AS (SELECT q, COUNT(*) AS orders, CAST(COALESCE(SUM(order_total), 0) AS DOUBLE) AS revenue
+          FROM x_d LEFT JOIN totals USING (order_id) GROUP BY q),
+x_late AS (SELECT q, AVG(CASE WHEN {_ACCURACY} < 0 THEN 100.0 ELSE 0.0 END) AS late_pct FROM x_o GROUP BY q),
+x_score AS (SELECT q, AVG(review_score) AS mean_review_score FROM x_d JOIN order_reviews USING (order_id) GROUP BY q),
+x_new AS (SELECT q, COUNT(*) AS new_people
+          FROM (SELECT customer_unique_id, MIN(q) AS q FROM x_o JOIN customers USING (customer_id) GROUP BY 1) GROUP BY q)
+SELECT format('{{:04d}}-Q{{}}', a.q // 4, a.q % 4 + 1) AS quarter, a.orders, a.revenue,
+       CASE WHEN b.revenue > 0 THEN (a.revenue - b.revenue) / b.revenue * 100.0 END AS change_pct,
+       CASE WHEN c.revenue > 0 THEN (a.revenue - c.revenue) / c.revenue * 100.0 END AS year_change_pct,
+       COALESCE(new_people, 0) AS new_people, late_pct, mean_review_score
+FROM x_rev a LEFT JOIN x_rev b ON b.q = a.q - 1 LEFT JOIN x_rev c ON c.q = a.q - 4
+LEFT JOIN x_late ON x_late.q = a.q LEFT JOIN x_score ON x_score.q = a.q LEFT JOIN x_new ON x_new.q = a.q
+""")
+
+SELLER_SCORECARD_SQL = _with("""
+x_s AS (SELECT i.*, o.order_delivered_carrier_date AS handed FROM orders_clean o JOIN items i USING (order_id)),
+x_sum AS (SELECT seller_id, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS units, SUM(price) AS revenue,
+                 AVG(CASE WHEN handed > shipping_limit_date THEN 100.0 WHEN handed IS NOT NULL THEN 0.0 END) AS late
+          FROM x_s GROUP BY 1),
+x_score AS (SELECT seller_id, AVG(review_score) AS score
+            FROM (SELECT DISTINCT seller_id, order_id FROM x_s) JOIN order_reviews USING (order_id) GROUP BY 1)
+SELECT seller_id, seller_state, COALESCE(orders, 0) AS orders, COALESCE(units, 0) AS units,
+       CAST(COALESCE(revenue, 0) AS DOUBLE) AS item_revenue, late AS late_handover_pct, score AS mean_review_score
+FROM sellers FULL JOIN x_sum USING (seller_id) LEFT JOIN x_score USING (seller_id)
+""")
+
+REPEAT_PURCHASE_COHORTS_SQL = _with("""
+x_p AS (SELECT DISTINCT customer_unique_id AS person, date_trunc('month', order_purchase_timestamp) AS month
+        FROM orders_clean JOIN customers USING (customer_id)),
+x_c AS (SELECT person, MIN(month) AS cohort FROM x_p GROUP BY 1),
+x_n AS (SELECT cohort, COUNT(*) AS cohort_people FROM x_c GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       COUNT(*) AS active_people, cohort_people, CAST(COUNT(*) AS DOUBLE) / cohort_people * 100.0 AS retention_pct
+FROM x_p JOIN x_c USING (person) JOIN x_n USING (cohort) GROUP BY cohort, month, cohort_people
+""")
+
+
+def _segments_of(condition: str) -> str:
+    rows = f"{_ORDER_GRAIN_ROWS} WHERE {condition}"
+    return f"(WITH {_scored(rows).lstrip()} SELECT customer_unique_id, Segment FROM rfm)"
+
+
+SEGMENT_MOVEMENT_SQL = _with(f"""
+SELECT b.Segment AS segment_before, a.Segment AS segment_after, COUNT(*) AS people
+FROM {_segments_of('TRUE')} a
+LEFT JOIN {_segments_of("order_purchase_timestamp < TIMESTAMP '2018-01-01'")} b USING (customer_unique_id)
+GROUP BY 1, 2
+""")
+
+REPORT_FROM_STORED_FACT_SQL = _rfm(
+    f""",{_SEGMENTS},
+x_kpi AS ({DASHBOARD_KPIS_SQL[DASHBOARD_KPIS_SQL.rindex('SELECT'):]}),
+x_corr AS ({_corr_rows().replace('fact', 'sel')})
+SELECT 'kpi' AS section, item, CAST(value AS DOUBLE) AS value FROM (
+  SELECT unnest(['total_revenue', 'total_orders', 'avg_order_value', 'total_customers']) AS item,
+         unnest([total_revenue, total_orders, avg_order_value, total_customers]) AS value FROM x_kpi)
+UNION ALL
+SELECT 'category', product_category_name_english, {_money('payment_value')} FROM sel WHERE product_category_name_english IS NOT NULL
+GROUP BY 2
+UNION ALL
+SELECT 'month', month_year, {_money('payment_value')} FROM sel GROUP BY 2
+UNION ALL
+SELECT 'payment_type', payment_type, COUNT(*) FROM sel WHERE payment_type IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'hour', CAST(purchase_hour AS VARCHAR), COUNT(*) FROM sel GROUP BY 2
+UNION ALL
+(SELECT 'city', customer_city, COUNT(*) FROM sel WHERE customer_city IS NOT NULL GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 10)
+UNION ALL
+SELECT 'correlation', column_a || ',' || column_b, r FROM x_corr WHERE EXISTS (SELECT 1 FROM sel)
+UNION ALL
+SELECT 'segment', Segment, COUNT(customer_unique_id) FROM x_seg LEFT JOIN rfm USING (Segment) GROUP BY 2
+""",
+    fact_grain=True,
+)
+
+
 # Statement per job name, for the jobs whose result SQL can state exactly.
 EQUIVALENT_SQL: dict[str, str] = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
@@ -720,4 +863,13 @@ EQUIVALENT_SQL: dict[str, str] = {
     "rfm_pivot": RFM_PIVOT_SQL,
     "rfm_pivot_cell": RFM_PIVOT_CELL_SQL,
     "top_customers_in_segment": TOP_CUSTOMERS_IN_SEGMENT_SQL,
+    "report_from_stored_fact": REPORT_FROM_STORED_FACT_SQL,
+    "key_integrity_audit": KEY_INTEGRITY_AUDIT_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+    "bundle_candidates": BUNDLE_CANDIDATES_SQL,
+    "one_star_causes": ONE_STAR_CAUSES_SQL,
+    "revenue_slowdown": REVENUE_SLOWDOWN_SQL,
+    "seller_scorecard": SELLER_SCORECARD_SQL,
+    "repeat_purchase_cohorts": REPEAT_PURCHASE_COHORTS_SQL,
+    "segment_movement": SEGMENT_MOVEMENT_SQL,
 }

@@ -5,10 +5,10 @@ Each job takes the session and the folder holding the raw Parquet tables (``orde
 ``sellers``, ``category_translation``) and returns a DataFrame. Jobs that store a table write
 it under the shared folder named by ``spark.checkpoint.dir`` and return the stored copy.
 
-Reports read the fact table as a lazy plan, so Catalyst prunes its 38 columns to the few a
-report needs and pushes filters into the raw scans. In production the fact is built once by
-``build_order_fact`` and reports start from ``report_view(spark.read.parquet(path))``; the
-year filter then prunes the ``year`` partitions.
+Reports start from the fact table. Where the folder holds it as ``order_fact.parquet``, they read
+that and no raw table, and a year filter prunes its ``year`` partitions; ``build_order_fact`` stores
+it there when asked to. Otherwise they read the fact as a lazy plan over the raw tables, of which
+Catalyst prunes the columns a report doesn't need.
 """
 
 from __future__ import annotations
@@ -19,22 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import (
+    baskets,
     cleaning,
+    delivery_risk,
     distributions,
     exploration,
     facts,
+    figures,
+    integrity,
+    investigations,
     profiling,
     reports,
     rfm,
 )
+from orderlens.operators.figures import CORRELATION_COLUMNS
 from orderlens.sources import (
     RAW_TABLES,
     load_as_stored,
     load_raw_tables,
     new_table_path,
+    read_if_stored,
+    table_path,
     write_parquet,
 )
-from orderlens.sources.csv_io import export_csv
+from orderlens.sources.csv_io import export_csv, load_csv_tables
 
 FACT_TABLES = (
     "order_headers",
@@ -45,7 +53,6 @@ FACT_TABLES = (
     "products",
     "category_translation",
 )
-CORRELATION_COLUMNS = ["price", "freight_value", "product_weight_g", "review_score"]
 LOG = logging.getLogger("orderlens")
 
 
@@ -53,9 +60,20 @@ LOG = logging.getLogger("orderlens")
 
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide order fact as a lazy plan over the raw tables."""
-    t = load_raw_tables(spark, folder, FACT_TABLES)
-    return fact_from_tables(t)
+    """The folder's stored fact, or else the fact as a lazy plan over its raw tables."""
+    stored = read_if_stored(spark, folder, "order_fact")
+    return fact_from_tables(load_raw_tables(spark, folder, FACT_TABLES)) if stored is None else stored
+
+
+def store_fact(fact: DataFrame, path: str | None = None) -> DataFrame:
+    """Store a fact as Parquet partitioned by year, in a new folder unless ``path`` names one."""
+    return write_parquet(fact, path or new_table_path(fact.sparkSession, "order_fact"), partition_by=["year"])
+
+
+def ensure_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's stored fact; one built from its raw tables and stored anew where it has none."""
+    stored = read_if_stored(spark, folder, "order_fact")
+    return store_fact(order_fact(spark, folder)) if stored is None else stored
 
 
 def fact_from_tables(t: dict[str, DataFrame]) -> DataFrame:
@@ -114,19 +132,39 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     return write_parquet(cleaned, new_table_path(spark, "products_clean"))
 
 
-def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact table, store it as Parquet partitioned by year, export it as headed CSV,
-    and return the stored table with its columns in fact order."""
-    path = new_table_path(spark, "order_fact")
-    stored = write_parquet(order_fact(spark, folder), path, partition_by=["year"])
-    export_csv(stored.select(*facts.FACT_COLUMNS), new_table_path(spark, "order_fact_csv"))
-    return stored.select(*facts.FACT_COLUMNS)
+def build_order_fact(spark: SparkSession, folder: str, to: str | None = None) -> DataFrame:
+    """Build the fact table from the raw tables, store it as Parquet partitioned by year, export it
+    as headed CSV, and return the stored table with its columns in fact order.
+
+    With ``to``, the fact is stored as ``order_fact.parquet`` in that folder, from which every
+    report over the fact can then start.
+    """
+    fact = fact_from_tables(load_raw_tables(spark, folder, FACT_TABLES))
+    stored = store_fact(fact, table_path(to, "order_fact") if to else None).select(*facts.FACT_COLUMNS)
+    export_csv(stored, new_table_path(spark, "order_fact_csv"))
+    return stored
+
+
+def fact_from_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the fact from ``<table>.csv`` exports, each a file or a folder of files.
+
+    Fails on a missing column, on a record with the wrong number of fields, and on text where a
+    number or timestamp is due.
+    """
+    return store_fact(fact_from_tables(load_csv_tables(spark, folder, FACT_TABLES))).select(*facts.FACT_COLUMNS)
 
 
 def report_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store the fact table, then load the report view from the stored copy."""
-    stored = write_parquet(order_fact(spark, folder), new_table_path(spark, "order_fact"), partition_by=["year"])
-    return facts.report_view(stored)
+    """The report view of the stored fact table, which is built first where the folder has none."""
+    return facts.report_view(ensure_stored_fact(spark, folder))
+
+
+def report_from_stored_fact(spark: SparkSession, folder: str, years=facts.DEFAULT_YEARS, categories=()) -> DataFrame:
+    """Every figure of the interactive report, computed from the stored fact alone.
+
+    Raw tables are read only where the folder has no ``order_fact.parquet`` yet.
+    """
+    return figures.report_figures(report_view(spark, folder), years, categories)
 
 
 def read_report_view(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -383,7 +421,8 @@ def dashboard_rfm(spark: SparkSession, folder: str, years=facts.DEFAULT_YEARS) -
 
 
 def rfm_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_describe(rfm_table(spark, folder))
+    """Summary statistics of the three measures; nobody is scored for it."""
+    return rfm.rfm_describe(rfm.rfm_metrics(_order_grain_rows(spark, folder)))
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,6 +463,73 @@ def top_customers_in_segment(
     return rfm.top_customers_in_segment(dashboard_rfm(spark, folder, years), segment)
 
 
+def segment_movement(spark: SparkSession, folder: str, since: str = "2018-01-01") -> DataFrame:
+    """People per pair of segments: as of the purchases before ``since``, and as of all."""
+    rows = _order_grain_rows(spark, folder)
+    earlier = rows.where(F.col("order_purchase_timestamp") < F.lit(since).cast("timestamp_ntz"))
+    return rfm.segment_movement(rfm.rfm_segments(earlier), rfm.rfm_segments(rows))
+
+
+# --- investigations --------------------------------------------------------------------------
+
+
+def key_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.key_integrity_audit(load_as_stored(spark, folder))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_items", "order_payments"])
+    return integrity.payment_reconciliation(
+        cleaning.clean_orders(t["order_headers"]), t["order_items"], t["order_payments"]
+    )
+
+
+def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_items"])
+    return baskets.bundle_candidates(cleaning.clean_orders(t["order_headers"]), t["order_items"])
+
+
+def one_star_causes(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, FACT_TABLES)
+    return investigations.one_star_causes(
+        cleaning.clean_orders(t["order_headers"]),
+        t["order_items"],
+        cleaning.clean_products(t["products"], t["category_translation"]),
+        t["order_reviews"],
+    )
+
+
+def revenue_slowdown(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_payments", "order_reviews", "customers"])
+    return investigations.revenue_slowdown(
+        cleaning.clean_orders(t["order_headers"]),
+        reports.order_totals(t["order_payments"]),
+        t["order_reviews"],
+        t["customers"],
+    )
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_items", "order_reviews", "sellers"])
+    return investigations.seller_scorecard(
+        cleaning.clean_orders(t["order_headers"]), t["order_items"], t["order_reviews"], t["sellers"]
+    )
+
+
+def repeat_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "customers"])
+    return investigations.repeat_purchase_cohorts(cleaning.clean_orders(t["order_headers"]), t["customers"])
+
+
+def late_delivery_risk(spark: SparkSession, folder: str, since: str = "2018-07-01") -> DataFrame:
+    """The risk of late delivery of each order placed from ``since`` on, by a model that has learnt
+    from the deliveries before. The model is stored; ``delivery_risk.score`` applies it again."""
+    t = load_raw_tables(spark, folder)
+    model = delivery_risk.learn(t, since)
+    newer = t["order_headers"].where(F.col("order_purchase_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+    return delivery_risk.score(spark, model, newer, t)
+
+
 # --- CSV exports ----------------------------------------------------------------------------
 
 
@@ -487,15 +593,14 @@ def dashboard_sections(
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, years=facts.DEFAULT_YEARS, categories=()) -> DataFrame:
-    """Rebuild the stored fact table, then recompute and store every report table.
+    """Recompute and store every report table from the stored fact, built first where there is none.
 
     Sections read the stored fact, not the raw tables: year partitions outside the selection
     are pruned at the scan and only the report columns each section needs are read, so no
     copy of the selection is held in memory. Segments are scored once and shared. Returns one
     row per section: its name, rows and stored location.
     """
-    stored = write_parquet(order_fact(spark, folder), new_table_path(spark, "order_fact"), partition_by=["year"])
-    view = facts.report_view(stored)
+    view = report_view(spark, folder)
     run = new_table_path(spark, "dashboard")
     summary = []
     for name, section in dashboard_sections(view, years, categories).items():

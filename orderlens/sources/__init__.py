@@ -10,6 +10,7 @@ from orderlens.sources.store import (
 from orderlens.sources.tables import (
     load_as_stored,
     read_as_stored,
+    read_if_stored,
     MissingColumnError,
     conform,
     load_raw_tables,
@@ -26,6 +27,7 @@ __all__ = [
     "conform",
     "load_raw_tables",
     "new_table_path",
+    "read_if_stored",
     "read_raw_table",
     "storage_root",
     "table_path",

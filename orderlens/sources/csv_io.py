@@ -6,8 +6,9 @@ doubled quotes as one quote, keeps all other text byte for byte (spaces included
 empty field and the tokens below to null. A record with the wrong number of fields fails the
 read. Declared types are then applied by ``conform``.
 
-``multiLine`` parsing is needed only where quoted fields may hold line breaks, and it stops a
-file from being split between tasks, so it is on only for tables with free text.
+Any text field may hold a line break, so tables are read with ``multiLine``: each file is one
+task's work. Large tables should therefore arrive as many files, all with the same header; a file
+whose header differs from the others' fails the read rather than being bound by position.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from orderlens.sources.tables import conform, table_path
 NULL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan"]
 BOM = "\ufeff"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Tables whose quoted text fields may span lines.
-MULTILINE_TABLES = {"order_reviews", "customers", "sellers", "products", "category_translation"}
 
 
 def map_null_tokens(df: DataFrame) -> DataFrame:
@@ -56,6 +55,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
         .option("mode", "FAILFAST")
         # Parse every field, so that a bad record fails the read whichever columns are used.
         .option("columnPruning", False)
+        # Compare every file's header with the columns, which the first file names.
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
@@ -64,11 +65,14 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return map_null_tokens(_strip_bom(df))
 
 
-def read_csv_table(spark: SparkSession, folder: str, table: str, multiline: bool | None = None) -> DataFrame:
-    """Read ``folder/<table>.csv`` and conform it to the table's declared schema."""
-    if multiline is None:
-        multiline = table in MULTILINE_TABLES
-    return conform(read_csv(spark, table_path(folder, table, "csv"), multiline), table)
+def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read ``folder/<table>.csv`` (a file or a folder of files) with the table's declared types."""
+    return conform(read_csv(spark, table_path(folder, table, "csv"), multiline=True), table)
+
+
+def load_csv_tables(spark: SparkSession, folder: str, tables: tuple[str, ...] | list[str]) -> dict[str, DataFrame]:
+    """Read each named raw table from its CSV export in ``folder``."""
+    return {t: read_csv_table(spark, folder, t) for t in tables}
 
 
 def export_csv(df: DataFrame, path: str, bom: bool = False) -> None:

@@ -1,16 +1,17 @@
 """Reading the raw tables with declared types.
 
-``conform`` binds the declared columns by name, casts them with ANSI casts (bad text fails
-the job rather than turning into null), turns floating-point NaN into null, and leaves other
-columns alone. Reads stay lazy, so Catalyst still prunes columns and pushes filters into the
+``conform`` binds the declared columns by name, casts them (text that is no number or timestamp
+where one is due fails the job rather than turning into null), turns floating-point NaN into
+null, and leaves other columns alone. Reads stay lazy, so Catalyst still prunes columns and pushes filters into the
 Parquet scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from orderlens.functions.columns import nan_to_null
 from orderlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -20,6 +21,24 @@ class MissingColumnError(ValueError):
     """A required column is absent from a raw table."""
 
 
+# Forms that text must have to be read as a number or a timestamp. Spark's own casts also take
+# "5d" for a number and "2018" for a timestamp.
+NUMBER_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+TIMESTAMP_FORM = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\s*$"
+
+
+def parse_text(text: Column, dtype: str) -> Column:
+    """Text as a number or timestamp; text that is neither fails the job, in any session mode.
+
+    Whole numbers may be written with a zero fraction (``58.0``), as exports with gaps have them.
+    """
+    form = TIMESTAMP_FORM if dtype.startswith("timestamp") else NUMBER_FORM
+    plain = F.regexp_replace(text, r"\.0+\s*$", "") if dtype in ("int", "bigint") else text
+    value = F.when(text.rlike(form), plain.try_cast(dtype))
+    failure = F.raise_error(F.concat(F.lit(f"not a valid {dtype}: "), text)).cast(dtype)
+    return F.when(text.isNotNull() & value.isNull(), failure).otherwise(value)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast the declared columns of ``table`` by name; keep other columns as they are."""
     declared = dict(RAW_SCHEMAS[table])
@@ -34,7 +53,9 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         if isinstance(source_types[name], (DoubleType, FloatType)):
             col = nan_to_null(col)
         if name in declared:
-            col = col.cast(declared[name])
+            dtype = declared[name]
+            as_text = isinstance(source_types[name], StringType) and dtype != "string"
+            col = parse_text(col, dtype) if as_text else col.cast(dtype)
         out.append(col.alias(name))
     return df.select(*out)
 
@@ -55,6 +76,16 @@ def load_raw_tables(
     return {t: read_raw_table(spark, folder, t) for t in tables}
 
 
+def read_if_stored(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """``folder/<table>.parquet`` as it is, or None where the folder has no such table."""
+    try:
+        return spark.read.parquet(table_path(folder, table))
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_as_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``folder/<table>.parquet`` with its stored types; only NaN becomes null.
 
