@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, near_duplicates, packing, personal_data, repeated_passages, sharding, toxicity, wavelet
+from orderlens.llm import decontamination, near_duplicates, packing, personal_data, repeated_lines, repeated_passages, sharding, toxicity, wavelet
 from orderlens.llm.tokens import tokenizer_path
 from orderlens.sources.store import new_table_path
 
@@ -95,3 +95,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that earlier ones have."""
+    done = repeated_lines.drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+    return done.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
