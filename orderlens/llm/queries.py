@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, near_duplicates, packing, personal_data, repeated_lines, repeated_passages, sharding, toxicity, wavelet
+from orderlens.llm import decontamination, manifest, near_duplicates, packing, personal_data, repeated_lines, repeated_passages, sharding, toxicity, wavelet
 from orderlens.llm.tokens import tokenizer_path
 from orderlens.sources.store import new_table_path
 
@@ -101,3 +101,23 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that earlier ones have."""
     done = repeated_lines.drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
     return done.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof against the manifest of all; about a seventh, by a hash of the id, is
+    presented with another length than it had when the manifest was made."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    altered = manifest.field_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    leaf = manifest.field_digest(*fields)
+    leaves = documents(spark, folder).select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, altered).alias("altered"))
+    proven = manifest.add_proofs(leaves, "lang", "doc_id", "leaf")
+    found = proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.path_digest("path").alias("proof_sha256"),
+        manifest.fold(F.coalesce("altered", "leaf"), "path").alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
