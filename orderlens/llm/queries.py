@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, manifest, near_duplicates, packing, personal_data, repeated_lines, repeated_passages, sharding, toxicity, wavelet
+from orderlens.llm import decontamination, manifest, near_duplicates, packing, personal_data, ranked_search, repeated_lines, repeated_passages, sharding, toxicity, wavelet
 from orderlens.llm.tokens import tokenizer_path
 from orderlens.sources.store import new_table_path
 
@@ -121,3 +121,8 @@ def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
         manifest.fold(F.coalesce("altered", "leaf"), "path").alias("folded_root"),
     )
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
