@@ -26,8 +26,8 @@ from orderlens.sources.store import new_table_path, write_parquet
 # Queries are searched in blocks of about this many terms, so that a block fits into every task.
 TERMS_PER_BLOCK = 50_000
 QUERIES_PER_LEAF, DOCUMENTS_PER_LEAF = 8, 32
-# Numbers in one piece's table of documents and terms (64 MB), and documents in it at most.
-PIECE_CELLS, PIECE_DOCUMENTS = 8_000_000, 4096
+# Numbers in one piece's table of documents and terms (16 MB), and documents in it at most.
+PIECE_CELLS, PIECE_DOCUMENTS = 2_000_000, 2048
 SKETCH = 16
 
 # Letters, digits and everything beyond ASCII make up terms; A-Z are lower-cased.
