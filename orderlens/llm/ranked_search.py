@@ -132,6 +132,44 @@ class TopDocuments:
         self.scores[query], self.ids[query] = scores[best], ids[best]
 
 
+def document_tree(table: np.ndarray, sketch: np.ndarray, group: np.ndarray, start: int, order: list[np.ndarray]) -> DocumentNode:
+    """The hierarchy of a group of rows of ``table``; appends its leaves' rows to ``order``."""
+    stop = start + len(group)
+    if len(group) <= DOCUMENTS_PER_LEAF:
+        order.append(group)
+        return DocumentNode(start, stop, table[group].max(axis=0), [])
+    first, second = halves(sketch, group)
+    below = [document_tree(table, sketch, first, start, order), document_tree(table, sketch, second, start + len(first), order)]
+    return DocumentNode(start, stop, np.maximum(below[0].largest, below[1].largest), below)
+
+
+@dataclass
+class Piece:
+    """Some documents' values by term, their rows in the order of the hierarchy, and their ids."""
+
+    table: np.ndarray
+    order: np.ndarray
+    ids: np.ndarray
+
+
+def visit(top: TopDocuments, piece: Piece, queries: QueryNode, documents: DocumentNode, bound: float) -> int:
+    """Offer the documents of one node to the queries of another, unless ``bound`` shows that none
+    can win; returns the pairs of leaves that were scored."""
+    # Documents with the k-th score itself may still win by their id; a score of 0 never counts.
+    if bound < max(1.0, top.scores[queries.queries, -1].min()):
+        return 0
+    if queries.children or documents.children:
+        pairs = [(q, d) for q in queries.children or [queries] for d in documents.children or [documents]]
+        bounds = [float(q.largest @ d.largest[q.terms]) for q, d in pairs]
+        return sum(visit(top, piece, *pairs[i], bounds[i]) for i in np.argsort(bounds)[::-1])
+    rows = piece.order[documents.start : documents.stop]
+    scores = piece.table[rows[:, None], queries.terms] @ queries.weights
+    good = (scores >= top.scores[queries.queries, -1]) & (scores > 0)
+    for i in np.flatnonzero(good.any(axis=0)):
+        top.offer(queries.queries[i], scores[good[:, i], i], piece.ids[rows[good[:, i]]])
+    return 1
+
+
 def search_piece(top: TopDocuments, root: QueryNode, ids: np.ndarray, rows: np.ndarray, terms: np.ndarray, values: np.ndarray, dims: int) -> int:
     """Offer a piece of documents to all queries; returns the pairs of leaves that were scored.
 
@@ -139,40 +177,9 @@ def search_piece(top: TopDocuments, root: QueryNode, ids: np.ndarray, rows: np.n
     """
     table = np.zeros((len(ids), dims))
     table[rows, terms] = values
-    sketch = sketch_rows(rows, terms, values, len(ids))
     order: list[np.ndarray] = []
-    scored = 0
-
-    def node(group: np.ndarray, start: int) -> DocumentNode:
-        if len(group) <= DOCUMENTS_PER_LEAF:
-            order.append(group)
-            return DocumentNode(start, start + len(group), table[group].max(axis=0), [])
-        first, second = halves(sketch, group)
-        below = [node(first, start), node(second, start + len(first))]
-        return DocumentNode(start, start + len(group), np.maximum(below[0].largest, below[1].largest), below)
-
-    def visit(queries: QueryNode, documents: DocumentNode, bound: float) -> None:
-        nonlocal scored
-        # Documents with the k-th score itself may still win by their id; a score of 0 never counts.
-        if bound < max(1.0, top.scores[queries.queries, -1].min()):
-            return
-        if queries.children or documents.children:
-            pairs = [(q, d) for q in queries.children or [queries] for d in documents.children or [documents]]
-            bounds = [float(q.largest @ d.largest[q.terms]) for q, d in pairs]
-            for i in np.argsort(bounds)[::-1]:
-                visit(*pairs[i], bounds[i])
-            return
-        scored += 1
-        members = slice(documents.start, documents.stop)
-        scores = table[placed[members][:, None], queries.terms] @ queries.weights
-        good = (scores >= top.scores[queries.queries, -1]) & (scores > 0)
-        for i in np.flatnonzero(good.any(axis=0)):
-            top.offer(queries.queries[i], scores[good[:, i], i], ids[placed[members]][good[:, i]])
-
-    all_documents = node(np.arange(len(ids)), 0)
-    placed = np.concatenate(order)
-    visit(root, all_documents, math.inf)
-    return scored
+    documents = document_tree(table, sketch_rows(rows, terms, values, len(ids)), np.arange(len(ids)), 0, order)
+    return visit(top, Piece(table, np.concatenate(order), ids), root, documents, math.inf)
 
 
 def search(vectors: DataFrame, queries: list[np.ndarray], weights: np.ndarray, documents: int, length: int, k: int) -> DataFrame:
