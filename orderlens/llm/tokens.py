@@ -21,7 +21,7 @@ _WORDS = re.compile(r"[^ \n.,]*[^\W\d_](?=[.,])|[^ \n]+")
 # A word keeps the space before it; of a run of blanks, the last one goes its own way.
 _SPACED_WORDS = re.compile(r" ?[^ \n.,]*[^\W\d_](?=[.,])| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
 # Stretches remembered by one worker: about 200 bytes each.
-REMEMBERED = 1_600_000
+REMEMBERED = 250_000
 _JOINED = 256
 
 
@@ -66,9 +66,10 @@ class TextEncoder:
         """The ids of each text as bytes."""
         whole = {i for i, t in enumerate(texts) if _OTHER_BLANK.search(t)}
         split = [[] if i in whole else self.pattern.findall(t) for i, t in enumerate(texts)]
+        used = set(chain.from_iterable(split))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set(chain.from_iterable(split)).difference(self.known)
+            self.known = {s: self.known[s] for s in used if s in self.known}
+        new = used.difference(self.known)
         self._learn(list(new))
         return [self._whole(t) if i in whole else b"".join(map(self.known.__getitem__, s)) for i, (t, s) in enumerate(zip(texts, split))]
 

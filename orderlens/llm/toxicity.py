@@ -82,6 +82,10 @@ def _letter_class(c: str) -> int:
     return ord(c) - 96 if "a" <= c <= "z" else 27 if c else 0
 
 
+# Tokens that a worker remembers the features of, and those that it remembers decoded: about 30 MB.
+REMEMBERED, REMEMBERED_DECODED = 100_000, 30_000
+
+
 class Restorer:
     """Restores disguised words under a letter model and a list of known words."""
 
@@ -148,7 +152,7 @@ class Restorer:
             return plain
         core = _LONG_RUN.sub(r"\1\1\1", core)
         if core not in self.decoded:
-            if len(self.decoded) > 1_000_000:
+            if len(self.decoded) > REMEMBERED_DECODED:
                 self.decoded.clear()
             self.decoded[core] = self.decode(core)
         return plain + self.decoded[core]
@@ -174,7 +178,7 @@ class ToxicityModel:
     def _features(self, token: str) -> tuple[int, ...]:
         found = self.known.get(token)
         if found is None:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             names = (f for w in self.restorer.words(token) for f in features_of(w))
             found = self.known[token] = tuple({self.number[f] for f in names if f in self.number})
