@@ -36,7 +36,7 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     found = found.withColumn(numbered, F.flatten(F.transform(firsts, occurrences)))
 
     def selected(function: int) -> Column:
-        hashes = F.transform(numbered, lambda r: F.xxhash64(r, F.lit(function)))
+        hashes = F.transform(numbered, lambda r: F.xxhash64(r.bitwiseXOR(F.lit(function).cast("long"))))
         least = F.array_min(hashes)
         return F.array(F.array_position(hashes, least), F.array_position(hashes, F.array_min(F.array_remove(hashes, least))))
 
