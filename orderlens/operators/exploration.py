@@ -90,3 +90,13 @@ def late_delivery_by_month(orders_clean: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.count_if(F.col("delivery_accuracy") < 0).alias("late_orders"))
         .withColumn("late_pct", F.col("late_orders").cast("double") / F.col("orders") * F.lit(100.0))
     )
+
+
+def freight_subsidy_categories(fact: DataFrame, above: float = 30.0, below: float = 100.0) -> DataFrame:
+    """Categories whose freight takes more than ``above`` percent of the price, on the mean of their
+    fact rows; rows at ``below`` percent or more are left out as outliers."""
+    rows = fact.where(F.col("product_category_name_english").isNotNull() & (F.col("shipping_ratio") < below))
+    means = rows.groupBy("product_category_name_english").agg(
+        F.avg("shipping_ratio").alias("mean_shipping_ratio"), F.count("*").alias("row_count")
+    )
+    return means.where(F.col("mean_shipping_ratio") > above)

@@ -223,6 +223,12 @@ SELECT customer_state, mean_freight,
 FROM x_m
 """)
 
+FREIGHT_SUBSIDY_CATEGORIES_SQL = _with("""
+SELECT product_category_name_english, AVG(shipping_ratio) AS mean_shipping_ratio, COUNT(*) AS row_count
+FROM fact WHERE shipping_ratio < 100 AND product_category_name_english IS NOT NULL
+GROUP BY 1 HAVING AVG(shipping_ratio) > 30
+""")
+
 TOP_CITIES_SQL = _with("""
 x_c AS (SELECT customer_city, COUNT(*) AS row_count FROM fact WHERE customer_city IS NOT NULL GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY row_count DESC, customer_city) AS INTEGER) AS position,
@@ -822,6 +828,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "review_score_counts": REVIEW_SCORE_COUNTS_SQL,
     "freight_by_state": FREIGHT_BY_STATE_SQL,
     "top_cities": TOP_CITIES_SQL,
+    "freight_subsidy_categories": FREIGHT_SUBSIDY_CATEGORIES_SQL,
     "delivery_performance_by_state": DELIVERY_PERFORMANCE_BY_STATE_SQL,
     "late_delivery_by_month": LATE_DELIVERY_BY_MONTH_SQL,
     "mean_freight": MEAN_FREIGHT_SQL,

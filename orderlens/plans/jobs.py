@@ -265,6 +265,10 @@ def freight_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.freight_by_state(order_fact(spark, folder))
 
 
+def freight_subsidy_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return exploration.freight_subsidy_categories(order_fact(spark, folder))
+
+
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.top_cities(order_fact(spark, folder))
 
