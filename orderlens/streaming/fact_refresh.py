@@ -5,20 +5,24 @@ reviews possibly in different batches and in any order, and dimension rows (prod
 customers, category names) possibly after the sales that use them. For each batch:
 
 1. the batch's raw rows are appended to stored raw tables (repeats kept: the union of all
-   batches is the table, repeats included);
+   batches is the table, repeats included), those of orders in folders by a hash of the order;
 2. the changed orders are found: orders named by the batch's order rows, plus orders whose
-   products, categories or customers the batch adds;
+   products, categories or customers the batch adds (only such a batch looks through the ids of
+   all stored orders);
 3. their fact rows are rebuilt from the stored raw rows with the same ``build_order_fact`` as
-   the batch job, restricted by semi-joins to those orders, and appended with the batch id
-   as the orders' new version, in ``year`` partitions.
-
-The current fact table is, for each order, its rows of its latest version (merge on read), so
-no file is ever rewritten. Batches go through a ``BatchLog``: a batch processed twice, or
-restarted half way, is recognised by its batch id and changes nothing.
+   the batch job, reading only the folders of those orders, and appended as the orders' new
+   version.
+
+``publish_fact`` merges the newest version of every order into a new stored table with ``year``
+partitions, which holds the fact and nothing else. Later versions build on the last published
+table, so their log stays short. No file is ever rewritten. Batches go through a ``BatchLog``:
+they may come in any order of their ids, and one that is processed twice, or restarted half way,
+changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +32,8 @@ from pyspark.sql.types import StructType
 from orderlens.operators import cleaning, facts
 from orderlens.sources.schemas import RAW_SCHEMAS
 from orderlens.sources.tables import conform
-from orderlens.streaming.changelog import BatchLog
+from orderlens.sources.store import write_parquet
+from orderlens.streaming.changelog import BatchLog, parts_of
 
 FACT_INPUTS = (
     "order_headers",
@@ -41,6 +46,7 @@ FACT_INPUTS = (
 )
 ORDER_KEYED = ("order_headers", "order_items", "order_payments", "order_reviews")
 VERSION_SCHEMA = "order_id string"
+PUBLICATIONS = "reached bigint, folder string"
 
 
 def _declared(table: str) -> StructType:
@@ -61,55 +67,73 @@ def refresh_fact(spark: SparkSession, state: str, batch: dict[str, DataFrame], b
     if log.is_committed(batch_id):
         return
     attempt = log.new_attempt()
-    names = list(_declared(t).fieldNames() for t in FACT_INPUTS)
     new = {
-        t: conform(batch[t], t).select(*cols) if t in batch else _empty(spark, t)
-        for t, cols in zip(FACT_INPUTS, names)
-    }
-    for t in FACT_INPUTS:
-        if t in batch:
-            log.append(f"raw_{t}", new[t], batch_id, attempt)
-    stored = {
-        t: log.read(f"raw_{t}", _declared(t), before=batch_id).drop("batch_id").unionByName(new[t])
+        t: conform(batch[t], t).select(*_declared(t).fieldNames()) if t in batch else _empty(spark, t)
         for t in FACT_INPUTS
     }
-
-    categories = new["category_translation"].select("product_category_name")
-    changed_products = (
-        new["products"]
-        .select("product_id")
-        .unionByName(stored["products"].join(categories, "product_category_name", "left_semi").select("product_id"))
-        .distinct()
-    )
-    changed = _ids(
-        [new[t].select("order_id") for t in ORDER_KEYED]
-        + [
-            stored["order_items"].join(changed_products, "product_id", "left_semi").select("order_id"),
-            stored["order_headers"]
-            .join(new["customers"].select("customer_id"), "customer_id", "left_semi")
-            .select("order_id"),
-        ]
-    )
-
-    def only_changed(t: str) -> DataFrame:
-        return stored[t].join(changed, "order_id", "left_semi")
-
-    rebuilt = facts.build_order_fact(
-        cleaning.clean_orders(only_changed("order_headers")),
-        only_changed("order_items"),
-        cleaning.clean_products(stored["products"], stored["category_translation"]),
-        stored["customers"],
-        only_changed("order_payments"),
-        only_changed("order_reviews"),
-    )
-    log.append("fact", rebuilt, batch_id, attempt, partition_by=["year"])
-    log.append("versions", changed, batch_id, attempt)
+    for t in batch:
+        log.append(f"raw_{t}", new[t], batch_id, attempt, by_order=t in ORDER_KEYED)
+
+    def stored(t: str, parts: list[int] | None = None) -> DataFrame:
+        old = log.read(f"raw_{t}", _declared(t), other_than=batch_id, parts=parts)
+        return old.drop("batch_id", "position").unionByName(new[t])
+
+    changed = [new[t].select("order_id") for t in ORDER_KEYED if t in batch]
+    if "products" in batch or "category_translation" in batch:
+        categories = new["category_translation"].select("product_category_name")
+        renamed = stored("products").join(categories, "product_category_name", "left_semi")
+        products = new["products"].select("product_id").unionByName(renamed.select("product_id")).distinct()
+        changed.append(stored("order_items").join(products, "product_id", "left_semi").select("order_id"))
+    if "customers" in batch:
+        customers = new["customers"].select("customer_id")
+        changed.append(stored("order_headers").join(customers, "customer_id", "left_semi").select("order_id"))
+    if changed:
+        log.append("versions", _ids(changed), batch_id, attempt)
+        ids = log.written("versions", VERSION_SCHEMA, attempt)
+        parts = parts_of(ids)
+
+        def only_changed(t: str) -> DataFrame:
+            return stored(t, parts).join(ids, "order_id", "left_semi")
+
+        rebuilt = facts.build_order_fact(
+            cleaning.clean_orders(only_changed("order_headers")),
+            only_changed("order_items"),
+            cleaning.clean_products(stored("products"), stored("category_translation")),
+            stored("customers"),
+            only_changed("order_payments"),
+            only_changed("order_reviews"),
+        )
+        log.append("fact", rebuilt, batch_id, attempt)
     log.commit(batch_id, attempt)
 
 
+def _last_published(log: BatchLog) -> tuple[DataFrame, int]:
+    """The last published table and the position it reaches; an empty one before the first."""
+    schema = StructType.fromDDL(facts.FACT_SCHEMA_DDL)
+    last = log.stored("publications", StructType.fromDDL(PUBLICATIONS)).orderBy(F.desc("reached"), "folder").first()
+    if last is None:
+        return log.spark.createDataFrame([], schema), 0
+    return log.stored(last["folder"], schema), last["reached"]
+
+
 def current_fact(spark: SparkSession, state: str) -> DataFrame:
     """The refreshed fact table: each order's rows from its latest version."""
     log = BatchLog(spark, state)
-    latest = log.read("versions", VERSION_SCHEMA).groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-    rows = log.read("fact", facts.FACT_SCHEMA_DDL)
-    return rows.join(latest, ["order_id", "batch_id"], "inner").select(*facts.FACT_COLUMNS)
+    base, reached = _last_published(log)
+    versions = log.read("versions", VERSION_SCHEMA, after=reached)
+    latest = versions.groupBy("order_id").agg(F.max("position").alias("position"))
+    rows = log.read("fact", facts.FACT_SCHEMA_DDL, after=reached).join(latest, ["order_id", "position"])
+    unchanged = base.join(latest, "order_id", "left_anti")
+    return unchanged.select(*facts.FACT_COLUMNS).unionByName(rows.select(*facts.FACT_COLUMNS))
+
+
+def publish_fact(spark: SparkSession, state: str) -> DataFrame:
+    """Store the refreshed fact as a new table by ``year``, and return that table.
+
+    A batch that is committed meanwhile may be in it or not; the next reader adds it either way.
+    """
+    log = BatchLog(spark, state)
+    reached, folder = log.last_position(), f"published/{uuid.uuid4().hex}"
+    fact = write_parquet(current_fact(spark, state), f"{log.root}/{folder}", ["year"])
+    spark.createDataFrame([(reached, folder)], PUBLICATIONS).write.mode("append").parquet(f"{log.root}/publications")
+    return fact.select(*facts.FACT_COLUMNS)

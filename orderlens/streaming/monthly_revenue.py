@@ -13,8 +13,8 @@ batches stored:
 
 The changes go to a ``BatchLog``; the current result is their sum per month. Late rows need no
 watermark: a payment arriving before its order waits in the stored payments, and an order
-arriving months late still counts in its purchase month. Each batch touches only the stored
-rows of the orders it mentions (semi-joins), and a replayed batch is ignored by readers.
+arriving months late still counts in its purchase month. Each batch reads only the folders that hold
+the orders it mentions, and a replayed batch is ignored by readers.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.columns import month_key
 from orderlens.operators.cleaning import delivered_orders
-from orderlens.streaming.changelog import BatchLog
+from orderlens.streaming.changelog import BatchLog, parts_of
 from orderlens.streaming.sources import export_stream
 
 MONEY = "decimal(18,2)"
@@ -73,10 +73,13 @@ def process_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
         pays_b = batch.where(F.col("kind") == "payment").select(*PAYMENT_COLUMNS).distinct()
         touched = pairs_b.select("order_id").unionByName(pays_b.select("order_id")).distinct()
 
-        old_pairs = log.read("pairs", PAIR_SCHEMA, before=batch_id).drop("batch_id")
-        old_pairs = old_pairs.join(touched, "order_id", "left_semi").distinct()
-        old_pays = log.read("payments", PAYMENT_SCHEMA, before=batch_id).drop("batch_id")
-        old_pays = old_pays.join(touched, "order_id", "left_semi").distinct()
+        parts = parts_of(touched)
+
+        def stored(table: str, schema: str) -> DataFrame:
+            rows = log.read(table, schema, other_than=batch_id, parts=parts).drop("batch_id", "position")
+            return rows.join(touched, "order_id", "left_semi").distinct()
+
+        old_pairs, old_pays = stored("pairs", PAIR_SCHEMA), stored("payments", PAYMENT_SCHEMA)
 
         new_pairs = _anti(pairs_b, old_pairs, ["order_id", "month_year"])
         new_pays = _anti(pays_b, old_pays, PAYMENT_COLUMNS)
@@ -100,8 +103,8 @@ def process_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
             .groupBy("month_year")
             .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("orders").alias("orders"))
         )
-        log.append("pairs", new_pairs, batch_id, attempt)
-        log.append("payments", new_pays, batch_id, attempt)
+        log.append("pairs", new_pairs, batch_id, attempt, by_order=True)
+        log.append("payments", new_pays, batch_id, attempt, by_order=True)
         log.append("deltas", deltas, batch_id, attempt)
         log.commit(batch_id, attempt)
     finally:

@@ -1,5 +1,6 @@
 """Replays and half-finished batches change nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, facts
@@ -64,3 +65,38 @@ def test_fact_refresh_replay_equals_batch_fact(spark, root):
     batch_fact = jobs.order_fact(spark, folder)
     assert refreshed.exceptAll(batch_fact).count() == 0
     assert batch_fact.exceptAll(refreshed).count() == 0
+
+
+def test_fact_refresh_out_of_order_with_publications(spark, root):
+    folder = f"{root}/odd"
+    state = new_table_path(spark, "refresh-order")
+
+    def batch(b, tables=fact_refresh.FACT_INPUTS):
+        out = {}
+        for t in tables:
+            df = spark.read.parquet(f"{folder}/{t}.parquet")
+            out[t] = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == (b + len(t)) % 3)
+        return out
+
+    def same(a, b):
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    fact_refresh.refresh_fact(spark, state, batch(2), 2)
+    fact_refresh.publish_fact(spark, state)
+    fact_refresh.refresh_fact(spark, state, batch(0), 0)
+    # The last batch's dimension rows arrive on their own, after its orders.
+    dimensions = ("customers", "products", "category_translation")
+    fact_refresh.refresh_fact(spark, state, batch(1, fact_refresh.ORDER_KEYED), 7)
+    fact_refresh.refresh_fact(spark, state, batch(1, dimensions), 1)
+    want = jobs.order_fact(spark, folder)
+    assert same(fact_refresh.current_fact(spark, state), want)
+    published = fact_refresh.publish_fact(spark, state)
+    assert same(published, want)
+    assert same(fact_refresh.current_fact(spark, state), want)
+
+
+def test_unreadable_log_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        BatchLog(spark, str(tmp_path)).last_position()
