@@ -808,6 +808,90 @@ SELECT 'segment', Segment, COUNT(customer_unique_id) FROM x_seg LEFT JOIN rfm US
 )
 
 
+def _micros(start: str, end: str) -> str:
+    return f"date_diff('microsecond', {start}, {end})"
+
+
+_TAKEN = _micros("order_purchase_timestamp", "order_delivered_customer_date")
+
+# The shortest whole number of days is searched among all candidates up to the slowest order.
+DELIVERY_PROMISES_SQL = _with(f"""
+x_route AS (
+  SELECT DISTINCT o.*, seller_state, customer_state
+  FROM orders_clean o JOIN customers USING (customer_id) JOIN items USING (order_id) JOIN sellers USING (seller_id)),
+x_sum AS (
+  SELECT seller_state, customer_state, COUNT(*) AS orders,
+         COUNT(*) FILTER (order_delivered_customer_date <= order_estimated_delivery_date) AS on_time_orders,
+         CAST(SUM({_micros('order_purchase_timestamp', 'order_estimated_delivery_date')}) AS DOUBLE)
+           / COUNT(*) / 86400000000.0 AS promised_days
+  FROM x_route GROUP BY ALL)
+SELECT *, (SELECT CAST(MIN(d) AS INTEGER) FROM range(0, 1000) c(d)
+           WHERE s.on_time_orders > 0 AND s.on_time_orders <= (
+             SELECT COUNT(*) FROM x_route r WHERE r.seller_state = s.seller_state
+               AND r.customer_state = s.customer_state AND {_TAKEN} <= d * 86400000000)) AS possible_days
+FROM x_sum s
+""")
+
+FREE_SHIPPING_OFFER_SQL = _with("""
+x_order AS (SELECT order_id, SUM(price) AS goods, SUM(freight_value) AS freight FROM items
+            WHERE order_id IN (SELECT order_id FROM orders_clean) GROUP BY order_id)
+SELECT min_spend, COUNT(*) FILTER (goods >= min_spend) AS orders_reaching,
+       CAST(COALESCE(SUM(freight) FILTER (goods >= min_spend), 0) AS DOUBLE) AS freight_waived,
+       COUNT(*) FILTER (goods < min_spend) AS orders_below,
+       COUNT(*) FILTER (goods < min_spend AND goods + freight >= min_spend) AS orders_tempted
+FROM (VALUES (120), (150)) v(min_spend) CROSS JOIN x_order GROUP BY min_spend
+""")
+
+WAREHOUSE_SITES_SQL = _with(f"""
+x_unit AS (
+  SELECT customer_state, seller_state = customer_state AS is_local, CAST(freight_value AS DOUBLE) AS freight,
+         {_TAKEN} / 86400000000.0 AS days
+  FROM orders_clean JOIN items USING (order_id) JOIN customers USING (customer_id) JOIN sellers USING (seller_id)),
+x_usual AS (SELECT AVG(freight) AS f, AVG(days) AS d FROM x_unit WHERE is_local)
+SELECT customer_state, COUNT(*) FILTER (is_local) AS local_units, COUNT(*) FILTER (NOT is_local) AS remote_units,
+       AVG(freight) FILTER (NOT is_local) AS remote_freight,
+       COALESCE(SUM(freight - f) FILTER (NOT is_local), CASE WHEN any_value(f) IS NOT NULL THEN 0 END) AS freight_saving,
+       AVG(days) FILTER (NOT is_local) - any_value(d) AS days_saving
+FROM x_unit CROSS JOIN x_usual GROUP BY customer_state
+""")
+
+UNREALISED_REVENUE_SQL = _with("""
+x_input AS (
+  SELECT order_id, order_purchase_timestamp AS bought, order_delivered_customer_date AS delivered FROM orders_clean
+  UNION ALL SELECT order_id, order_purchase_timestamp, NULL FROM order_headers
+  WHERE order_status IN ('shipped', 'processing', 'invoiced', 'created')),
+x_order AS (SELECT order_id, MIN(bought)::DATE AS opened, COALESCE(MIN(delivered)::DATE, DATE '9999-01-01') AS closed
+            FROM x_input GROUP BY order_id),
+x_day AS (SELECT unnest(generate_series(MIN(bought)::DATE, MAX(bought)::DATE, INTERVAL 1 DAY))::DATE AS day FROM x_input)
+SELECT day, COUNT(o.order_id) AS open_orders, CAST(COALESCE(SUM(order_total), 0) AS DOUBLE) AS open_revenue
+FROM x_day LEFT JOIN x_order o ON opened <= day AND day < closed LEFT JOIN totals USING (order_id) GROUP BY day
+""")
+
+STOCK_FORECAST_SQL = _with("""
+x_unit AS (
+  SELECT product_category_name_english AS category, placed
+  FROM items JOIN products_clean USING (product_id)
+  JOIN (SELECT order_id, MIN(order_purchase_timestamp) AS placed FROM order_headers GROUP BY order_id) USING (order_id)
+  WHERE placed < TIMESTAMP '2018-07-01')
+SELECT category AS product_category_name_english,
+       COALESCE((SELECT COUNT(*) FROM x_unit WHERE placed >= TIMESTAMP '2018-06-01')
+         * CAST(COUNT(*) FILTER (placed >= TIMESTAMP '2017-07-01') AS DOUBLE)
+         / NULLIF((SELECT COUNT(*) FROM x_unit WHERE placed >= TIMESTAMP '2017-07-01'), 0), 0) AS expected_units
+FROM x_unit GROUP BY category
+""")
+
+REACTIVATION_LIST_SQL = _rfm(""",x_unit AS (
+  SELECT customer_unique_id, product_category_name_english, order_id, order_item_id, i.product_id, seller_id,
+         shipping_limit_date, price, freight_value, MAX(order_purchase_timestamp) AS bought
+  FROM orders_clean JOIN customers USING (customer_id) JOIN items i USING (order_id) JOIN products_clean USING (product_id)
+  GROUP BY ALL)
+SELECT customer_unique_id, Segment, Monetary, product_category_name_english, COUNT(u.order_id) AS units,
+       MAX(bought) AS last_bought
+FROM rfm LEFT JOIN x_unit u USING (customer_unique_id)
+WHERE Segment IN ('At Risk', 'Lost') GROUP BY ALL
+""")
+
+
 # Statement per job name, for the jobs whose result SQL can state exactly.
 EQUIVALENT_SQL: dict[str, str] = {
     "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
@@ -879,4 +963,10 @@ EQUIVALENT_SQL: dict[str, str] = {
     "seller_scorecard": SELLER_SCORECARD_SQL,
     "repeat_purchase_cohorts": REPEAT_PURCHASE_COHORTS_SQL,
     "segment_movement": SEGMENT_MOVEMENT_SQL,
+    "delivery_promises": DELIVERY_PROMISES_SQL,
+    "free_shipping_offer": FREE_SHIPPING_OFFER_SQL,
+    "warehouse_sites": WAREHOUSE_SITES_SQL,
+    "unrealised_revenue": UNREALISED_REVENUE_SQL,
+    "stock_forecast": STOCK_FORECAST_SQL,
+    "reactivation_list": REACTIVATION_LIST_SQL,
 }

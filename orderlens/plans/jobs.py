@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import (
     baskets,
     cleaning,
+    decisions,
     delivery_risk,
     distributions,
     exploration,
@@ -534,6 +535,52 @@ def late_delivery_risk(spark: SparkSession, folder: str, since: str = "2018-07-0
     return delivery_risk.score(spark, model, newer, t)
 
 
+# --- decisions -------------------------------------------------------------------------------
+
+
+def delivery_promises(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_items", "customers", "sellers"])
+    return decisions.delivery_promises(
+        cleaning.clean_orders(t["order_headers"]), t["order_items"], t["customers"], t["sellers"]
+    )
+
+
+def warehouse_sites(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_items", "customers", "sellers"])
+    return decisions.warehouse_sites(
+        cleaning.clean_orders(t["order_headers"]), t["order_items"], t["customers"], t["sellers"]
+    )
+
+
+def free_shipping_offer(spark: SparkSession, folder: str, min_spends=(120, 150)) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_items"])
+    return decisions.free_shipping_offer(cleaning.clean_orders(t["order_headers"]), t["order_items"], min_spends)
+
+
+def unrealised_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_payments"])
+    return decisions.unrealised_revenue(t["order_headers"], reports.order_totals(t["order_payments"]))
+
+
+def stock_forecast(spark: SparkSession, folder: str, month: str = "2018-07") -> DataFrame:
+    t = load_raw_tables(spark, folder, ["order_headers", "order_items", "products", "category_translation"])
+    products = cleaning.clean_products(t["products"], t["category_translation"])
+    return decisions.stock_forecast(t["order_headers"], t["order_items"], products, month)
+
+
+def reactivation_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the campaign list of people to win back."""
+    t = load_raw_tables(spark, folder, FACT_TABLES)
+    found = decisions.reactivation_list(
+        rfm_table(spark, folder),
+        cleaning.clean_orders(t["order_headers"]),
+        t["order_items"],
+        t["customers"],
+        cleaning.clean_products(t["products"], t["category_translation"]),
+    )
+    return write_parquet(found, new_table_path(spark, "reactivation_list"))
+
+
 # --- CSV exports ----------------------------------------------------------------------------
 
 
