@@ -197,7 +197,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, coverage_limit:
 
     Hit words go, with what stands between them; a document of which more than
     ``coverage_limit`` of the words are hit goes as a whole. Others stay as they are. A column
-    ``n_chars``, if there is one, follows the text.
+    ``n_chars``, if there is one, follows the text, and one called ``found`` is dropped.
     """
     found = find_contamination(docs, benchmark)
     hit = F.aggregate("found.hits", F.lit(0).cast("long"), lambda n, h: n + h["stop"] - h["start"])

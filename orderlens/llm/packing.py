@@ -87,7 +87,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     The lengths in a sequence add up to at most ``capacity``, with offsets gapless from 0. Rows
     are told apart by place, so repeated rows and null ids are packed like any others; columns
-    that are already called ``sequence_id`` or ``offset`` are replaced. No pieces: no rows.
+    that are already called ``sequence_id`` or ``offset`` are replaced, and one called ``closed`` is
+    dropped. No pieces: no rows.
     """
     spark = pieces.sparkSession
     first = pieces.drop("sequence_id", "offset").withColumns(

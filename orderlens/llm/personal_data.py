@@ -215,7 +215,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become one, called after the first. Texts without any stay as they are; a
-    column ``n_chars``, if there is one, follows the text.
+    column ``n_chars``, if there is one, follows the text, and one called ``spans`` is dropped.
     """
     found = find_personal_data(docs)
 

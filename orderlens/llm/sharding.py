@@ -57,12 +57,17 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Put every row of ``df`` into a random ``shard``, at a random ``slot`` (gapless from 0).
 
     Shard sizes differ by at most one row. All orders are equally likely, whatever the order,
-    repeats or nulls of the input. Columns already called ``shard`` or ``slot`` are replaced.
+    repeats or nulls of the input. Columns already called ``shard`` or ``slot`` are replaced; all
+    others stay, whatever their names.
     An empty table stays empty. The driver holds one number for each partition and shard.
     """
     spark = df.sparkSession
-    drawn = df.drop("shard", "slot").withColumns(
-        {"_from": F.spark_partition_id(), "_order": F.rand(seed), "_place": F.rand(seed + 1)}
+    # The caller's columns travel inside one, so that no name can clash.
+    drawn = df.select(
+        F.struct(*[df[f"`{c}`"] for c in df.columns if c not in ("shard", "slot")]).alias("row"),
+        F.spark_partition_id().alias("_from"),
+        F.rand(seed).alias("_order"),
+        F.rand(seed + 1).alias("_place"),
     )
     rows = write_parquet(drawn, new_table_path(spark, "sharding"))
     counts = sorted((r["_from"], r["count"]) for r in rows.groupBy("_from").count().toLocalIterator())
@@ -91,6 +96,5 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return (
         dealt.withColumn("_n", F.row_number().over(within))
         .join(starts, ["shard", "_block"])
-        .withColumn("slot", F.col("_start") + F.col("_n") - 1)
-        .drop("_block", "_place", "_start", "_n")
+        .select("row.*", "shard", (F.col("_start") + F.col("_n") - 1).alias("slot"))
     )

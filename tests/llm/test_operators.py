@@ -105,6 +105,17 @@ def test_shards_have_exact_sizes_and_slots(docs):
     assert {len(s) for s in slots.values()} == {7, 8} and len({r["doc_id"] for r in placed}) == 50
 
 
+def test_sharding_keeps_columns_of_any_name(spark):
+    schema = "doc_id long, _start string, _n int, row string, _from string, shard string"
+    rows = [(i % 5, f"s{i}", i, None, "x", "old") for i in range(40)]
+    placed = sharding.shuffle_into_shards(spark.createDataFrame(rows, schema), 3)
+    assert placed.columns == ["doc_id", "_start", "_n", "row", "_from", "shard", "slot"]
+    found = placed.collect()
+    assert sorted(tuple(r)[:5] for r in found) == sorted(r[:5] for r in rows)
+    assert {r["shard"] for r in found} == {0, 1, 2} and len({(r["shard"], r["slot"]) for r in found}) == 40
+    assert sharding.shuffle_into_shards(spark.createDataFrame([], schema), 3).count() == 0
+
+
 def test_hypergeometric_has_the_right_mean_and_support():
     draw = np.random.default_rng(1)
     found = [sharding.hypergeometric(draw, 30, 70, 20) for _ in range(4000)]
