@@ -175,45 +175,43 @@ def dedup_counts(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
     )
 
 
-def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """All findings in long form: (table_name, check, column_name, value)."""
-    # One aggregate per table gives its rows and every column's nulls.
-    prof = schema_profile(tables)
-    none = F.lit(None).cast("string").alias("column_name")
-    rows = prof.where(F.col("position") == 1).select(
-        "table_name", F.lit("rows").alias("check"), none, F.col("row_count").alias("value")
-    )
-    cols = prof.groupBy("table_name").agg(F.count("*").alias("value")).select(
-        "table_name", F.lit("columns").alias("check"), none, F.col("value").cast("bigint")
-    )
-    nulls = prof.where(F.col("row_count") > F.col("non_null")).select(
-        "table_name",
-        F.lit("nulls").alias("check"),
-        "column_name",
-        (F.col("row_count") - F.col("non_null")).alias("value"),
-    )
-    dups = duplicate_count(tables).select(
-        "table_name", F.lit("duplicates").alias("check"), none, F.col("duplicate_rows").alias("value")
-    )
-    neg = negative_counts(tables["order_payments"], tables["order_items"]).select(
-        F.when(F.col("measure") == "payment_value", F.lit("order_payments"))
-        .otherwise(F.lit("order_items"))
-        .alias("table_name"),
-        F.lit("negative").alias("check"),
-        F.col("measure").alias("column_name"),
-        F.col("negative_count").alias("value"),
-    )
-    rng = review_score_range(tables["order_reviews"])
-    mins = rng.where(F.col("min_score").isNotNull()).select(
-        F.lit("order_reviews").alias("table_name"),
-        F.lit("min").alias("check"),
-        F.lit("review_score").alias("column_name"),
-        F.col("min_score").cast("bigint").alias("value"),
-    )
-    maxs = rng.where(F.col("max_score").isNotNull()).select(
-        F.lit("order_reviews").alias("table_name"),
-        F.lit("max").alias("check"),
-        F.lit("review_score").alias("column_name"),
-        F.col("max_score").cast("bigint").alias("value"),
+def table_findings(name: str, df: DataFrame) -> DataFrame:
+    """Every audit finding of one table, from a single read.
+
+    Equal rows are counted first, combined before the shuffle; all findings then follow from the
+    distinct rows and their numbers of copies.
+    """
+    cols = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    distinct = df.toDF(*cols.values()).groupBy(*cols.values()).agg(F.count("*").alias("copies"))
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    rows = rows_where(F.lit(True))
+    found = [("rows", None, rows), ("columns", None, F.lit(len(cols))), ("duplicates", None, rows - F.count("*"))]
+    found += [("nulls", c, F.nullif(rows_where(F.col(i).isNull()), F.lit(0))) for c, i in cols.items()]
+    found += [("negative", c, rows_where(F.col(cols[c]) < 0)) for t, c in NEGATIVE_CHECKS if t == name]
+    if name == "order_reviews":
+        score = F.col(cols["review_score"])
+        found += [("min", "review_score", F.min(score)), ("max", "review_score", F.max(score))]
+    entries = [
+        F.struct(
+            F.lit(check).alias("check"),
+            F.lit(column).cast("string").alias("column_name"),
+            value.cast("bigint").alias("value"),
+        )
+        for check, column, value in found
+    ]
+    return (
+        distinct.agg(F.array(*entries).alias("found"))
+        .select(F.lit(name).alias("table_name"), F.inline("found"))
+        .where(F.col("value").isNotNull())
     )
-    return union_all([rows, cols, nulls, dups, neg, mins, maxs])
+
+
+def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """All findings in long form: (table_name, check, column_name, value).
+
+    Columns without nulls and the score range of a table without scores are left out.
+    """
+    return union_all([table_findings(n, df) for n, df in tables.items()])

@@ -167,3 +167,19 @@ def test_order_stays_when_its_items_disappear(spark):
     assert [r["product_id"] for r in _fact(t).collect()] == ["p"]
     t["order_items"] = t["order_items"].where("false")
     assert [r["product_id"] for r in _fact(t).collect()] == [None]
+
+
+def test_order_without_an_id_stays_and_joins_nothing(spark):
+    order = ("c1", "delivered", T, T, T, D, E)
+    t = _tables(
+        spark,
+        [("o1", *order), (None, *order)],
+        [("o1", 1, "p", "s", T, 1.0, 1.0), (None, 1, "p", "s", T, 1.0, 1.0)],
+        [(None, 1, "voucher", 1, 5.0)],
+        [],
+        [("c1", "u1", 1000, "city", "ST")],
+        [_product("p", "cama")],
+        [],
+    )
+    rows = {(r["order_id"], r["product_id"], r["payment_value"], r["customer_city"]) for r in _fact(t).collect()}
+    assert rows == {("o1", "p", None, "city"), (None, None, None, "city")}

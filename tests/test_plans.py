@@ -43,3 +43,34 @@ def test_year_filter_prunes_stored_fact(spark, root):
 def test_person_scores_use_no_window(spark, root):
     plan = _plan(jobs.rfm_table(spark, f"{root}/sf0.001"))
     assert "Window" not in plan
+
+
+def _final_scans(df, table: str) -> list[str]:
+    """Scans of ``table`` in the plan that ran; a reused shuffle counts once."""
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    return [line for line in plan.split("\n") if "FileScan" in line and f"{table}.parquet" in line]
+
+
+@pytest.mark.parametrize("name", ["top_cities", "payment_type_counts"])
+def test_reports_read_orders_and_items_once(spark, root, name):
+    # Without broadcasts, as on large tables.
+    sizes = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for s in sizes:
+        spark.conf.set(s, "-1")
+    try:
+        report = getattr(jobs, name)(spark, f"{root}/sf0.001")
+        orders = _final_scans(report, "order_headers")
+        items = _final_scans(report, "order_items")
+    finally:
+        for s in sizes:
+            spark.conf.unset(s)
+    # Orders without an id are read apart, by a filter that file statistics answer.
+    assert len([s for s in orders if ",IsNull(order_id)" not in s.replace(" ", "")]) == 1, orders
+    assert len(items) == 1
+
+
+def test_audit_reads_each_table_once(spark, root):
+    audit = jobs.data_quality_audit(spark, f"{root}/sf0.001")
+    for table in ("order_headers", "order_items", "order_payments", "order_reviews", "customers", "products"):
+        assert len(_final_scans(audit, table)) == 1, table
