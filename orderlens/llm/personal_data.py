@@ -4,6 +4,9 @@ Patterns find mentions in full form. A skip-chain conditional random field then
 other tokens with digits or an ``@``: neighbours in a text share a potential, and so do distant
 mentions with the same digits or name, so that a number found once in full is also found where
 it stands in short. Messages pass along both kinds of links until each document's labels agree.
+
+Disguised forms (``jane at example dot org``) take part too. Clear ones count as personal data
+unless the field speaks against it; the others only where the field ties them to something known.
 """
 
 from __future__ import annotations
@@ -16,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import batch_of, map_rows, texts
+from orderlens.llm.disguises import Disguise, disguises, luhn
 
 KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
+CLEAR = 0.9  # how likely a clear disguise is what it reads as, before the field is asked
 AT_REST = 1e-4  # the largest change of a message that counts as none
 SPAN_TYPE = "array<struct<kind: string, start: bigint, stop: bigint, pattern: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("pattern", pa.bool_())]))
@@ -35,12 +40,6 @@ _NOT_DIGIT = re.compile(r"[^0-9]")
 _EDGES = ".,;:!?()[]{}<>\"'|*#$%&"
 
 
-def luhn(digits: str) -> bool:
-    """Whether a card number's check digit is right."""
-    doubled = [sum(divmod(2 * int(d), 10)) for d in digits[-2::-2]]
-    return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
-
-
 def _emails(text: str):
     free, at = 0, text.find("@")
     while at >= 0:
@@ -99,6 +98,29 @@ def mentions(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def with_disguises(found: list[tuple[int, int, int]], text: str) -> tuple[list[tuple[int, int, int]], dict[int, Disguise]]:
+    """``found`` with the disguised forms of ``text``, and those forms by their place in the list.
+
+    Forms that overlap a mention in full form are left out; other tokens give way to them.
+    """
+    full, forms, n = [m for m in found if m[2] != OTHER], [], 0
+    for d in disguises(text):
+        while n < len(full) and full[n][1] <= d.start:
+            n += 1
+        if n == len(full) or full[n][0] >= d.stop:
+            forms.append(d)
+    if not forms:
+        return found, {}
+    kept, n = [(d.start, d.stop, OTHER, d) for d in forms], 0
+    for a, b, k in found:
+        while n < len(forms) and forms[n].stop <= a:
+            n += 1
+        if k != OTHER or n == len(forms) or forms[n].start >= b:
+            kept.append((a, b, k, None))
+    kept.sort(key=lambda m: m[:3])
+    return [m[:3] for m in kept], {i: m[3] for i, m in enumerate(kept) if m[3]}
+
+
 class LabelField:
     """The field's potentials, as logarithms."""
 
@@ -119,17 +141,22 @@ class LabelField:
 
     def label(self, text: str) -> list[tuple[int, int, int, bool]]:
         """Kind, start, end and whether a pattern found it, of each mention in ``text``."""
-        found = mentions(text)
-        if all(k == OTHER for _, _, k in found):
+        found, forms = with_disguises(mentions(text), text)
+        if all(k == OTHER for _, _, k in found) and not any(d.clear for d in forms.values()):
             return []  # nothing to agree with
-        own = np.array([np.exp(self.unary[_shape(text[a:b])]) if k == OTHER else np.eye(OTHER + 1)[k] for a, b, k in found])
+        plain = [forms[i].plain if i in forms else text[a:b] for i, (a, b, _) in enumerate(found)]
+        own = np.array([np.exp(self.unary[_shape(plain[i])]) if k == OTHER else np.eye(OTHER + 1)[k] for i, (_, _, k) in enumerate(found)])
+        for i, d in forms.items():
+            if d.clear:
+                own[i] = (1 - CLEAR) / OTHER
+                own[i, KINDS.index(d.kind)] = CLEAR
         sure = np.array([k != OTHER for _, _, k in found])
         # Links: each mention to the one before it, and to the last one and the first full one of
         # the same name.
         links, last, full = [(i - 1, i, self.near) for i in range(1, len(found))], {}, {}
-        names = [_name(text[a:b]) for a, b, _ in found]
+        names = [_name(p) for p in plain]
         for i, (_, _, k) in enumerate(found):
-            if k != OTHER:
+            if k != OTHER or (i in forms and forms[i].clear):
                 full.setdefault(names[i], i)
         for i, name in enumerate(names):
             links += [(j, i, self.far) for j in {last.get(name, i), full.get(name, i)} - {i}]
