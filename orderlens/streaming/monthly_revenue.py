@@ -6,7 +6,8 @@ orders them. Each micro-batch (``foreachBatch``) keeps what is new against what
 batches stored:
 
 * new (order, month) pairs of cleaned orders, and new distinct payment rows (whole-row repeats
-  arriving later are dropped against the stored rows);
+  arriving later are dropped against the stored rows; null equals null, and rows that differ
+  only in a column beyond the declared ones are different payments);
 * the revenue change of each month: a new pair brings its order's whole total (payments
   stored earlier or arriving now), and a new payment of an order whose pair is already stored
   adds its value; an order counts once in a month, when it is first both known and paid.
@@ -19,24 +20,28 @@ the orders it mentions, and a replayed batch is ignored by readers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.columns import month_key
 from orderlens.operators.cleaning import delivered_orders
+from orderlens.sources.schemas import column_names
 from orderlens.streaming.changelog import BatchLog, parts_of
 from orderlens.streaming.sources import export_stream
 
 MONEY = "decimal(18,2)"
-PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]
 PAIR_SCHEMA = "order_id string, month_year string"
 PAYMENT_TYPES = [
     ("payment_sequential", "int"),
     ("payment_type", "string"),
     ("payment_installments", "int"),
     ("payment_value", "decimal(18,2)"),
+    ("further", "string"),  # digest of all columns beyond the declared ones; null without any
 ]
+PAYMENT_COLUMNS = ["order_id", *[c for c, _ in PAYMENT_TYPES]]
 PAYMENT_SCHEMA = "order_id string, " + ", ".join(f"{c} {t}" for c, t in PAYMENT_TYPES)
 DELTA_SCHEMA = "month_year string, revenue decimal(28,2), orders bigint"
 
@@ -49,17 +54,24 @@ def merged_stream(orders: DataFrame, payments: DataFrame) -> DataFrame:
         month_key().alias("month_year"),
         *[F.lit(None).cast(t).alias(c) for c, t in PAYMENT_TYPES],
     )
+    declared = column_names("order_payments")
+    others = [F.col(f"`{c}`") for c in payments.columns if c not in declared]
+    further = F.sha2(F.to_json(F.struct(*others)), 256) if others else F.lit(None).cast("string")
     pays = payments.select(
         F.lit("payment").alias("kind"),
         "order_id",
         F.lit(None).cast("string").alias("month_year"),
-        *[F.col(c) for c, _ in PAYMENT_TYPES],
+        *[F.col(c) for c in declared if c != "order_id"],
+        further.alias("further"),
     )
     return pairs.unionByName(pays)
 
 
 def _anti(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    return df.join(existing.select(*keys), keys, "left_anti")
+    """Rows of ``df`` that ``existing`` lacks; null equals null."""
+    old = existing.select(*[F.col(k).alias(f"old_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys]
+    return df.join(old, reduce(lambda a, b: a & b, same), "left_anti")
 
 
 def process_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, facts
+from orderlens.operators import cleaning, facts, reports
 from orderlens.plans import jobs
 from orderlens.sources import new_table_path
 from orderlens.sources.tables import read_raw_table
@@ -46,6 +46,23 @@ def test_monthly_revenue_batches_replayed_and_interrupted(spark, root):
     assert got == want
 
 
+def test_monthly_revenue_counts_repeats_as_the_batch_report_does(spark, root):
+    folder = f"{root}/sf0.001"
+    orders = read_raw_table(spark, folder, "order_headers")
+    payments = read_raw_table(spark, folder, "order_payments")
+    # Made up for the test: types go missing, and a receipt tells some equal payments apart.
+    payments = payments.withColumn("payment_type", F.when(F.col("payment_value") > 100, F.col("payment_type")))
+    again = payments.withColumn("receipt", F.when(F.col("payment_sequential") == 1, F.lit("second")))
+    payments = payments.withColumn("receipt", F.lit(None).cast("string"))
+    log = BatchLog(spark, new_table_path(spark, "revenue-repeats"))
+    for b, arriving in enumerate([payments, again, payments]):
+        monthly_revenue.process_batch(log, monthly_revenue.merged_stream(orders, arriving), b)
+    got = sorted(tuple(r) for r in monthly_revenue.current_monthly_revenue(spark, log.root).collect())
+    totals = reports.order_totals(payments.unionByName(again).unionByName(payments))
+    want = reports.order_grain_revenue(cleaning.clean_orders(orders), totals, years=())
+    assert got == sorted(tuple(r) for r in want.collect())
+
+
 def test_fact_refresh_replay_equals_batch_fact(spark, root):
     folder = f"{root}/sf0.001"
     state = new_table_path(spark, "refresh-replay")
