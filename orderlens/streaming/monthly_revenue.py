@@ -20,8 +20,6 @@ the orders it mentions, and a replayed batch is ignored by readers.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,60 +65,58 @@ def merged_stream(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return pairs.unionByName(pays)
 
 
-def _anti(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` that ``existing`` lacks; null equals null."""
-    old = existing.select(*[F.col(k).alias(f"old_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys]
-    return df.join(old, reduce(lambda a, b: a & b, same), "left_anti")
-
-
 def process_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     """Store one micro-batch's new pairs and payments and its revenue changes per month."""
     if log.is_committed(batch_id):
         return
-    batch = batch.persist()
+    arriving = batch.where(F.col("order_id").isNotNull()).persist()
+    known = None
     try:
         attempt = log.new_attempt()
-        pairs_b = batch.where(F.col("kind") == "order").select("order_id", "month_year").distinct()
-        pays_b = batch.where(F.col("kind") == "payment").select(*PAYMENT_COLUMNS).distinct()
-        touched = pairs_b.select("order_id").unionByName(pays_b.select("order_id")).distinct()
-
+        touched = arriving.select("order_id").distinct()
         parts = parts_of(touched)
 
-        def stored(table: str, schema: str) -> DataFrame:
+        def stored(table: str, schema: str, kind: str) -> DataFrame:
             rows = log.read(table, schema, other_than=batch_id, parts=parts).drop("batch_id", "position")
-            return rows.join(touched, "order_id", "left_semi").distinct()
-
-        old_pairs, old_pays = stored("pairs", PAIR_SCHEMA), stored("payments", PAYMENT_SCHEMA)
+            return rows.withColumn("kind", F.lit(kind))
 
-        new_pairs = _anti(pairs_b, old_pairs, ["order_id", "month_year"])
-        new_pays = _anti(pays_b, old_pays, PAYMENT_COLUMNS)
-
-        t_old = old_pays.groupBy("order_id").agg(F.sum("payment_value").alias("t_old"))
-        t_new = new_pays.groupBy("order_id").agg(F.sum("payment_value").alias("t_new"))
-        totals = t_old.join(t_new, "order_id", "full")
-
-        from_new_pairs = new_pairs.join(totals, "order_id", "inner").select(
-            "month_year",
-            (F.coalesce("t_old", F.lit(0).cast(MONEY)) + F.coalesce("t_new", F.lit(0).cast(MONEY))).alias("revenue"),
-            F.lit(1).cast("bigint").alias("orders"),
+        old = stored("payments", PAYMENT_SCHEMA, "payment").unionByName(
+            stored("pairs", PAIR_SCHEMA, "order"), allowMissingColumns=True
         )
-        from_new_pays = old_pairs.join(totals.where(F.col("t_new").isNotNull()), "order_id", "inner").select(
-            "month_year",
-            F.col("t_new").alias("revenue"),
-            F.when(F.col("t_old").isNull(), 1).otherwise(0).cast("bigint").alias("orders"),
+        # Each different row of the orders concerned once, new unless it was stored before.
+        known = (
+            arriving.withColumn("new", F.lit(True))
+            .unionByName(old.join(touched, "order_id", "left_semi").withColumn("new", F.lit(False)))
+            .groupBy(*arriving.columns)
+            .agg(F.min("new").alias("new"))
+            .persist()
+        )
+        pairs, pays = known.where(F.col("kind") == "order"), known.where(F.col("kind") == "payment")
+        log.append("pairs", pairs.where("new").select("order_id", "month_year"), batch_id, attempt, by_order=True)
+        log.append("payments", pays.where("new").select(*PAYMENT_COLUMNS), batch_id, attempt, by_order=True)
+
+        totals = pays.groupBy("order_id").agg(
+            F.sum(F.when(~F.col("new"), F.col("payment_value"))).alias("t_old"),
+            F.sum(F.when(F.col("new"), F.col("payment_value"))).alias("t_new"),
         )
+        none = F.lit(0).cast(MONEY)
         deltas = (
-            from_new_pairs.unionByName(from_new_pays)
+            pairs.join(totals, "order_id")
+            .where(F.col("new") | F.col("t_new").isNotNull())
+            .select(
+                "month_year",
+                (F.when(F.col("new"), F.coalesce("t_old", none)).otherwise(none) + F.coalesce("t_new", none)).alias("revenue"),
+                F.when(F.col("new") | F.col("t_old").isNull(), 1).otherwise(0).cast("bigint").alias("orders"),
+            )
             .groupBy("month_year")
             .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("orders").alias("orders"))
         )
-        log.append("pairs", new_pairs, batch_id, attempt, by_order=True)
-        log.append("payments", new_pays, batch_id, attempt, by_order=True)
         log.append("deltas", deltas, batch_id, attempt)
         log.commit(batch_id, attempt)
     finally:
-        batch.unpersist()
+        if known is not None:
+            known.unpersist()
+        arriving.unpersist()
 
 
 def start_monthly_revenue(
