@@ -36,8 +36,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of each document in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE_LENGTH)
+    """The training sequences: the token ids of each piece, whole sequences together and in order."""
+    packed = packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE_LENGTH)
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

@@ -134,10 +134,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
-    """Where each piece of each document lies in sequences of ``length`` tokens.
+    """Sequences of ``length`` tokens at most, as the pieces of documents that they consist of.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset; the ids themselves
-    are in ``token_pieces``.
+    Returns doc_id, piece, start, length, sequence_id, offset and ids (little-endian unsigned
+    32-bit): the ids of a sequence's pieces, joined by ``offset``, are the sequence.
     """
-    pieces = token_pieces(docs, tokenizer, length)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), length)
+    numbered = token_pieces(docs, tokenizer, length).withColumn("row", F.monotonically_increasing_id())
+    pieces = write_parquet(numbered, new_table_path(docs.sparkSession, "token_pieces"))
+    # Only the lengths go through the rounds of packing; the ids join their places at the end.
+    placed = pack(pieces.drop("ids"), length)
+    return placed.join(pieces.select("row", "ids"), "row").drop("row")

@@ -24,7 +24,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return packing.pack_documents(documents(spark, folder), tokenizer_path("word_bpe_49k.json"), SEQUENCE_LENGTH)
+    packed = packing.pack_documents(documents(spark, folder), tokenizer_path("word_bpe_49k.json"), SEQUENCE_LENGTH)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:

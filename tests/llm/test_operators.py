@@ -78,6 +78,17 @@ def test_packing_keeps_every_token_in_full_sequences(docs, rows):
     assert len(sequences) <= 1.05 * sum(p["length"] for p in packed) / 64 + 1
 
 
+def test_packed_sequences_hold_the_tokens(docs, rows):
+    packed = packing.pack_documents(docs.unionAll(docs), tokenizer("word_bpe_49k.json"), 64).collect()
+    assert all(len(p["ids"]) == 4 * p["length"] for p in packed)
+    for doc_id, text in rows.items():
+        want = [*whole_ids("word_bpe_49k.json", text), 0]
+        # Every document is there twice.
+        own = sorted((p["piece"], p["ids"]) for p in packed if p["doc_id"] == doc_id)
+        for copy in (own[::2], own[1::2]):
+            assert np.frombuffer(b"".join(i for _, i in copy), "<u4").tolist() == want
+
+
 def test_packing_of_no_pieces(docs):
     assert packing.pack_documents(docs.where("false"), tokenizer("word_bpe_49k.json"), 64).count() == 0
 
