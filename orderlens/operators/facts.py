@@ -123,17 +123,10 @@ def build_order_fact(
     order_rows = orders_clean.select(*ORDER_COLUMNS).join(
         customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id", "left"
     )
-    # Adaptive execution splits the many rows of one order on either side of an inner join, but
-    # not on the right of a left join; orders without items are therefore added apart. Both joins
-    # ask for an order id, so that they share one shuffle of the orders and one of the items;
-    # orders that have none are read by themselves, and file statistics rule out nearly all.
-    with_id = order_rows.where(F.col("order_id").isNotNull())
-    sold = with_id.join(item_rows, "order_id")
-    unsold = with_id.join(items.select("order_id"), "order_id", "left_anti").unionByName(
-        order_rows.where(F.col("order_id").isNull())
-    )
+    # All joins by order share one shuffle of each side. Finding the orders without items apart would
+    # read and shuffle orders, items and customers again, and then the wide rows once more.
     fact = (
-        sold.unionByName(unsold, allowMissingColumns=True)
+        order_rows.join(item_rows, "order_id", "left")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
     )

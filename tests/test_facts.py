@@ -1,4 +1,4 @@
-"""Cleaning, the fact table's grain and the skew-splitting join, on hand-built rows."""
+"""Cleaning, the fact table's grain and its joins, on hand-built rows."""
 
 from datetime import datetime
 

@@ -1,6 +1,7 @@
 """Plan shapes: no Python in the plans, pruned scans, pushed filters, no global windows."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -70,6 +71,23 @@ def test_reports_read_orders_and_items_once(spark, root, name):
     assert len(items) == 1
 
 
+def test_fact_reads_and_moves_each_table_once(spark, root):
+    sizes = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for s in sizes:
+        spark.conf.set(s, "-1")
+    try:
+        fact = jobs.order_fact(spark, f"{root}/sf0.001")
+        scans = {t: len(_final_scans(fact, t)) for t in jobs.FACT_TABLES}
+        plan = _plan(fact).split("== Initial Plan ==")[0]
+    finally:
+        for s in sizes:
+            spark.conf.unset(s)
+    assert scans == dict.fromkeys(jobs.FACT_TABLES, 1)
+    # Orders, items, payments and reviews each meet by order after one shuffle.
+    by_order = [line for line in plan.split("\n") if re.search(r"Exchange hashpartitioning\(order_id#\d+, \d+\)", line)]
+    assert len(by_order) == 4, by_order
+
+
 def test_audit_reads_each_table_once(spark, root):
     audit = jobs.data_quality_audit(spark, f"{root}/sf0.001")
     for table in ("order_headers", "order_items", "order_payments", "order_reviews", "customers", "products"):
