@@ -140,7 +140,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     32-bit): the ids of a sequence's pieces, joined by ``offset``, are the sequence.
     """
     numbered = token_pieces(docs, tokenizer, length).withColumn("row", F.monotonically_increasing_id())
-    pieces = write_parquet(numbered, new_table_path(docs.sparkSession, "token_pieces"))
+    # Token ids take more room than the texts did, unless they are compressed well.
+    pieces = write_parquet(numbered, new_table_path(docs.sparkSession, "token_pieces"), compression="zstd")
     # Only the lengths go through the rounds of packing; the ids join their places at the end.
     placed = pack(pieces.drop("ids"), length)
     return placed.join(pieces.select("row", "ids"), "row").drop("row")

@@ -35,13 +35,17 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/orderlens/tables/{name}/{uuid.uuid4().hex}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None
+) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the stored table, read back.
 
     Reading back cuts the lineage: later work on the result starts from the files rather
-    than recomputing the plan.
+    than recomputing the plan. ``compression`` is a Parquet codec; by default the session's.
     """
     writer = df.write.mode("errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -89,6 +89,12 @@ def test_packed_sequences_hold_the_tokens(docs, rows):
             assert np.frombuffer(b"".join(i for _, i in copy), "<u4").tolist() == want
 
 
+def test_stored_token_ids_are_well_compressed(docs):
+    files = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 64).inputFiles()
+    stored = [f for f in files if "/token_pieces/" in f]
+    assert stored and all(".zstd." in f for f in stored)
+
+
 def test_packing_of_no_pieces(docs):
     assert packing.pack_documents(docs.where("false"), tokenizer("word_bpe_49k.json"), 64).count() == 0
 
