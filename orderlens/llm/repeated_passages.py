@@ -26,15 +26,25 @@ _BASE = 0x9E3779B97F4A7C15
 WINDOWS_AT_ONCE = 400_000
 
 
+def _hashes(raw: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every stretch of ``length`` bytes, made of hashes of 1, 2, 4, ... bytes."""
+    sums, size, done = raw.astype("u8") + np.uint64(1), 1, 0
+    while True:
+        if length & size:
+            rest = sums[done:]
+            whole = whole[: len(rest)] * np.uint64(pow(_BASE, size, 2**64)) + rest if done else sums
+            done += size
+        if done == length:
+            return whole
+        sums = sums[:-size] * np.uint64(pow(_BASE, size, 2**64)) + sums[size:]
+        size *= 2
+
+
 def anchored_runs(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first and last start of the runs of windows that share an anchor."""
     if len(raw) < LENGTH:
         return np.empty(0, "u8"), np.empty(0, "i8"), np.empty(0, "i8")
-    # Hashes of 1, 2, 4, 8 and 16 bytes, each made of two of half its length; 16 and 4 make 20.
-    sums = {1: raw.astype("u8") + np.uint64(1)}
-    for n in (1, 2, 4, 8):
-        sums[2 * n] = sums[n][:-n] * np.uint64(pow(_BASE, n, 2**64)) + sums[n][n:]
-    hashes = sums[16][: len(raw) - ANCHOR + 1] * np.uint64(pow(_BASE, 4, 2**64)) + sums[4][16:]
+    hashes = _hashes(raw, ANCHOR)
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(_BASE)
     hashes ^= hashes >> np.uint64(29)
     # The smallest of the 31 hashes in each window, by doubling too.
@@ -80,25 +90,46 @@ def sorted_groups(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _removed(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int, int, int]]:
-    """Doc, part, start and stop of the stretches of each slice that a smaller doc has."""
+    """Doc, part, start and stop of the stretches of each slice that a smaller doc has.
+
+    However many windows the slices have, about ``WINDOWS_AT_ONCE`` are sorted at a time: they are
+    dealt into shares by a hash, and those of smaller docs come first, so that of the windows
+    already seen only the first of each kind is kept.
+    """
+    rows = sorted(rows, key=lambda r: r[0])
     doc = np.array([r[0] for r in rows], "i8")
-    count = np.array([len(r[3]) - LENGTH + 1 for r in rows])
-    begins = np.cumsum([0, *(len(r[3]) for r in rows)])[:-1]
+    sizes = np.array([len(r[3]) for r in rows])
+    ends = np.cumsum(sizes)
     raw = np.frombuffer(b"".join(r[3] for r in rows), "u1")
-    row = np.repeat(np.arange(len(rows)), count)
-    inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[begins[row] + inside]
-    order, group = sorted_groups(windows)
-    least = np.full(group.max() + 1, np.iinfo("i8").max)
-    np.minimum.at(least, group, doc[row[order]])
-    later = np.zeros(len(row), bool)
-    later[order] = least[group] < doc[row[order]]
+    windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
+    # The share of the window at each place; 0 where a window would run into the next slice.
+    shares = min(-(-len(windows) // WINDOWS_AT_ONCE), 2**16 - 1)
+    share = np.ones(len(windows), "u2")
+    for a in range(0, len(windows) if shares > 1 else 0, WINDOWS_AT_ONCE):
+        marks = _marks(_hashes(raw[a : a + WINDOWS_AT_ONCE + LENGTH - 1], LENGTH))
+        share[a : a + len(marks)] = marks % np.uint32(shares) + 1
+    for end in ends[:-1].tolist():
+        share[end - LENGTH + 1 : end] = 0
+    later = np.zeros(len(windows), bool)
+    for n in range(1, shares + 1):
+        places, seen = np.flatnonzero(share == n), np.empty(0, "i8")
+        for a in range(0, len(places), WINDOWS_AT_ONCE):
+            at = np.concatenate([seen, places[a : a + WINDOWS_AT_ONCE]])
+            order, group = sorted_groups(windows[at])
+            first = np.full(group.max() + 1, len(windows))
+            np.minimum.at(first, group, at[order])
+            own = doc[np.searchsorted(ends, at[order], "right")]
+            later[at[order]] = doc[np.searchsorted(ends, first, "right")][group] < own
+            seen = np.unique(first[first < len(windows)])
     hit = np.flatnonzero(later)
     if len(hit):
-        cuts = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0))
-        for a, b in zip(hit[[0, *(cuts + 1)]].tolist(), hit[[*cuts, -1]].tolist()):
-            own, part, start, _ = rows[row[a]]
-            yield own, part, start + int(inside[a]), start + int(inside[b]) + LENGTH
+        cuts = np.flatnonzero(np.diff(hit) != 1)
+        firsts, lasts = hit[[0, *(cuts + 1)]], hit[[*cuts, -1]]
+        row = np.searchsorted(ends, firsts, "right")
+        begins = (ends - sizes)[row]
+        for i, a, b in zip(row.tolist(), (firsts - begins).tolist(), (lasts - begins).tolist()):
+            own, part, start, _ = rows[i]
+            yield own, part, start + a, start + b + LENGTH
 
 
 def _merged(runs: Iterable[tuple[int, int]]) -> list[list[int]]:

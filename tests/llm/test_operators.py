@@ -198,6 +198,25 @@ def test_repeated_passages_match_brute_force(docs, rows):
         assert sum(s["stop"] - s["start"] for s in r["removed"]) == sum(gone)
 
 
+def test_many_windows_of_one_anchor_are_sorted_in_shares(monkeypatch):
+    own, line = random.Random(5), b"the very same line again\n"
+    slices = []
+    for doc in range(40):
+        edge = bytes(own.choices(b"abcd", k=60))
+        slices.append((own.randrange(12), doc, 7, line * own.randint(2, 30) + edge + line * 3))
+    sorted_at_once, sort = [], repeated_passages.sorted_groups
+    monkeypatch.setattr(repeated_passages, "WINDOWS_AT_ONCE", 500)
+    monkeypatch.setattr(repeated_passages, "sorted_groups", lambda w: sorted_at_once.append(len(w)) or sort(w))
+    gone = {(part, i) for _, part, a, b in repeated_passages._removed(slices) for i in range(a, b)}
+    least: dict[bytes, int] = {}
+    for doc, _, _, raw in slices:
+        for i in range(len(raw) - 49):
+            least[raw[i : i + 50]] = min(doc, least.get(raw[i : i + 50], doc))
+    hit = [(part, i) for doc, part, _, raw in slices for i in range(len(raw) - 49) if least[raw[i : i + 50]] < doc]
+    assert gone == {(part, 7 + i + k) for part, i in hit for k in range(50)}
+    assert max(sorted_at_once) < 1500 < sum(len(r[3]) for r in slices) / 5
+
+
 def test_toxicity_finds_disguised_words(spark):
     texts = [(i, words(30) + (" blorkhead" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
     table = spark.createDataFrame([*texts, (999, None, None)], "doc_id long, text string, toxic int")
