@@ -21,11 +21,6 @@ RECOMMENDED_CONF = {
     # first one is worth another shuffle for the next.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # Streaming deduplication keeps one entry per (status, order); RocksDB keeps that state on
-    # local disk rather than on the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

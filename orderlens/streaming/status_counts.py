@@ -1,11 +1,9 @@
 """Orders per exact status, kept current as order rows stream in.
 
-A streaming deduplication on (status, order_id) keeps each pair once however late a repeat
-arrives; its state lives in Spark's state store, partitioned by key across the cluster. The
-grouped count then changes only for statuses seen in a micro-batch, and each micro-batch's
-changed counts are appended to a change log with their batch id. The current result is the
-latest count per status. A replayed batch writes the same counts again, so restarts and
-retries never double count.
+Each micro-batch (``foreachBatch``) is compared with the (status, order_id) pairs that earlier
+ones stored: it adds the pairs that are new, however late a repeat arrives, and how many they are
+per status. The current result is the sum per status. The pairs are stored in a ``BatchLog``, so
+no executor holds them in memory between micro-batches, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,18 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.streaming.changelog import BatchLog
 from orderlens.streaming.sources import export_stream
 
+PAIR = ["order_status", "order_id"]
+PAIR_SCHEMA = "order_status string, order_id string"
+COUNT_SCHEMA = "order_status string, orders bigint"
 
-def status_counts_stream(orders: DataFrame) -> DataFrame:
-    """Streaming count of distinct order ids per non-null exact status."""
-    return (
-        orders.where(F.col("order_status").isNotNull())
-        .select("order_status", "order_id")
-        .dropDuplicates(["order_status", "order_id"])
-        .groupBy("order_status")
-        .agg(F.count("*").alias("orders"))
-    )
+
+def process_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch's new pairs of status and order, and their number per status."""
+    if log.is_committed(batch_id):
+        return
+    attempt = log.new_attempt()
+    arriving = batch.where(F.col("order_status").isNotNull()).select(*PAIR, F.lit(True).alias("new"))
+    seen = log.read("pairs", PAIR_SCHEMA, other_than=batch_id).select(*PAIR, F.lit(False).alias("new"))
+    # The stored pairs come first: the union then runs with the log's session, whose adaptive
+    # execution joins small partitions, and not with the stream's.
+    pairs = seen.unionByName(arriving).groupBy(*PAIR).agg(F.min("new").alias("new"))
+    log.append("pairs", pairs.where("new").select(*PAIR), batch_id, attempt)
+    added = log.written("pairs", PAIR_SCHEMA, attempt).groupBy("order_status").agg(F.count("*").alias("orders"))
+    log.append("counts", added, batch_id, attempt)
+    log.commit(batch_id, attempt)
 
 
 def start_status_counts(
@@ -40,25 +48,22 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Start the stream over the order export files in ``orders_folder``.
 
-    ``output`` receives the change log, ``checkpoint`` the stream's offsets and state. With
+    ``output`` holds the stored pairs and counts, ``checkpoint`` the stream's offsets. With
     ``available_now`` the query processes every file present and stops; otherwise it runs on
     a ``processing_time`` trigger.
     """
-    counts = status_counts_stream(
-        export_stream(spark, orders_folder, "order_headers", max_files_per_trigger=max_files_per_trigger)
-    )
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(output)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(append_changes).option(
-        "checkpointLocation", checkpoint
+    orders = export_stream(spark, orders_folder, "order_headers", max_files_per_trigger=max_files_per_trigger)
+    log = BatchLog(spark, output)
+    writer = (
+        orders.select(*PAIR)
+        .writeStream.foreachBatch(lambda df, bid: process_batch(log, df, bid))
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def current_status_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count per status from the change log."""
-    log = spark.read.parquet(output)
-    return log.groupBy("order_status").agg(F.max_by("orders", "batch_id").cast("bigint").alias("orders"))
+    """Orders per status from the committed batches."""
+    counts = BatchLog(spark, output).read("counts", COUNT_SCHEMA)
+    return counts.groupBy("order_status").agg(F.sum("orders").alias("orders"))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from orderlens.sources import new_table_path
 from orderlens.streaming import status_counts
+from orderlens.streaming.changelog import BatchLog
 
 T = datetime(2018, 1, 1, 10)
 DDL = (
@@ -29,3 +30,17 @@ def test_status_counts_survive_a_restart_and_late_repeats(spark):
     status_counts.start_status_counts(spark, landing, out, ck).awaitTermination()
     got = {r["order_status"]: r["orders"] for r in status_counts.current_status_counts(spark, out).collect()}
     assert got == {"delivered": 2, "Delivered": 1, "shipped": 1, "delivered ": 1}
+
+
+def test_status_counts_keep_no_orders_in_executor_memory(spark):
+    root = new_table_path(spark, "status-stream-memory")
+    landing, out, ck = f"{root}/orders", f"{root}/out", f"{root}/checkpoint"
+    # Made up for the test.
+    spark.createDataFrame([_row("o1", "delivered"), _row("o2", "shipped")], DDL).coalesce(1).write.parquet(landing)
+    stream = status_counts.start_status_counts(spark, landing, out, ck)
+    stream.awaitTermination()
+    assert all(p["stateOperators"] == [] for p in stream.recentProgress)
+    # The same batch again, as after a stop before the stream noted its end, changes nothing.
+    status_counts.process_batch(BatchLog(spark, out), spark.read.parquet(landing), 0)
+    got = {r["order_status"]: r["orders"] for r in status_counts.current_status_counts(spark, out).collect()}
+    assert got == {"delivered": 1, "shipped": 1}
