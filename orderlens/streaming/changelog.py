@@ -53,10 +53,12 @@ class BatchLog:
         attempt: str,
         partition_by: list[str] | None = None,
         by_order: bool = False,
+        compression: str | None = None,
     ):
         """Append ``df`` as part of ``attempt`` of ``batch_id`` (visible once committed).
 
         ``by_order`` keeps the rows in folders by their order; a table is always written alike.
+        ``compression`` is a Parquet codec; by default the session's.
         """
         out = df.withColumns({"batch_id": F.lit(int(batch_id)).cast("bigint"), "attempt": F.lit(attempt)})
         folders = list(partition_by or [])
@@ -65,6 +67,8 @@ class BatchLog:
             out = out.withColumn("part", part_of_order()).hint("rebalance", F.col("part"))
             folders.insert(0, "part")
         writer = out.write.mode("append")
+        if compression:
+            writer = writer.option("compression", compression)
         if folders:
             writer = writer.partitionBy(*folders)
         writer.parquet(f"{self.root}/{table}")
@@ -90,18 +94,20 @@ class BatchLog:
         table: str,
         schema: StructType | str,
         other_than: int | None = None,
-        after: int = 0,
+        up_to: int | None = None,
         parts: list[int] | None = None,
     ) -> DataFrame:
         """Committed rows of ``table``, with the ``batch_id`` and ``position`` of their batch.
 
         ``schema`` is a ``StructType`` or a DDL string of the table's own columns. Rows of the
-        batch ``other_than`` and of commits up to the position ``after`` are left out. ``parts``
+        batch ``other_than`` and of commits after the position ``up_to`` are left out. ``parts``
         restricts a table kept by order to those folders.
         """
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         full = StructType(list(schema.fields)).add("batch_id", LongType()).add("attempt", StringType())
-        chosen = self.committed().where(F.col("position") > after)
+        chosen = self.committed()
+        if up_to is not None:
+            chosen = chosen.where(F.col("position") <= up_to)
         if other_than is not None:
             chosen = chosen.where(F.col("batch_id") != int(other_than))
         if parts is None:

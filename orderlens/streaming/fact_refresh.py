@@ -2,21 +2,24 @@
 
 Rows of the seven fact inputs arrive in batches, an order's header, items, payments and
 reviews possibly in different batches and in any order, and dimension rows (products,
-customers, category names) possibly after the sales that use them. For each batch:
-
-1. the batch's raw rows are appended to stored raw tables (repeats kept: the union of all
-   batches is the table, repeats included), those of orders in folders by a hash of the order;
-2. the changed orders are found: orders named by the batch's order rows, plus orders whose
-   products, categories or customers the batch adds (only such a batch looks through the ids of
-   all stored orders);
-3. their fact rows are rebuilt from the stored raw rows with the same ``build_order_fact`` as
-   the batch job, reading only the folders of those orders, and appended as the orders' new
-   version.
-
-``publish_fact`` merges the newest version of every order into a new stored table with ``year``
-partitions, which holds the fact and nothing else. Later versions build on the last published
-table, so their log stays short. No file is ever rewritten. Batches go through a ``BatchLog``:
-they may come in any order of their ids, and one that is processed twice, or restarted half way,
+customers, category names) possibly after the sales that use them.
+
+``refresh_fact`` takes in one batch: its raw rows are appended to stored raw tables (repeats
+kept: the union of all batches is the table, repeats included).
+
+``publish_fact`` merges what arrived since the last publication into a new stored table with
+``year`` partitions, which holds the fact and nothing else:
+
+1. the changed orders are found: orders named by new order rows, plus orders whose products,
+   categories or customers are new;
+2. their fact rows are rebuilt from the stored raw rows with the same ``build_order_fact`` as
+   the batch job, once, however many batches changed them;
+3. all other orders keep their rows of the last published table.
+
+Changed orders are noted by groups, which a hash of the order id forms. The groups are few enough
+to be sent to every task, so that neither the raw tables nor the published one have to be shuffled
+to find the orders concerned. No file is ever rewritten. Batches go through a ``BatchLog``: they
+may come in any order of their ids, and one that is processed twice, or restarted half way,
 changes nothing.
 """
 
@@ -31,9 +34,9 @@ from pyspark.sql.types import StructType
 
 from orderlens.operators import cleaning, facts
 from orderlens.sources.schemas import RAW_SCHEMAS
-from orderlens.sources.tables import conform
 from orderlens.sources.store import write_parquet
-from orderlens.streaming.changelog import BatchLog, parts_of
+from orderlens.sources.tables import conform
+from orderlens.streaming.changelog import BatchLog
 
 FACT_INPUTS = (
     "order_headers",
@@ -45,7 +48,8 @@ FACT_INPUTS = (
     "category_translation",
 )
 ORDER_KEYED = ("order_headers", "order_items", "order_payments", "order_reviews")
-VERSION_SCHEMA = "order_id string"
+# Groups of orders that are rebuilt together: a few megabytes when all have changed.
+GROUPS = 2**18
 PUBLICATIONS = "reached bigint, folder string"
 
 
@@ -53,87 +57,86 @@ def _declared(table: str) -> StructType:
     return StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in RAW_SCHEMAS[table]))
 
 
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], _declared(table))
-
-
-def _ids(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames).where(F.col("order_id").isNotNull()).distinct()
+def _group():
+    """The group of an order."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(GROUPS)).cast("int").alias("order_group")
 
 
 def refresh_fact(spark: SparkSession, state: str, batch: dict[str, DataFrame], batch_id: int) -> None:
-    """Apply one batch of raw rows (tables missing from ``batch`` bring no rows)."""
+    """Take in one batch of raw rows (tables missing from ``batch`` bring no rows)."""
     log = BatchLog(spark, state)
     if log.is_committed(batch_id):
         return
     attempt = log.new_attempt()
-    new = {
-        t: conform(batch[t], t).select(*_declared(t).fieldNames()) if t in batch else _empty(spark, t)
-        for t in FACT_INPUTS
-    }
-    for t in batch:
-        log.append(f"raw_{t}", new[t], batch_id, attempt, by_order=t in ORDER_KEYED)
-
-    def stored(t: str, parts: list[int] | None = None) -> DataFrame:
-        old = log.read(f"raw_{t}", _declared(t), other_than=batch_id, parts=parts)
-        return old.drop("batch_id", "position").unionByName(new[t])
-
-    changed = [new[t].select("order_id") for t in ORDER_KEYED if t in batch]
-    if "products" in batch or "category_translation" in batch:
-        categories = new["category_translation"].select("product_category_name")
-        renamed = stored("products").join(categories, "product_category_name", "left_semi")
-        products = new["products"].select("product_id").unionByName(renamed.select("product_id")).distinct()
-        changed.append(stored("order_items").join(products, "product_id", "left_semi").select("order_id"))
-    if "customers" in batch:
-        customers = new["customers"].select("customer_id")
-        changed.append(stored("order_headers").join(customers, "customer_id", "left_semi").select("order_id"))
-    if changed:
-        log.append("versions", _ids(changed), batch_id, attempt)
-        ids = log.written("versions", VERSION_SCHEMA, attempt)
-        parts = parts_of(ids)
-
-        def only_changed(t: str) -> DataFrame:
-            return stored(t, parts).join(ids, "order_id", "left_semi")
-
-        rebuilt = facts.build_order_fact(
-            cleaning.clean_orders(only_changed("order_headers")),
-            only_changed("order_items"),
-            cleaning.clean_products(stored("products"), stored("category_translation")),
-            stored("customers"),
-            only_changed("order_payments"),
-            only_changed("order_reviews"),
-        )
-        log.append("fact", rebuilt, batch_id, attempt)
+    for t, rows in batch.items():
+        rows = conform(rows, t).select(*_declared(t).fieldNames())
+        log.append(f"raw_{t}", rows, batch_id, attempt, compression="zstd")
     log.commit(batch_id, attempt)
 
 
-def _last_published(log: BatchLog) -> tuple[DataFrame, int]:
-    """The last published table and the position it reaches; an empty one before the first."""
-    schema = StructType.fromDDL(facts.FACT_SCHEMA_DDL)
+def _changed_groups(stored: dict[str, DataFrame], reached: int) -> DataFrame:
+    """The groups of the orders that rows after the position ``reached`` concern."""
+    new = {t: rows.where(F.col("position") > reached) for t, rows in stored.items()}
+    old = {t: rows.where(F.col("position") <= reached) for t, rows in stored.items()}
+
+    def using(t: str, column: str, ids: DataFrame) -> DataFrame:
+        # Ids are compared by their hash, which is shorter; a chance match only rebuilds more orders.
+        key = F.xxhash64(column).alias("key")
+        return old[t].where(F.col(column).isNotNull()).select(key, _group()).join(ids.select(key), "key", "left_semi")
+
+    categories = new["category_translation"].select("product_category_name")
+    renamed = old["products"].join(categories, "product_category_name", "left_semi")
+    products = new["products"].select("product_id").unionByName(renamed.select("product_id"))
+    changed = [new[t].select(_group()) for t in ORDER_KEYED]
+    changed.append(using("order_items", "product_id", products).select("order_group"))
+    changed.append(using("order_headers", "customer_id", new["customers"]).select("order_group"))
+    return reduce(DataFrame.unionByName, changed).distinct()
+
+
+def _last_published(log: BatchLog) -> tuple[DataFrame | None, int]:
+    """The last published table and the position it reaches; None and 0 before the first."""
     last = log.stored("publications", StructType.fromDDL(PUBLICATIONS)).orderBy(F.desc("reached"), "folder").first()
     if last is None:
-        return log.spark.createDataFrame([], schema), 0
-    return log.stored(last["folder"], schema), last["reached"]
+        return None, 0
+    return log.stored(last["folder"], StructType.fromDDL(facts.FACT_SCHEMA_DDL)), last["reached"]
+
+
+def _fact_at(log: BatchLog, position: int) -> DataFrame:
+    """The fact of all batches up to a position: the last published rows, but for changed orders."""
+    base, reached = _last_published(log)
+    stored = {t: log.read(f"raw_{t}", _declared(t), up_to=position) for t in FACT_INPUTS}
+    concerned = {t: stored[t] for t in ORDER_KEYED}
+    if base is not None:
+        found = _changed_groups(stored, reached)
+        groups = F.broadcast(write_parquet(found, f"{log.root}/changed/{uuid.uuid4().hex}"))
+        for t in ORDER_KEYED:
+            concerned[t] = stored[t].select("*", _group()).join(groups, "order_group", "left_semi")
+        base = base.select("*", _group()).join(groups, "order_group", "left_anti").select(*facts.FACT_COLUMNS)
+    rows = {t: df.select(*_declared(t).fieldNames()) for t, df in (stored | concerned).items()}
+    rebuilt = facts.build_order_fact(
+        cleaning.clean_orders(rows["order_headers"]),
+        rows["order_items"],
+        cleaning.clean_products(rows["products"], rows["category_translation"]),
+        rows["customers"],
+        rows["order_payments"],
+        rows["order_reviews"],
+    )
+    return rebuilt if base is None else base.unionByName(rebuilt)
 
 
 def current_fact(spark: SparkSession, state: str) -> DataFrame:
-    """The refreshed fact table: each order's rows from its latest version."""
+    """The refreshed fact table, with all batches taken in so far."""
     log = BatchLog(spark, state)
-    base, reached = _last_published(log)
-    versions = log.read("versions", VERSION_SCHEMA, after=reached)
-    latest = versions.groupBy("order_id").agg(F.max("position").alias("position"))
-    rows = log.read("fact", facts.FACT_SCHEMA_DDL, after=reached).join(latest, ["order_id", "position"])
-    unchanged = base.join(latest, "order_id", "left_anti")
-    return unchanged.select(*facts.FACT_COLUMNS).unionByName(rows.select(*facts.FACT_COLUMNS))
+    return _fact_at(log, log.last_position())
 
 
 def publish_fact(spark: SparkSession, state: str) -> DataFrame:
     """Store the refreshed fact as a new table by ``year``, and return that table.
 
-    A batch that is committed meanwhile may be in it or not; the next reader adds it either way.
+    A batch that is committed meanwhile waits for the next publication.
     """
     log = BatchLog(spark, state)
     reached, folder = log.last_position(), f"published/{uuid.uuid4().hex}"
-    fact = write_parquet(current_fact(spark, state), f"{log.root}/{folder}", ["year"])
+    fact = write_parquet(_fact_at(log, reached), f"{log.root}/{folder}", ["year"], compression="zstd")
     spark.createDataFrame([(reached, folder)], PUBLICATIONS).write.mode("append").parquet(f"{log.root}/publications")
     return fact.select(*facts.FACT_COLUMNS)

@@ -112,6 +112,27 @@ def test_fact_refresh_out_of_order_with_publications(spark, root):
     assert same(fact_refresh.current_fact(spark, state), want)
 
 
+def test_fact_refresh_rebuilds_changed_orders_once(spark, root, monkeypatch):
+    folder, state = f"{root}/sf0.001", new_table_path(spark, "refresh-once")
+    build, builds = facts.build_order_fact, []
+    monkeypatch.setattr(facts, "build_order_fact", lambda *tables: builds.append(1) or build(*tables))
+    tables = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in fact_refresh.FACT_INPUTS}
+    payments = tables.pop("order_payments")
+    # The payments change every order that the first batch brought.
+    fact_refresh.refresh_fact(spark, state, tables, 0)
+    fact_refresh.refresh_fact(spark, state, {"order_payments": payments}, 1)
+    first = fact_refresh.publish_fact(spark, state)
+    assert len(builds) == 1
+    # Another payment, made up for the test, changes one order; the others keep their rows.
+    one = first.select("order_id").orderBy("order_id").first()["order_id"]
+    again = payments.where(F.col("order_id") == one).limit(1).withColumn("payment_sequential", F.lit(99))
+    fact_refresh.refresh_fact(spark, state, {"order_payments": again}, 2)
+    second = fact_refresh.publish_fact(spark, state)
+    assert spark.read.parquet(f"{state}/changed/*").count() == 1
+    assert {r["order_id"] for r in second.exceptAll(first).select("order_id").collect()} == {one}
+    assert first.exceptAll(second).count() == 0
+
+
 def test_unreadable_log_is_not_taken_for_an_empty_one(spark, tmp_path):
     (tmp_path / "commits").mkdir()
     (tmp_path / "commits" / "part-0.parquet").write_text("not a table")
